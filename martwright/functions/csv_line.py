@@ -8,7 +8,7 @@ whole parse runs inside the JVM's generated code and never in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.schemas import PAYMENT_FILE_HEADER
@@ -61,30 +61,45 @@ def _optional_long(text: Column) -> Column:
     return F.when(text == "", F.lit(None).cast("bigint")).otherwise(text.try_cast("bigint"))
 
 
-def parse_payment_line(line: Column, line_no: Column) -> Column:
-    """A struct describing one file line.
+# Columns that ``classify_payment_lines`` adds.
+PARSED_COLUMNS = ("kind", "valid", "reason", "payment_id", "order_id", "payment_method", "amount")
 
-    Fields: ``kind`` (header, empty or data), ``valid`` (a data line that parses),
-    ``reason`` (first failed check of an invalid data line, else null), and the
-    typed ``payment_id``, ``order_id``, ``payment_method`` and ``amount``.
+
+def classify_payment_lines(df: DataFrame, line: str = "line", line_no: str = "line_no") -> DataFrame:
+    """``df`` with each file line's class and, for a data line, its typed fields.
+
+    Added columns: ``kind`` (header, empty or data), ``valid`` (a data line that
+    parses), ``reason`` (first failed check of an invalid data line, else null),
+    and the typed ``payment_id``, ``order_id``, ``payment_method`` and ``amount``.
+
+    The steps are separate projections so that each intermediate value (the
+    cleaned line, the four raw fields) is computed once per row; Catalyst keeps
+    them apart instead of inlining a regular expression into every later use.
     """
-    clean = clean_line(line, line_no)
-    kind = line_kind(clean)
-    well_formed, (id_, order_id, method, amount) = split_fields(clean)
-    id_ok = _is_long(id_)
-    order_ok = (order_id == "") | _is_long(order_id)
-    amount_ok = (amount == "") | _is_long(amount)
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    cleaned = df.select(*keep, clean_line(F.col(line), F.col(line_no)).alias("_clean"))
+    clean = F.col("_clean")
+    well_formed, fields = split_fields(clean)
+    split = cleaned.select(
+        *keep,
+        line_kind(clean).alias("kind"),
+        well_formed.alias("_well_formed"),
+        *[f.alias(f"_f{i}") for i, f in enumerate(fields)],
+    )
+    id_, order_id, method, amount = (F.col(f"_f{i}") for i in range(4))
     reason = (
-        F.when(kind != "data", F.lit(None).cast("string"))
-        .when(~well_formed, F.lit("field_count"))
-        .when(~id_ok, F.lit("bad_id"))
-        .when(~order_ok, F.lit("bad_order_id"))
-        .when(~amount_ok, F.lit("bad_amount"))
+        F.when(F.col("kind") != "data", F.lit(None).cast("string"))
+        .when(~F.col("_well_formed"), F.lit("field_count"))
+        .when(~_is_long(id_), F.lit("bad_id"))
+        .when(~((order_id == "") | _is_long(order_id)), F.lit("bad_order_id"))
+        .when(~((amount == "") | _is_long(amount)), F.lit("bad_amount"))
     )
-    return F.struct(
-        kind.alias("kind"),
-        ((kind == "data") & reason.isNull()).alias("valid"),
-        reason.alias("reason"),
+    checked = split.select(*keep, "kind", reason.alias("reason"), *[f"_f{i}" for i in range(4)])
+    return checked.select(
+        *keep,
+        "kind",
+        ((F.col("kind") == "data") & F.col("reason").isNull()).alias("valid"),
+        "reason",
         id_.try_cast("bigint").alias("payment_id"),
         _optional_long(order_id).alias("order_id"),
         F.when(method == "", F.lit(None).cast("string")).otherwise(method).alias("payment_method"),

@@ -13,37 +13,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.csv_line import file_date, parse_payment_line
+from martwright.functions.csv_line import classify_payment_lines, file_date
 
 PAYMENT_COLUMNS = ("order_id", "payment_method", "amount")
 
 
 def classify_lines(payment_files: DataFrame) -> DataFrame:
-    """Every file line with its parse result in a struct column ``p``."""
-    return payment_files.select(
-        "file_name",
-        "line_no",
-        "line",
-        parse_payment_line(F.col("line"), F.col("line_no")).alias("p"),
-    )
+    """Every file line with its class, check result and typed fields."""
+    return classify_payment_lines(payment_files.select("file_name", "line_no", "line"))
 
 
 def parse_payment_files(payment_files: DataFrame) -> DataFrame:
     """Typed payment rows of the valid data lines; headers, empty and malformed lines left out."""
-    return classify_lines(payment_files).where(F.col("p.valid")).select(
+    return classify_lines(payment_files).where(F.col("valid")).select(
         "file_name",
         "line_no",
-        F.col("p.payment_id").alias("payment_id"),
-        F.col("p.order_id").alias("order_id"),
-        F.col("p.payment_method").alias("payment_method"),
-        F.col("p.amount").alias("amount"),
+        "payment_id",
+        "order_id",
+        "payment_method",
+        "amount",
     )
 
 
 def quarantine_payment_files(payment_files: DataFrame) -> DataFrame:
     """Malformed data lines as stored, with the first check each fails."""
-    return classify_lines(payment_files).where(F.col("p.reason").isNotNull()).select(
-        "file_name", "line_no", "line", F.col("p.reason").alias("reason")
+    return classify_lines(payment_files).where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "line", F.col("reason").alias("reason")
     )
 
 
@@ -61,10 +56,10 @@ def payment_file_summary(payment_files: DataFrame) -> DataFrame:
 
     return lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("line_count"),
-        count_if(F.col("p.kind") == "header").alias("header_lines"),
-        count_if(F.col("p.kind") == "empty").alias("empty_lines"),
-        count_if(F.col("p.valid")).alias("payment_lines"),
-        count_if(F.col("p.reason").isNotNull()).alias("malformed_lines"),
+        count_if(F.col("kind") == "header").alias("header_lines"),
+        count_if(F.col("kind") == "empty").alias("empty_lines"),
+        count_if(F.col("valid")).alias("payment_lines"),
+        count_if(F.col("reason").isNotNull()).alias("malformed_lines"),
         F.max(F.col("line").endswith("\r")).alias("crlf"),
     ).select(
         "file_name",
