@@ -23,9 +23,23 @@ def classify_lines(payment_files: DataFrame) -> DataFrame:
     return classify_payment_lines(payment_files.select("file_name", "line_no", "line"))
 
 
+def _rows_where(lines: DataFrame, flag, *columns) -> DataFrame:
+    """The ``columns`` of the lines where ``flag`` holds.
+
+    A plain filter on a parsed column would be pushed below the projections
+    that compute it, with the whole parse inlined into the condition several
+    times over and evaluated again above it. Generating zero or one row per
+    line from a one-element array keeps every parse expression evaluated once,
+    still inside the scan's generated code.
+    """
+    return lines.select(F.inline(F.when(flag, F.array(F.struct(*columns)))))
+
+
 def parse_payment_files(payment_files: DataFrame) -> DataFrame:
     """Typed payment rows of the valid data lines; headers, empty and malformed lines left out."""
-    return classify_lines(payment_files).where(F.col("valid")).select(
+    return _rows_where(
+        classify_lines(payment_files),
+        F.col("valid"),
         "file_name",
         "line_no",
         "payment_id",
@@ -37,8 +51,8 @@ def parse_payment_files(payment_files: DataFrame) -> DataFrame:
 
 def quarantine_payment_files(payment_files: DataFrame) -> DataFrame:
     """Malformed data lines as stored, with the first check each fails."""
-    return classify_lines(payment_files).where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", F.col("reason").alias("reason")
+    return _rows_where(
+        classify_lines(payment_files), F.col("reason").isNotNull(), "file_name", "line_no", "line", "reason"
     )
 
 
