@@ -397,3 +397,27 @@ def csv_indexed_export(spark: SparkSession, folder: str) -> DataFrame:
     order = [F.col(k).asc_nulls_first() for k in ("customer_id", "first_name", "last_name")]
     csv_io.csv_indexed_export(marts.customers_mart(c, o, p), location, order)
     return csv_io.read_indexed_export(spark, location, schemas.CUSTOMERS_MART)
+
+
+# Learned models ----------------------------------------------------------------
+
+
+def customer_value_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from martwright.operators import segments
+
+    c, o, p = _staged(spark, folder)
+    return segments.customer_value_segments(marts.customers_mart(c, o, p))
+
+
+def order_return_model(spark: SparkSession, folder: str) -> DataFrame:
+    from martwright.operators import return_model
+
+    _, o, p = _staged(spark, folder)
+    return return_model.order_return_model(o, p)
+
+
+def customer_name_matching(spark: SparkSession, folder: str) -> DataFrame:
+    from martwright.operators import name_matching
+
+    (c,) = _read(spark, folder, "raw_customers")
+    return name_matching.customer_name_matches(c)
