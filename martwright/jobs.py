@@ -367,6 +367,23 @@ def snapshot_build(spark: SparkSession, folder: str) -> DataFrame:
     return run.labelled("customers")
 
 
+def snapshot_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Store today's customers snapshot, then read the table back as stored for today."""
+    root = storage.new_location(spark, "snapshots")
+    run = pipeline.build_dated(spark, pipeline.raw_inputs(spark, folder), root, None, ("customers",))
+    return materialize.snapshot_read(spark, root, "customers", run.key, schemas.CUSTOMERS_MART)
+
+
+def snapshot_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Store today's customers snapshot; report presence and rows for today and the day before."""
+    import datetime as dt
+
+    root = storage.new_location(spark, "snapshots")
+    run = pipeline.build_dated(spark, pipeline.raw_inputs(spark, folder), root, None, ("customers",))
+    today = dt.datetime.strptime(run.key, "%Y%m%d").date()
+    return materialize.snapshot_coverage(spark, root, "customers", [today, today - dt.timedelta(days=1)])
+
+
 def dual_mart_build(spark: SparkSession, folder: str) -> DataFrame:
     root = storage.new_location(spark, "snapshots")
     run = pipeline.build_dated(spark, pipeline.raw_inputs(spark, folder), root)

@@ -82,12 +82,28 @@ def snapshot_read(spark: SparkSession, root: str, name: str, run_date, schema: T
 
 
 def snapshot_coverage(spark: SparkSession, root: str, name: str, run_dates) -> DataFrame:
-    """Presence and row count of ``name`` for each requested date; an empty copy counts as present."""
-    rows = []
-    for d in run_dates:
-        key = run_date_key(d)
-        loc = snapshot_location(root, name, key)
-        present = storage.is_committed(spark, loc)
-        count = storage.read_table(spark, loc).count() if present else None
-        rows.append((key, present, count))
-    return spark.createDataFrame(rows, "snapshot_date string, present boolean, row_count bigint")
+    """Presence and row count of ``name`` for each requested date; an empty copy counts as present.
+
+    Presence comes from the commit markers; the rows of all present dates are
+    counted in one job, grouped by the ``snapshot_date`` folder they sit in.
+    """
+    keys = list(dict.fromkeys(run_date_key(d) for d in run_dates))
+    present = [k for k in keys if storage.is_committed(spark, snapshot_location(root, name, k))]
+    requested = spark.createDataFrame(
+        [(k, k in present) for k in keys], "snapshot_date string, present boolean"
+    )
+    if not present:
+        return requested.withColumn("row_count", F.lit(None).cast("bigint"))
+    table_root = f"{root.rstrip('/')}/{name}"
+    locations = [snapshot_location(root, name, k) for k in present]
+    schema = spark.read.parquet(locations[0]).schema.add("snapshot_date", T.StringType())
+    counts = (
+        spark.read.schema(schema).option("basePath", table_root).parquet(*locations)
+        .groupBy("snapshot_date")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return requested.join(counts, "snapshot_date", "left").select(
+        "snapshot_date",
+        "present",
+        F.when(F.col("present"), F.coalesce(F.col("rows"), F.lit(0))).cast("bigint").alias("row_count"),
+    )
