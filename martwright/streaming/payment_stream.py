@@ -11,7 +11,8 @@
 - With ``order_totals`` the merge also keeps per-order payment totals current.
   For the payment ids a batch changes, it takes their merged rows before and
   after the batch and writes the difference (the old order loses the payment,
-  the new one gains it) as per-order deltas. The totals are the export's own
+  the new one gains it) as per-order deltas. Only the rows before the batch
+  read the log, restricted to the batch's payment ids by a semi-join. The totals are the export's own
   totals plus all deltas, summed per order: a ``groupBy`` that aggregates
   partially before its shuffle. Every step is keyed by the batch id, so a
   replayed batch computes and writes the same rows again.
@@ -122,17 +123,30 @@ class PaymentMerge:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            ids = batch.select("payment_id")
             if self.order_totals:
-                before = self.payments(batch_id, ids)
+                self._write_order_deltas(batch, batch_id)
             changelog.write_batch(batch, self.lines_location, batch_id)
-            if self.order_totals:
-                after = self.payments(batch_id + 1, ids)
-                deltas = _sum_per_order(_contributions(before, -1).unionByName(_contributions(after, 1)))
-                changelog.write_batch(deltas, self.deltas_location, batch_id)
         finally:
             batch.unpersist()
 
+    def _write_order_deltas(self, batch: DataFrame, batch_id: int) -> None:
+        """Per order, what the batch's changed payments take away from it and add to it.
+
+        A batch row is the newest line of its payment over all batches so far, so
+        the payment after the batch is the export row merged with that line alone;
+        only the state before the batch needs the log (batches below this one).
+        """
+        ids = batch.select("payment_id")
+        base = self.base().join(ids.withColumnRenamed("payment_id", "id"), "id", "left_semi").persist()
+        try:
+            earlier = self.newest_lines(batch_id).join(ids, "payment_id", "left_semi")
+            before = payment_files.payments_upsert(base, earlier)
+            after = payment_files.payments_upsert(base, batch)
+            deltas = _sum_per_order(_contributions(before, -1).unionByName(_contributions(after, 1)))
+            changelog.write_batch(deltas, self.deltas_location, batch_id)
+        finally:
+            base.unpersist()
+
     def run(self, source: str) -> None:
         """Merge the lines of the files that arrived since the last run; quarantine malformed lines."""
         lines = read_stream(self.spark, "payment_files", source)
