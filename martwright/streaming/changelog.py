@@ -11,10 +11,19 @@ per key over the committed batch folders: one ``groupBy`` on the key with a
 A batch folder counts only once its job has committed (its ``_SUCCESS``
 marker); a folder left by a job that died midway is ignored until the batch is
 replayed.
+
+``compact`` folds the committed batches into one folder
+``<location>/compacted_upto=<n>`` (the newest row per key, or any other fold
+such as a sum), so that a read touches one folder plus the batches after it
+rather than every batch ever written. A read of the state before batch ``b``
+uses only a compaction below ``b``; batch folders are kept, so that state can
+always be rebuilt.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +42,14 @@ def write_batch(rows: DataFrame, location: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(batch_folder(location, batch_id))
 
 
-def committed_batches(spark: SparkSession, location: str) -> list[int]:
-    """Ids of the batch folders whose write committed, in increasing order."""
+COMPACTED = "compacted_upto"
+
+
+def compacted_folder(location: str, upto: int) -> str:
+    return f"{location.rstrip('/')}/{COMPACTED}={upto}"
+
+
+def _committed(spark: SparkSession, location: str, prefix: str) -> list[int]:
     if not storage.exists(spark, location):
         return []
     jvm = spark.sparkContext._jvm
@@ -42,24 +57,73 @@ def committed_batches(spark: SparkSession, location: str) -> list[int]:
     ids = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BATCH}="):
+        if status.isDirectory() and name.startswith(f"{prefix}="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), storage.MARKER)):
                 ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
 
+def committed_batches(spark: SparkSession, location: str) -> list[int]:
+    """Ids of the batch folders whose write committed, in increasing order."""
+    return _committed(spark, location, BATCH)
+
+
+def compactions(spark: SparkSession, location: str) -> list[int]:
+    """The last batch id folded into each committed compaction, in increasing order."""
+    return _committed(spark, location, COMPACTED)
+
+
 def read_log(spark: SparkSession, location: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """All committed rows with their ``batch_id``; only batches below ``before`` when given."""
-    ids = [i for i in committed_batches(spark, location) if before is None or i < before]
-    if not ids:
+    """The committed rows with their ``batch_id``; only the state before batch ``before`` when given.
+
+    The newest usable compaction stands for all batches up to its id (its rows
+    carry that id); batch folders after it follow.
+    """
+    below = [c for c in compactions(spark, location) if before is None or c < before]
+    upto = below[-1] if below else None
+    ids = [
+        i
+        for i in committed_batches(spark, location)
+        if (before is None or i < before) and (upto is None or i > upto)
+    ]
+    parts = []
+    if upto is not None:
+        base = spark.read.schema(schema).parquet(compacted_folder(location, upto))
+        parts.append(base.withColumn(BATCH, F.lit(upto).cast("bigint")))
+    if ids:
+        paths = [batch_folder(location, i) for i in ids]
+        batches = spark.read.schema(schema).option("basePath", location).parquet(*paths)
+        parts.append(batches.withColumn(BATCH, F.col(BATCH).cast("bigint")))
+    if not parts:
         return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
-    paths = [batch_folder(location, i) for i in ids]
-    return (
-        spark.read.schema(schema)
-        .option("basePath", location)
-        .parquet(*paths)
-        .withColumn(BATCH, F.col(BATCH).cast("bigint"))
-    )
+    log = parts[0]
+    for part in parts[1:]:
+        log = log.unionByName(part)
+    return log
+
+
+def compact(
+    spark: SparkSession,
+    location: str,
+    schema: T.StructType,
+    fold: Callable[[DataFrame], DataFrame],
+    min_batches: int = 1,
+) -> int | None:
+    """Fold all committed batches into one compaction once ``min_batches`` have piled up since the last.
+
+    ``fold`` takes the log (with ``batch_id``) and returns rows of ``schema``.
+    Returns the id of the last batch folded in, or None when nothing was done.
+    Run it between stream runs, not while a query writes to the log.
+    """
+    ids = committed_batches(spark, location)
+    done = compactions(spark, location)
+    pending = [i for i in ids if not done or i > done[-1]]
+    if not pending or len(pending) < min_batches:
+        return None
+    upto = ids[-1]
+    folded = fold(read_log(spark, location, schema)).select(*schema.fieldNames())
+    folded.write.mode("overwrite").parquet(compacted_folder(location, upto))
+    return upto
 
 
 def latest(log: DataFrame, key: list[str]) -> DataFrame:

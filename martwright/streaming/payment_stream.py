@@ -52,6 +52,8 @@ DELTA_SCHEMA = T.StructType(
 )
 
 ORDER_TOTAL_AMOUNT = T.DecimalType(29, 2)
+# Fold the change logs once this many batches have piled up since the last fold.
+COMPACT_AFTER = 8
 
 
 def run_parse(spark: SparkSession, source: str, store: str) -> tuple[DataFrame, DataFrame]:
@@ -96,8 +98,16 @@ def _sum_per_order(contributions: DataFrame) -> DataFrame:
 class PaymentMerge:
     """The stored payments table under ``store``, merged with payment file lines as they stream in."""
 
-    def __init__(self, spark: SparkSession, store: str, raw_payments: DataFrame, order_totals: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: str,
+        raw_payments: DataFrame,
+        order_totals: bool = False,
+        compact_after: int = COMPACT_AFTER,
+    ):
         self.spark = spark
+        self.compact_after = compact_after
         self.store = store.rstrip("/")
         self.order_totals = order_totals
         self.base_location = f"{self.store}/base"
@@ -157,6 +167,21 @@ class PaymentMerge:
             f"{self.store}/checkpoint-quarantine",
         )
         run_for_each_batch(newest_line_updates(parsed), self._apply, f"{self.store}/checkpoint-merge")
+        changelog.compact(
+            self.spark,
+            self.lines_location,
+            LINE_SCHEMA,
+            lambda log: changelog.latest(log, LINE_KEY),
+            self.compact_after,
+        )
+        if self.order_totals:
+            changelog.compact(
+                self.spark,
+                self.deltas_location,
+                DELTA_SCHEMA,
+                lambda log: _sum_per_order(log.drop(changelog.BATCH)),
+                self.compact_after,
+            )
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.store}/quarantine")

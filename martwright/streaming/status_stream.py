@@ -29,6 +29,8 @@ from martwright.streaming import changelog
 from martwright.streaming.runs import read_stream, run_for_each_batch
 
 LATENESS = "30 days"
+# Fold the change log once this many batches have piled up since the last fold.
+COMPACT_AFTER = 8
 
 LATEST_KEY = ["order_id"]
 LATEST_SCHEMA = T.StructType(
@@ -77,8 +79,16 @@ def _to_log(location: str):
     return handle
 
 
+def _compact(spark, location, schema, key, min_batches):
+    changelog.compact(spark, location, schema, lambda log: changelog.latest(log, key), min_batches)
+
+
 def run_latest_status(
-    spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    store: str,
+    max_files_per_trigger: int | None = None,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Apply the feed files that arrived since the last run; return each order's current status.
 
@@ -87,6 +97,7 @@ def run_latest_status(
     """
     feed = read_stream(spark, "order_status_updates", source, max_files_per_trigger)
     run_for_each_batch(latest_status_updates(feed), _to_log(f"{store}/table"), f"{store}/checkpoint")
+    _compact(spark, f"{store}/table", LATEST_SCHEMA, LATEST_KEY, compact_after)
     return latest_status_table(spark, store)
 
 
@@ -95,11 +106,16 @@ def latest_status_table(spark: SparkSession, store: str) -> DataFrame:
 
 
 def run_daily_changes(
-    spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    store: str,
+    max_files_per_trigger: int | None = None,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Count the feed files that arrived since the last run; return the counts per day and status."""
     feed = read_stream(spark, "order_status_updates", source, max_files_per_trigger)
     run_for_each_batch(daily_change_updates(feed), _to_log(f"{store}/table"), f"{store}/checkpoint")
+    _compact(spark, f"{store}/table", DAILY_SCHEMA, DAILY_KEY, compact_after)
     return daily_changes_table(spark, store)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martwright.operators import payment_files as pf
 from martwright.operators import status_feed
 from martwright.schemas import ORDER_STATUS_UPDATES, PAYMENT_FILES, RAW_PAYMENTS
-from martwright.streaming import payment_stream, status_stream
+from martwright.streaming import changelog, payment_stream, status_stream
 from tests.conftest import rows_of
 
 
@@ -65,6 +65,17 @@ def test_latest_status_stream_equals_batch_after_restarts(spark, root):
     assert current == {1: ("completed", 5), 2: ("return_pending", 3), 3: (None, 1), 4: ("placed", 1)}
 
 
+@pytest.mark.parametrize("compact_after", [1, 2])
+def test_latest_status_stream_is_the_same_with_its_log_folded(spark, root, compact_after):
+    source, store = f"{root}/source", f"{root}/store"
+    for k, rows in enumerate(FEED_ARRIVALS):
+        _land(spark, rows, ORDER_STATUS_UPDATES, f"{source}/arrival={k}")
+        got = status_stream.run_latest_status(spark, source, store, compact_after=compact_after)
+    everything = spark.createDataFrame([r for a in FEED_ARRIVALS for r in a], ORDER_STATUS_UPDATES)
+    assert rows_of(got.collect()) == rows_of(status_feed.order_status_latest(everything).collect())
+    assert changelog.compactions(spark, f"{store}/table")  # at least one fold happened
+
+
 def test_latest_status_stream_counts_each_row_once_when_rerun(spark, root):
     source, store = f"{root}/source", f"{root}/store"
     _land(spark, FEED_ARRIVALS[0], ORDER_STATUS_UPDATES, f"{source}/arrival=0")
@@ -109,12 +120,13 @@ def test_parse_stream_writes_each_line_once(spark, root):
     assert rows_of(quarantined.collect()) == rows_of(pf.quarantine_payment_files(_all_lines(spark)).collect())
 
 
-def test_merge_stream_keeps_newest_line_and_order_totals(spark, root):
+@pytest.mark.parametrize("compact_after", [1, 8])
+def test_merge_stream_keeps_newest_line_and_order_totals(spark, root, compact_after):
     source, store = f"{root}/source", f"{root}/store"
     raw = spark.createDataFrame(RAW, RAW_PAYMENTS)
     for k, rows in enumerate(LINE_ARRIVALS):
         _land(spark, rows, PAYMENT_FILES, f"{source}/arrival={k}")
-        merge = payment_stream.PaymentMerge(spark, store, raw, order_totals=True)
+        merge = payment_stream.PaymentMerge(spark, store, raw, order_totals=True, compact_after=compact_after)
         merge.run(source)
     batch = pf.payments_upsert(raw, pf.parse_payment_files(_all_lines(spark)))
     assert rows_of(merge.payments().collect()) == rows_of(batch.collect())
