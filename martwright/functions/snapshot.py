@@ -36,3 +36,10 @@ def run_date_key(run_date: dt.date | str | None = None) -> str:
     if _ISO.match(text):
         return dt.date.fromisoformat(text).strftime("%Y%m%d")
     raise ValueError(f"not a run date (YYYY-MM-DD): {text!r}")
+
+
+# The snapshot key of every distinct order date, as SQL over the orders export.
+SNAPSHOT_KEYS_SQL = """
+SELECT DISTINCT order_date, strftime(order_date, '%Y%m%d') AS snapshot_key
+FROM raw_orders WHERE order_date IS NOT NULL
+"""

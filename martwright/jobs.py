@@ -408,6 +408,14 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return csv_io.csv_scan(spark, location)
 
 
+# The exported customers mart with its row index, as SQL over the input tables.
+CUSTOMERS_INDEXED_EXPORT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY customer_id NULLS FIRST, first_name NULLS FIRST,
+                                        last_name NULLS FIRST) - 1 AS BIGINT) AS row_index, m.*
+FROM ({marts.CUSTOMERS_MART_SQL}) m
+"""
+
+
 def csv_indexed_export(spark: SparkSession, folder: str) -> DataFrame:
     c, o, p = _staged(spark, folder)
     location = storage.new_location(spark, "customers_indexed_csv")

@@ -196,3 +196,10 @@ SELECT order_id, status, changed_at AS valid_from,
        lead(changed_at) OVER (PARTITION BY order_id ORDER BY changed_at) IS NULL AS is_current
 FROM s WHERE prev IS NULL OR prev <> status
 """
+
+ORDER_STATUS_TIES_SQL = f"""
+SELECT order_id, changed_at, list_sort(list(DISTINCT {_NORM})) AS statuses
+FROM order_status_updates WHERE status IS NOT NULL
+GROUP BY order_id, changed_at
+HAVING count(DISTINCT {_NORM}) > 1
+"""
