@@ -264,8 +264,10 @@ FROM raw_customers c LEFT JOIN t ON c.id = t.customer_id
 """
 
 
-def orders_mart_sql(methods: Sequence[str] = DEFAULT_PAYMENT_METHODS, truncate: bool = False) -> str:
-    """DuckDB text of the orders mart, for checking the Spark plan."""
+def orders_mart_sql(
+    methods: Sequence[str] = DEFAULT_PAYMENT_METHODS, truncate: bool = False, orders: str = "raw_orders"
+) -> str:
+    """DuckDB text of the orders mart, for checking the Spark plan; ``orders`` has the export's columns."""
     cents = "(CASE WHEN amount < 0 THEN -((-amount) // 100) ELSE amount // 100 END) * 100" if truncate else "amount"
     return f"""
 WITH p AS (SELECT order_id, payment_method, {cents} AS amount FROM raw_payments),
@@ -274,7 +276,7 @@ split AS (
   FROM p GROUP BY order_id)
 SELECT o.id AS order_id, o.user_id AS customer_id, o.order_date, o.status,
        {', '.join(f's.{m}_amount' for m in methods)}, s.total_amount AS amount
-FROM raw_orders o LEFT JOIN split s ON o.id = s.order_id
+FROM {orders} o LEFT JOIN split s ON o.id = s.order_id
 """
 
 

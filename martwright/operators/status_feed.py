@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.status import normalize_status, stage_rank
+from martwright.operators.marts import orders_mart_sql
 from martwright.schemas import ORDER_STAGES
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
@@ -203,3 +204,9 @@ FROM order_status_updates WHERE status IS NOT NULL
 GROUP BY order_id, changed_at
 HAVING count(DISTINCT {_NORM}) > 1
 """
+
+# The orders mart with each order's status taken from the feed where it has one.
+ORDERS_MART_CURRENT_STATUS_SQL = orders_mart_sql(
+    orders=f"""(SELECT order_id AS id, customer_id AS user_id, order_date, status
+               FROM ({ORDERS_CURRENT_STATUS_SQL}) cur)"""
+)

@@ -63,6 +63,7 @@ CASES = {
     "orders_current_status": (jobs.orders_current_status, status_feed.ORDERS_CURRENT_STATUS_SQL),
     "order_status_history": (jobs.order_status_history, status_feed.ORDER_STATUS_HISTORY_SQL),
     "order_status_ties": (jobs.order_status_ties, status_feed.ORDER_STATUS_TIES_SQL),
+    "orders_mart_current_status": (jobs.orders_mart_current_status, status_feed.ORDERS_MART_CURRENT_STATUS_SQL),
     "snapshot_key": (jobs.snapshot_key, snapshot.SNAPSHOT_KEYS_SQL),
     "csv_indexed_export": (jobs.csv_indexed_export, jobs.CUSTOMERS_INDEXED_EXPORT_SQL),
 }
