@@ -265,12 +265,15 @@ FROM raw_customers c LEFT JOIN t ON c.id = t.customer_id
 
 
 def orders_mart_sql(
-    methods: Sequence[str] = DEFAULT_PAYMENT_METHODS, truncate: bool = False, orders: str = "raw_orders"
+    methods: Sequence[str] = DEFAULT_PAYMENT_METHODS,
+    truncate: bool = False,
+    orders: str = "raw_orders",
+    payments: str = "raw_payments",
 ) -> str:
-    """DuckDB text of the orders mart, for checking the Spark plan; ``orders`` has the export's columns."""
+    """DuckDB text of the orders mart; ``orders`` and ``payments`` have the exports' columns."""
     cents = "(CASE WHEN amount < 0 THEN -((-amount) // 100) ELSE amount // 100 END) * 100" if truncate else "amount"
     return f"""
-WITH p AS (SELECT order_id, payment_method, {cents} AS amount FROM raw_payments),
+WITH p AS (SELECT order_id, payment_method, {cents} AS amount FROM {payments}),
 split AS (
   SELECT order_id, {_method_sql(methods)}, {_units_sql('sum(amount)')} AS total_amount
   FROM p GROUP BY order_id)
@@ -280,11 +283,11 @@ FROM {orders} o LEFT JOIN split s ON o.id = s.order_id
 """
 
 
-def customers_mart_sql(truncate: bool = False) -> str:
-    """DuckDB text of the customers mart, for checking the Spark plan."""
+def customers_mart_sql(truncate: bool = False, payments: str = "raw_payments") -> str:
+    """DuckDB text of the customers mart; ``payments`` has the payments export's columns."""
     cents = "(CASE WHEN amount < 0 THEN -((-amount) // 100) ELSE amount // 100 END) * 100" if truncate else "amount"
     return f"""
-WITH p AS (SELECT order_id, {cents} AS amount FROM raw_payments),
+WITH p AS (SELECT order_id, {cents} AS amount FROM {payments}),
 history AS (
   SELECT user_id AS customer_id, min(order_date) AS first_order,
          max(order_date) AS most_recent_order, count(id) AS number_of_orders

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_line import classify_payment_lines, file_date
+from martwright.operators.marts import customers_mart_sql, orders_mart_sql
 
 PAYMENT_COLUMNS = ("order_id", "payment_method", "amount")
 
@@ -188,3 +189,98 @@ SELECT id AS payment_id, count(DISTINCT (order_id, payment_method, amount)) AS v
 FROM raw_payments GROUP BY id
 HAVING count(DISTINCT (order_id, payment_method, amount)) > 1
 """
+
+
+# The same line rules as SQL (RE2 needs no possessive quantifiers to stay linear).
+_SQL_FIELD = '("(?:[^"]|"")*"|[^,"]*)'
+_SQL_LINE = "^" + ",".join([_SQL_FIELD] * 4) + "$"
+
+
+def _sql_unquote(field: str) -> str:
+    return (
+        f"CASE WHEN starts_with({field}, '\"') THEN replace(substr({field}, 2, length({field}) - 2), '\"\"', '\"') "
+        f"ELSE {field} END"
+    )
+
+
+def _sql_is_long(field: str) -> str:
+    return f"(regexp_matches({field}, '^-?[0-9]+$') AND TRY_CAST({field} AS BIGINT) IS NOT NULL)"
+
+
+CLASSIFIED_LINES_SQL = f"""
+WITH c1 AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN suffix(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS no_cr
+  FROM payment_files),
+c AS (
+  SELECT *, CASE WHEN line_no = 1 AND starts_with(no_cr, chr(65279)) THEN substr(no_cr, 2) ELSE no_cr END AS clean
+  FROM c1),
+s AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN clean = 'id,order_id,payment_method,amount' THEN 'header'
+              WHEN clean = '' THEN 'empty' ELSE 'data' END AS kind,
+         regexp_matches(clean, '{_SQL_LINE}') AS well_formed,
+         {', '.join(_sql_unquote(f"regexp_extract(clean, '{_SQL_LINE}', {i})") + f" AS f{i}" for i in range(1, 5))}
+  FROM c),
+r AS (
+  SELECT *, CASE WHEN kind <> 'data' THEN NULL
+                 WHEN NOT well_formed THEN 'field_count'
+                 WHEN NOT {_sql_is_long('f1')} THEN 'bad_id'
+                 WHEN NOT (f2 = '' OR {_sql_is_long('f2')}) THEN 'bad_order_id'
+                 WHEN NOT (f4 = '' OR {_sql_is_long('f4')}) THEN 'bad_amount' END AS reason
+  FROM s)
+SELECT file_name, line_no, line, kind, kind = 'data' AND reason IS NULL AS valid, reason,
+       TRY_CAST(f1 AS BIGINT) AS payment_id,
+       CASE WHEN f2 = '' THEN NULL ELSE TRY_CAST(f2 AS BIGINT) END AS order_id,
+       NULLIF(f3, '') AS payment_method,
+       CASE WHEN f4 = '' THEN NULL ELSE TRY_CAST(f4 AS BIGINT) END AS amount
+FROM r
+"""
+
+PAYMENT_FILES_PARSE_SQL = f"""
+SELECT file_name, line_no, payment_id, order_id, payment_method, amount
+FROM ({CLASSIFIED_LINES_SQL}) WHERE valid
+"""
+
+PAYMENT_FILES_QUARANTINE_SQL = f"""
+SELECT file_name, line_no, line, reason FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NOT NULL
+"""
+
+PAYMENT_FILE_SUMMARY_SQL = f"""
+SELECT file_name,
+       CAST(try_strptime(NULLIF(regexp_extract(file_name, '(?:^|/)([0-9]{{8}})/', 1), ''), '%Y%m%d') AS DATE)
+         AS file_date,
+       count(*) AS line_count,
+       count(*) FILTER (WHERE kind = 'header') AS header_lines,
+       count(*) FILTER (WHERE kind = 'empty') AS empty_lines,
+       count(*) FILTER (WHERE valid) AS payment_lines,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS malformed_lines,
+       bool_or(suffix(line, chr(13))) AS crlf
+FROM ({CLASSIFIED_LINES_SQL}) GROUP BY file_name
+"""
+
+PAYMENTS_UPSERT_SQL = f"""
+WITH p AS ({PAYMENT_FILES_PARSE_SQL}),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payment_id
+                                                  ORDER BY file_name DESC, line_no DESC) AS rn FROM p)
+      WHERE rn = 1),
+r AS (SELECT id AS payment_id, any_value(order_id) AS order_id, any_value(payment_method) AS payment_method,
+             any_value(amount) AS amount
+      FROM raw_payments GROUP BY id
+      HAVING count(DISTINCT (order_id, payment_method, amount)) = 1)
+SELECT coalesce(n.payment_id, r.payment_id) AS payment_id,
+       CASE WHEN n.payment_id IS NOT NULL THEN n.order_id ELSE r.order_id END AS order_id,
+       CASE WHEN n.payment_id IS NOT NULL THEN n.payment_method ELSE r.payment_method END AS payment_method,
+       CASE WHEN n.payment_id IS NOT NULL THEN n.amount ELSE r.amount END AS amount,
+       CASE WHEN n.payment_id IS NOT NULL THEN 'file' ELSE 'raw' END AS source,
+       n.file_name, n.line_no
+FROM n FULL OUTER JOIN r ON n.payment_id = r.payment_id
+"""
+
+# The merged payments in the export's columns, for the marts over them.
+MERGED_AS_RAW_PAYMENTS_SQL = f"""
+(SELECT payment_id AS id, order_id, payment_method, amount FROM ({PAYMENTS_UPSERT_SQL}) merged)
+"""
+
+CUSTOMERS_MART_AFTER_UPSERT_SQL = customers_mart_sql(payments=MERGED_AS_RAW_PAYMENTS_SQL)
+ORDERS_MART_AFTER_UPSERT_SQL = orders_mart_sql(payments=MERGED_AS_RAW_PAYMENTS_SQL)

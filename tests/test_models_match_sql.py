@@ -44,6 +44,15 @@ CASES = {
     "payments_without_order": (jobs.payments_without_order, marts.PAYMENTS_WITHOUT_ORDER_SQL),
     "orders_unknown_customer": (jobs.orders_unknown_customer, marts.ORDERS_UNKNOWN_CUSTOMER_SQL),
     "payment_id_conflicts": (jobs.payment_id_conflicts, payment_files.PAYMENT_ID_CONFLICTS_SQL),
+    "payment_files_parse": (jobs.payment_files_parse, payment_files.PAYMENT_FILES_PARSE_SQL),
+    "payment_files_quarantine": (jobs.payment_files_quarantine, payment_files.PAYMENT_FILES_QUARANTINE_SQL),
+    "payment_file_summary": (jobs.payment_file_summary, payment_files.PAYMENT_FILE_SUMMARY_SQL),
+    "payments_upsert": (jobs.payments_upsert, payment_files.PAYMENTS_UPSERT_SQL),
+    "customers_mart_after_upsert": (
+        jobs.customers_mart_after_upsert,
+        payment_files.CUSTOMERS_MART_AFTER_UPSERT_SQL,
+    ),
+    "orders_mart_after_upsert": (jobs.orders_mart_after_upsert, payment_files.ORDERS_MART_AFTER_UPSERT_SQL),
     "raw_quality_report": (jobs.raw_quality_report, quality.RAW_QUALITY_REPORT_SQL),
     "duplicate_rows_report": (jobs.duplicate_rows_report, quality.DUPLICATE_ROWS_REPORT_SQL),
     "customer_id_conflicts": (jobs.customer_id_conflicts, quality.CUSTOMER_ID_CONFLICTS_SQL),
