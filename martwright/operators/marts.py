@@ -208,13 +208,13 @@ def customer_value_reconciliation(customers: DataFrame, orders: DataFrame) -> Da
     )
 
 
-def _units_sql(expr: str) -> str:
+def units_sql(expr: str) -> str:
     return f"CAST(CAST({expr} AS DECIMAL(27,0)) * 0.01 AS DECIMAL(29,2))"
 
 
 def _method_sql(methods: Sequence[str]) -> str:
     return ",\n".join(
-        f"{_units_sql(f'sum(CASE WHEN payment_method = {chr(39)}{m}{chr(39)} THEN amount ELSE 0 END)')}"
+        f"{units_sql(f'sum(CASE WHEN payment_method = {chr(39)}{m}{chr(39)} THEN amount ELSE 0 END)')}"
         f" AS {m}_amount"
         for m in methods
     )
@@ -227,19 +227,19 @@ FROM raw_orders GROUP BY user_id
 """
 
 CUSTOMER_PAYMENT_TOTAL_SQL = f"""
-SELECT o.user_id AS customer_id, {_units_sql('sum(p.amount)')} AS total_amount
+SELECT o.user_id AS customer_id, {units_sql('sum(p.amount)')} AS total_amount
 FROM raw_payments p LEFT JOIN raw_orders o ON p.order_id = o.id
 GROUP BY o.user_id
 """
 
 ORDER_PAYMENT_TOTAL_SQL = f"""
-SELECT order_id, {_units_sql('sum(amount)')} AS total_amount, count(*) AS payment_count
+SELECT order_id, {units_sql('sum(amount)')} AS total_amount, count(*) AS payment_count
 FROM raw_payments GROUP BY order_id
 """
 
 PAYMENT_METHOD_PIVOT_SQL = f"""
 SELECT order_id, {_method_sql(DEFAULT_PAYMENT_METHODS)},
-       {_units_sql('sum(amount)')} AS total_amount
+       {units_sql('sum(amount)')} AS total_amount
 FROM raw_payments GROUP BY order_id
 """
 
@@ -275,7 +275,7 @@ def orders_mart_sql(
     return f"""
 WITH p AS (SELECT order_id, payment_method, {cents} AS amount FROM {payments}),
 split AS (
-  SELECT order_id, {_method_sql(methods)}, {_units_sql('sum(amount)')} AS total_amount
+  SELECT order_id, {_method_sql(methods)}, {units_sql('sum(amount)')} AS total_amount
   FROM p GROUP BY order_id)
 SELECT o.id AS order_id, o.user_id AS customer_id, o.order_date, o.status,
        {', '.join(f's.{m}_amount' for m in methods)}, s.total_amount AS amount
@@ -296,7 +296,7 @@ value AS (
   SELECT o.user_id AS customer_id, sum(p.amount) AS cents
   FROM p LEFT JOIN raw_orders o ON p.order_id = o.id GROUP BY o.user_id)
 SELECT c.id AS customer_id, c.first_name, c.last_name, h.first_order, h.most_recent_order,
-       h.number_of_orders, {_units_sql('v.cents')} AS customer_lifetime_value
+       h.number_of_orders, {units_sql('v.cents')} AS customer_lifetime_value
 FROM raw_customers c
 LEFT JOIN history h ON c.id = h.customer_id
 LEFT JOIN value v ON c.id = v.customer_id

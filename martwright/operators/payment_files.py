@@ -259,15 +259,21 @@ SELECT file_name,
 FROM ({CLASSIFIED_LINES_SQL}) GROUP BY file_name
 """
 
+_NEWEST_LINE_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY file_name DESC, line_no DESC) AS rn
+  FROM ({PAYMENT_FILES_PARSE_SQL})) WHERE rn = 1
+"""
+
+_AGREED_RAW_SQL = """
+SELECT id AS payment_id, any_value(order_id) AS order_id, any_value(payment_method) AS payment_method,
+       any_value(amount) AS amount
+FROM raw_payments GROUP BY id
+HAVING count(DISTINCT (order_id, payment_method, amount)) = 1
+"""
+
 PAYMENTS_UPSERT_SQL = f"""
-WITH p AS ({PAYMENT_FILES_PARSE_SQL}),
-n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payment_id
-                                                  ORDER BY file_name DESC, line_no DESC) AS rn FROM p)
-      WHERE rn = 1),
-r AS (SELECT id AS payment_id, any_value(order_id) AS order_id, any_value(payment_method) AS payment_method,
-             any_value(amount) AS amount
-      FROM raw_payments GROUP BY id
-      HAVING count(DISTINCT (order_id, payment_method, amount)) = 1)
+WITH n AS ({_NEWEST_LINE_SQL}), r AS ({_AGREED_RAW_SQL})
 SELECT coalesce(n.payment_id, r.payment_id) AS payment_id,
        CASE WHEN n.payment_id IS NOT NULL THEN n.order_id ELSE r.order_id END AS order_id,
        CASE WHEN n.payment_id IS NOT NULL THEN n.payment_method ELSE r.payment_method END AS payment_method,
@@ -277,6 +283,17 @@ SELECT coalesce(n.payment_id, r.payment_id) AS payment_id,
 FROM n FULL OUTER JOIN r ON n.payment_id = r.payment_id
 """
 
+PAYMENT_RESTATEMENTS_SQL = f"""
+WITH n AS ({_NEWEST_LINE_SQL}), r AS ({_AGREED_RAW_SQL})
+SELECT r.payment_id, r.order_id AS old_order_id, n.order_id AS new_order_id,
+       r.payment_method AS old_payment_method, n.payment_method AS new_payment_method,
+       r.amount AS old_amount, n.amount AS new_amount,
+       NOT (r.order_id IS NOT DISTINCT FROM n.order_id
+            AND r.payment_method IS NOT DISTINCT FROM n.payment_method
+            AND r.amount IS NOT DISTINCT FROM n.amount) AS changed
+FROM r JOIN n ON r.payment_id = n.payment_id
+"""
+
 # The merged payments in the export's columns, for the marts over them.
 MERGED_AS_RAW_PAYMENTS_SQL = f"""
 (SELECT payment_id AS id, order_id, payment_method, amount FROM ({PAYMENTS_UPSERT_SQL}) merged)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.operators import payment_files
+from martwright.operators.marts import units_sql
 from martwright.schemas import RAW_PAYMENTS
 from martwright.sources import storage
 from martwright.streaming import changelog
@@ -196,3 +197,10 @@ class PaymentMerge:
 
     def _no_lines(self) -> DataFrame:
         return self.spark.createDataFrame([], LINE_SCHEMA)
+
+
+# The final per-order totals, as SQL over the export and all file lines.
+ORDER_PAID_TOTALS_SQL = f"""
+SELECT order_id, {units_sql('sum(amount)')} AS total_amount, count(*) AS payment_count
+FROM ({payment_files.PAYMENTS_UPSERT_SQL}) merged GROUP BY order_id
+"""

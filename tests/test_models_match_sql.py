@@ -48,6 +48,7 @@ CASES = {
     "payment_files_quarantine": (jobs.payment_files_quarantine, payment_files.PAYMENT_FILES_QUARANTINE_SQL),
     "payment_file_summary": (jobs.payment_file_summary, payment_files.PAYMENT_FILE_SUMMARY_SQL),
     "payments_upsert": (jobs.payments_upsert, payment_files.PAYMENTS_UPSERT_SQL),
+    "payment_restatements": (jobs.payment_restatements, payment_files.PAYMENT_RESTATEMENTS_SQL),
     "customers_mart_after_upsert": (
         jobs.customers_mart_after_upsert,
         payment_files.CUSTOMERS_MART_AFTER_UPSERT_SQL,
