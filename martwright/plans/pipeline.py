@@ -152,3 +152,21 @@ def dated_row_counts(spark: SparkSession, run: SnapshotRun) -> DataFrame:
         if storage.is_committed(spark, loc):
             tables[name] = storage.read_table(spark, loc, schemas.PIPELINE_TABLES[name])
     return row_counts(spark, tables, snapshot_date=run.key)
+
+
+def _count_sql(name: str, relation: str) -> str:
+    return f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {relation}"
+
+
+# Row counts of the raw tables, and of all eight tables after a build, as SQL over the exports.
+RAW_ROW_COUNTS_SQL = " UNION ALL ".join(_count_sql(n, n) for n in schemas.RAW_TABLES)
+PIPELINE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    [
+        RAW_ROW_COUNTS_SQL,
+        _count_sql("stg_customers", "raw_customers"),
+        _count_sql("stg_orders", "raw_orders"),
+        _count_sql("stg_payments", "raw_payments"),
+        _count_sql("customers", f"({marts.CUSTOMERS_MART_SQL}) m"),
+        _count_sql("orders", f"({marts.ORDERS_MART_SQL}) m"),
+    ]
+)

@@ -9,6 +9,7 @@ import pytest
 
 from martwright import jobs
 from martwright.functions import snapshot
+from martwright.plans import pipeline
 from martwright.operators import marts, payment_files, quality, revenue, staging, status_feed
 from martwright.streaming import status_stream
 from tests.conftest import assert_same_as_sql
@@ -73,6 +74,8 @@ CASES = {
     "orders_current_status": (jobs.orders_current_status, status_feed.ORDERS_CURRENT_STATUS_SQL),
     "order_status_history": (jobs.order_status_history, status_feed.ORDER_STATUS_HISTORY_SQL),
     "order_status_ties": (jobs.order_status_ties, status_feed.ORDER_STATUS_TIES_SQL),
+    "raw_ingest": (jobs.raw_ingest, pipeline.RAW_ROW_COUNTS_SQL),
+    "full_refresh_build": (jobs.full_refresh_build, pipeline.PIPELINE_ROW_COUNTS_SQL),
     "orders_mart_current_status": (jobs.orders_mart_current_status, status_feed.ORDERS_MART_CURRENT_STATUS_SQL),
     "snapshot_key": (jobs.snapshot_key, snapshot.SNAPSHOT_KEYS_SQL),
     "csv_indexed_export": (jobs.csv_indexed_export, jobs.CUSTOMERS_INDEXED_EXPORT_SQL),
