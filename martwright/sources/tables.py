@@ -21,14 +21,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _comparable(fields: list) -> list:
+    # Timestamps with and without a zone both hold instants; accept either.
+    return [(n, T.TimestampType() if isinstance(t, T.TimestampNTZType) else t) for n, t in fields]
+
+
 def _check(name: str, found: T.StructType, declared: T.StructType) -> None:
     got = [(f.name, f.dataType) for f in found.fields]
     want = [(f.name, f.dataType) for f in declared.fields]
-    # Timestamps with and without a zone both hold instants; accept either.
-    norm = lambda pairs: [
-        (n, T.TimestampType() if isinstance(t, T.TimestampNTZType) else t) for n, t in pairs
-    ]
-    if norm(got) != norm(want):
+    if _comparable(got) != _comparable(want):
         raise SchemaMismatch(f"{name}: expected {want}, found {got}")
 
 
