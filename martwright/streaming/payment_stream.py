@@ -52,6 +52,15 @@ DELTA_SCHEMA = T.StructType(
     ]
 )
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 ORDER_TOTAL_AMOUNT = T.DecimalType(29, 2)
 # Fold the change logs once this many batches have piled up since the last fold.
 COMPACT_AFTER = 8
@@ -185,7 +194,7 @@ class PaymentMerge:
             )
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.store}/quarantine")
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{self.store}/quarantine")
 
     def order_totals_table(self) -> DataFrame:
         """Per order id (null is one group) of the merged payments: total paid and payment count."""

@@ -146,3 +146,13 @@ def test_merge_stream_keeps_newest_line_and_order_totals(spark, root, compact_af
     assert 10 in totals and totals[10][1] == 1  # order 10 lost payments 1 and 2 but keeps 6
     assert totals[11][0] is not None and totals[None][0] is not None
     assert rows_of(merge.quarantine().collect()) == rows_of(pf.quarantine_payment_files(_all_lines(spark)).collect())
+
+
+def test_merge_stream_without_malformed_lines_has_an_empty_quarantine(spark, root):
+    source, store = f"{root}/source", f"{root}/store"
+    raw = spark.createDataFrame(RAW, RAW_PAYMENTS)
+    _land(spark, [(F1, 1, "1,10,coupon,5")], PAYMENT_FILES, f"{source}/arrival=0")
+    merge = payment_stream.PaymentMerge(spark, store, raw)
+    merge.run(source)
+    assert merge.quarantine().count() == 0
+    assert {r.payment_id: r.amount for r in merge.payments().collect()}[1] == 5
