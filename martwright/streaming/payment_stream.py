@@ -66,9 +66,11 @@ ORDER_TOTAL_AMOUNT = T.DecimalType(29, 2)
 COMPACT_AFTER = 8
 
 
-def run_parse(spark: SparkSession, source: str, store: str) -> tuple[DataFrame, DataFrame]:
+def run_parse(
+    spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Parse the files that arrived since the last run; return all parsed rows and all quarantined lines."""
-    lines = read_stream(spark, "payment_files", source)
+    lines = read_stream(spark, "payment_files", source, max_files_per_trigger)
     parsed = payment_files.parse_payment_files(lines)
     quarantined = payment_files.quarantine_payment_files(lines)
     run_file_sink(parsed, f"{store}/parsed", f"{store}/checkpoint-parsed")
@@ -167,9 +169,12 @@ class PaymentMerge:
         finally:
             base.unpersist()
 
-    def run(self, source: str) -> None:
-        """Merge the lines of the files that arrived since the last run; quarantine malformed lines."""
-        lines = read_stream(self.spark, "payment_files", source)
+    def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
+        """Merge the lines of the files that arrived since the last run; quarantine malformed lines.
+
+        ``max_files_per_trigger`` bounds each micro-batch when a large backlog has arrived.
+        """
+        lines = read_stream(self.spark, "payment_files", source, max_files_per_trigger)
         parsed = payment_files.parse_payment_files(lines)
         run_file_sink(
             payment_files.quarantine_payment_files(lines),

@@ -156,3 +156,15 @@ def test_merge_stream_without_malformed_lines_has_an_empty_quarantine(spark, roo
     merge.run(source)
     assert merge.quarantine().count() == 0
     assert {r.payment_id: r.amount for r in merge.payments().collect()}[1] == 5
+
+
+def test_merge_stream_in_bounded_batches_equals_one_batch(spark, root):
+    source, store = f"{root}/source", f"{root}/store"
+    raw = spark.createDataFrame(RAW, RAW_PAYMENTS)
+    for k, rows in enumerate(LINE_ARRIVALS):
+        _land(spark, rows, PAYMENT_FILES, f"{source}/arrival={k}")
+    merge = payment_stream.PaymentMerge(spark, store, raw, order_totals=True, compact_after=2)
+    merge.run(source, max_files_per_trigger=1)  # one arrival file per micro-batch
+    assert len(changelog.committed_batches(spark, merge.lines_location)) == len(LINE_ARRIVALS)
+    batch = pf.payments_upsert(raw, pf.parse_payment_files(_all_lines(spark)))
+    assert rows_of(merge.payments().collect()) == rows_of(batch.collect())
