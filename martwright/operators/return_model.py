@@ -3,11 +3,15 @@
 One row per order id is built with aggregates only: the order's label (any of
 its rows, after trimming and lower-casing, says ``returned``, the last
 lifecycle stage), its payments per method and in total, and its customer's
-other orders: how many, how many of them ended returned, and their mean value.
-"Other" means the customer's totals minus this order, so the label of the order
-being scored never leaks into its own features. The customer totals are a
-``groupBy`` joined back on the customer id; a customer with a third of all
-orders makes that join skewed, which adaptive execution splits.
+history before the order's date: how many orders, what share of them ended
+returned, and their mean value. Only earlier days count, so neither the order's
+own label nor anything after it leaks into its features.
+
+The history is skew-safe: orders are first aggregated per (customer, day), so
+even a customer with a third of all orders has at most one row per day; a
+running window over those days (one partition per customer, bounded by the
+number of days) gives the totals before each day, which are joined back on
+(customer, day). Orders without a customer or a date have no history.
 
 A logistic regression (Spark ML: assembled, standardised features) is fitted
 on a fixed 80% of orders, chosen by a hash of the order id so that reruns pick
@@ -22,7 +26,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.status import normalize_status
@@ -33,16 +37,17 @@ FEATURES = (
     *[f"{m}_share" for m in DEFAULT_PAYMENT_METHODS],
     "payment_count",
     "log_amount",
-    "other_orders",
-    "other_return_rate",
-    "other_mean_log_amount",
+    "prior_orders",
+    "prior_return_rate",
+    "prior_mean_log_amount",
 )
 
 
 def order_examples(stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
-    """One row per order id: label, payment mix, amount and the customer's other orders."""
+    """One row per order id: label, payment mix, amount and the customer's history before it."""
     orders = stg_orders.groupBy("order_id").agg(
         F.max("customer_id").alias("customer_id"),
+        F.min("order_date").alias("order_date"),
         F.max((normalize_status("status") == "returned").cast("int")).alias("returned"),
     )
     payments = stg_payments.groupBy("order_id").agg(
@@ -57,6 +62,7 @@ def order_examples(stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
     per_order = orders.join(payments, "order_id", "left").select(
         "order_id",
         "customer_id",
+        "order_date",
         F.coalesce(F.col("returned"), F.lit(0)).alias("returned"),
         *[
             F.when(paid > 0, F.coalesce(F.col(f"{m}_paid"), F.lit(0.0)) / paid).otherwise(0.0).alias(f"{m}_share")
@@ -65,13 +71,25 @@ def order_examples(stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
         F.coalesce(F.col("payment_count"), F.lit(0)).cast("double").alias("payment_count"),
         F.log1p(F.greatest(paid, F.lit(0.0))).alias("log_amount"),
     )
-    customers = per_order.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("c_orders"),
-        F.sum("returned").alias("c_returned"),
-        F.sum("log_amount").alias("c_log_amount"),
+    per_day = (
+        per_order.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id", "order_date")
+        .agg(
+            F.count(F.lit(1)).alias("day_orders"),
+            F.sum("returned").alias("day_returned"),
+            F.sum("log_amount").alias("day_log_amount"),
+        )
+    )
+    earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    history = per_day.select(
+        "customer_id",
+        "order_date",
+        F.coalesce(F.sum("day_orders").over(earlier), F.lit(0)).alias("h_orders"),
+        F.coalesce(F.sum("day_returned").over(earlier), F.lit(0)).alias("h_returned"),
+        F.coalesce(F.sum("day_log_amount").over(earlier), F.lit(0.0)).alias("h_log_amount"),
     )
-    with_history = per_order.join(customers, "customer_id", "left")
-    others = F.coalesce(F.col("c_orders") - 1, F.lit(0))
+    with_history = per_order.join(history, ["customer_id", "order_date"], "left")
+    prior = F.coalesce(F.col("h_orders"), F.lit(0))
     return with_history.select(
         "order_id",
         "customer_id",
@@ -79,13 +97,9 @@ def order_examples(stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
         *[f"{m}_share" for m in DEFAULT_PAYMENT_METHODS],
         "payment_count",
         "log_amount",
-        others.cast("double").alias("other_orders"),
-        F.when(others > 0, (F.col("c_returned") - F.col("returned")) / others).otherwise(0.0).alias(
-            "other_return_rate"
-        ),
-        F.when(others > 0, (F.col("c_log_amount") - F.col("log_amount")) / others).otherwise(0.0).alias(
-            "other_mean_log_amount"
-        ),
+        prior.cast("double").alias("prior_orders"),
+        F.when(prior > 0, F.col("h_returned") / prior).otherwise(0.0).alias("prior_return_rate"),
+        F.when(prior > 0, F.col("h_log_amount") / prior).otherwise(0.0).alias("prior_mean_log_amount"),
         (F.pmod(F.xxhash64("order_id"), F.lit(HOLDOUT_BUCKETS)) != 0).alias("in_training"),
     )
 

@@ -109,3 +109,29 @@ def test_return_model_scores_every_order_and_predicts_held_out_orders(spark):
     assert return_model.evaluate(scored) > 0.85
     accuracy = scored.where(~F.col("in_training")).where(F.col("returned") == F.col("predicted_returned")).count()
     assert accuracy / held_out > 0.8
+
+
+def test_order_history_counts_only_earlier_days(spark):
+    d = dt.date(2024, 1, 1)
+    orders = [
+        (1, 7, d, "returned"),
+        (2, 7, d, "completed"),
+        (3, 7, d + dt.timedelta(days=1), "completed"),
+        (4, 7, d + dt.timedelta(days=5), " RETURNED"),
+        (5, None, d, "completed"),
+        (6, 8, None, "completed"),
+    ]
+    payments = [(i, i, "coupon", 100 * i) for i in range(1, 7)]
+    examples = return_model.order_examples(
+        staging.stg_orders(spark.createDataFrame(orders, RAW_ORDERS)),
+        staging.stg_payments(spark.createDataFrame(payments, RAW_PAYMENTS)),
+    )
+    got = {r.order_id: (r.returned, r.prior_orders, r.prior_return_rate) for r in examples.collect()}
+    assert got == {
+        1: (1, 0.0, 0.0),
+        2: (0, 0.0, 0.0),  # same day as order 1: not earlier
+        3: (0, 2.0, 0.5),
+        4: (1, 3.0, 1 / 3),
+        5: (0, 0.0, 0.0),
+        6: (0, 0.0, 0.0),
+    }
