@@ -218,6 +218,49 @@ def vocabulary(text: str) -> Vocabulary:
     return Vocabulary(text)
 
 
+class LibraryEncoder:
+    """Ids of whole texts by the ``tiktoken`` library from the same vocabulary.
+
+    For jobs that only need ids and not this module's encoder. Texts with signs that the
+    libraries' Unicode tables may class differently are left to ``Vocabulary``.
+    """
+
+    def __init__(self, text: str):
+        import tiktoken
+
+        self.own = vocabulary(text)
+        merged = sorted(self.own.formed, key=self.own.formed.get)
+        if merged != sorted(merged):
+            raise ValueError("the ids do not follow the order of the merges")
+        ranks = {s: i for i, s in enumerate(self.own.spelling) if s and i not in self.own.added.values()}
+        self.encoding = tiktoken.Encoding(
+            "file", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={}
+        )
+        self.known: dict[str, bool] = {}
+
+    def _familiar(self, text: str) -> bool:
+        # Every sign up to U+033F is old; in UTF-8 the later ones start with a byte from 0xCD on.
+        if text.isascii() or np.frombuffer(text.encode(), np.uint8).max() < 0xCD:
+            return True
+        for sign in set(text):
+            if sign not in self.known:
+                self.known[sign] = unicodedata.category(sign) != "Cn"
+            if not self.known[sign]:
+                return False
+        return True
+
+    def __call__(self, text: str) -> np.ndarray:
+        if any(token in text for token in self.own.added) or not self._familiar(text):
+            return self.own.encode(text)
+        return np.array(self.encoding.encode_ordinary(text), dtype="<u4")
+
+
+@lru_cache(maxsize=2)
+def library_encoder(text: str) -> LibraryEncoder:
+    """The library's encoder for a tokenizer file's text, built once in each process."""
+    return LibraryEncoder(text)
+
+
 def read_vocabulary(path: str) -> str:
     """The text of a tokenizer file, for ``encode`` and ``decode``."""
     with open(path, encoding="utf-8") as file:

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import bpe, unigram
+from martwright.llm import bpe, grammar, unigram
+from martwright.sources import storage
 from martwright.sources.tables import table_path
 
 BPE_FILE = "byte_bpe_50k.json"
@@ -49,3 +50,24 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_id_shards(
+    spark: SparkSession, folder: str, tokenizers: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Write every document's BPE ids as grammar-compressed shards and report what they hold.
+
+    The shards go to ``location``, by default a new folder in the session's shared storage. The
+    report is read back from them: start, length and checksum of each document's ids, with the
+    id 0 at its end.
+    """
+    tokenizer = bpe.read_vocabulary(_tokenizer_file(BPE_FILE, tokenizers))
+    location = location or storage.new_location(spark, "token_ids")
+
+    def encode(texts):
+        return map(bpe.library_encoder(tokenizer), texts)
+
+    grammar.write(_read(spark, folder, "documents"), location, encode, end_id=0)
+    return grammar.read(spark, location).select(
+        "doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32")
+    )
