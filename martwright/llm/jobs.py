@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import bpe, grammar, unigram
+from martwright.llm import bpe, grammar, similarity, unigram
 from martwright.sources import storage
 from martwright.sources.tables import table_path
 
@@ -71,3 +71,8 @@ def token_id_shards(
     return grammar.read(spark, location).select(
         "doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles, directly or through others."""
+    return similarity.near_duplicates(_read(spark, folder, "documents"), width=4, percent=85)
