@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,6 +80,7 @@ SCAN = T.StructType(
         T.StructField("needed", T.LongType()),
         T.StructField("found", T.LongType()),
         T.StructField("part", T.IntegerType()),
+        T.StructField("batch", T.LongType()),
         T.StructField("single", T.BinaryType()),
         T.StructField("owner", T.BinaryType()),
         T.StructField("keys", T.BinaryType()),
@@ -100,8 +102,10 @@ def _scan(documents: DataFrame, width: int, percent: int, parts: int) -> DataFra
     schema = to_arrow_schema(SCAN)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for piece in slices(batch, "text"):
+                number += 1
                 keys, sizes, needs = [], [], []
                 distinct: dict[int, np.ndarray] = {}
                 for members in shingle_sets(piece.column("text"), width):
@@ -145,29 +149,55 @@ def _scan(documents: DataFrame, width: int, percent: int, parts: int) -> DataFra
                     rows["several"].append(
                         several[edges_several[part] : edges_several[part + 1]].astype("<u4").tobytes()
                     )
-                yield _rows(schema, **rows)
+                yield _rows(schema, batch=[number] * len(rows["part"]), **rows)
 
     return documents.select("doc_id", "text").mapInArrow(run, SCAN)
 
 
+ANSWERS = T.StructType(
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("keys", T.BinaryType()),
+        T.StructField("found", T.BinaryType()),
+    ]
+)
 FOUND = T.StructType([T.StructField("set_key", T.LongType()), T.StructField("found", T.LongType())])
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """How many shingles of each set in a part belong to other sets too."""
+    """For each batch that asked: how many of its sets' shingles in this part other sets have too."""
     column = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-    single, several = np.concatenate(column("single", "<u4")), np.concatenate(column("several", "<u4"))
+    singles, several = column("single", "<u4"), np.concatenate(column("several", "<u4"))
     owner = np.concatenate([k[o] for k, o in zip(column("keys", "<i8"), column("owner", "<u4"))])
+    single = np.concatenate(singles)
     found = np.zeros(len(single), dtype=bool)
     if len(single):
         order = np.argsort(single, kind="stable")
-        single, owner = single[order], owner[order]
-        starts = np.flatnonzero(np.concatenate([[True], single[1:] != single[:-1]]))
-        shared = np.minimum.reduceat(owner, starts) != np.maximum.reduceat(owner, starts)
-        shared |= np.isin(single[starts], several)
-        found = np.repeat(shared, np.diff(np.append(starts, len(single))))
-    keys, counts = np.unique(owner[found], return_counts=True)
-    return pa.table({"set_key": pa.array(keys, pa.int64()), "found": pa.array(counts, pa.int64())})
+        ordered, by = single[order], owner[order]
+        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        shared = np.minimum.reduceat(by, starts) != np.maximum.reduceat(by, starts)
+        shared |= np.isin(ordered[starts], several)
+        found[order] = np.repeat(shared, np.diff(np.append(starts, len(single))))
+    rows: dict[str, list] = {"batch": [], "keys": [], "found": []}
+    end = 0
+    for batch, asked in zip(table.column("batch").to_pylist(), singles):
+        start, end = end, end + len(asked)
+        keys, counts = np.unique(owner[start:end][found[start:end]], return_counts=True)
+        if len(keys):
+            rows["batch"].append(batch)
+            rows["keys"].append(keys.tobytes())
+            rows["found"].append(counts.astype("<i8").tobytes())
+    return pa.Table.from_batches([_rows(to_arrow_schema(ANSWERS), **rows)])
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """The answers to one batch, summed for each of its sets."""
+    keys, counts = (
+        np.frombuffer(b"".join(table.column(c).to_pylist()), "<i8") for c in ("keys", "found")
+    )
+    distinct, place = np.unique(keys, return_inverse=True)
+    found = np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.int64)
+    return pa.table({"set_key": distinct, "found": found})
 
 
 SETS = T.StructType(
@@ -410,9 +440,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     own = scanned.where("size is not null").select("doc_id", "set_key", F.col("size").alias("n_shingles"), "needed")
     answers = (
         scanned.where("part is not null")
-        .select("part", "single", "owner", "keys", "several")
+        .select("part", "batch", "single", "owner", "keys", "several")
         .groupBy("part")
-        .applyInArrow(_answer, FOUND)
+        .applyInArrow(_answer, ANSWERS)
+        .groupBy("batch")
+        .applyInArrow(_add_up, FOUND)
     )
     found = (
         scanned.where("found is not null")
