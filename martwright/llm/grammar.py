@@ -30,7 +30,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,7 +42,8 @@ SHARD_IDS = 1_000_000
 MIN_REPLACED = 6
 # Rounds end when one shortens the sequence by less than this share.
 MIN_GAIN = 0.02
-SLOT_BITS = 20
+# Size of the table that counts pairs; this one stays in a processor's cache.
+SLOT_BITS = 18
 
 SHARDS = T.StructType(
     [
@@ -198,12 +199,15 @@ DOCUMENTS = T.StructType(
 )
 
 
-def read(spark: SparkSession, location: str) -> DataFrame:
+def read(spark: SparkSession, location: str, content: Column | None = None) -> DataFrame:
     """The stored documents: doc_id, start, n_tokens and packed_ids.
 
     ``start`` counts the ids of all documents before. ``packed_ids`` holds the ids, the end id
-    included, as little-endian unsigned 32-bit integers.
+    included, as little-endian unsigned 32-bit integers. Readers that need only something computed
+    from them pass it as ``content``, which then takes the place of ``packed_ids`` and is all that
+    Spark moves between tasks.
     """
+    content = F.col("packed_ids") if content is None else content
     shards = spark.read.schema(SHARDS).parquet(location)
     schema = to_arrow_schema(DOCUMENTS)
 
@@ -213,7 +217,8 @@ def read(spark: SparkSession, location: str) -> DataFrame:
                 row = {n: batch.column(n)[i].as_py() for n in batch.schema.names}
                 opened = Shard(row["terminals"], *(np.frombuffer(row[k], "<u4") for k in ("rules", "spans", "symbols")))
                 starts = [0, *row["ends"][:-1]]
-                packed = [opened.read(a, b).astype("<u4").tobytes() for a, b in zip(starts, row["ends"])]
+                ids = opened.read(0, row["ends"][-1]).astype("<u4")
+                packed = [ids[a:b].tobytes() for a, b in zip(starts, row["ends"])]
                 n = len(packed)
                 columns = [[row["part"]] * n, [row["shard"]] * n, row["doc_ids"], starts]
                 columns += [[len(p) // 4 for p in packed], packed]
@@ -235,13 +240,15 @@ def read(spark: SparkSession, location: str) -> DataFrame:
     starts = sizes.select(
         "part", "shard", F.coalesce(F.sum("length").over(within), F.lit(0)).alias("before_shard")
     ).join(parts, "part")
+    decoded = shards.mapInArrow(run, DOCUMENTS).select(
+        "part", "shard", "doc_id", "offset", "n_tokens", content
+    )
     return (
-        shards.mapInArrow(run, DOCUMENTS)
-        .join(starts, ["part", "shard"])
+        decoded.join(starts, ["part", "shard"])
         .select(
             "doc_id",
             (F.col("before_part") + F.col("before_shard") + F.col("offset")).alias("start"),
             "n_tokens",
-            "packed_ids",
+            *decoded.columns[5:],
         )
     )

@@ -68,9 +68,7 @@ def token_id_shards(
         return map(bpe.library_encoder(tokenizer), texts)
 
     grammar.write(_read(spark, folder, "documents"), location, encode, end_id=0)
-    return grammar.read(spark, location).select(
-        "doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32")
-    )
+    return grammar.read(spark, location, F.crc32("packed_ids").alias("ids_crc32"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
