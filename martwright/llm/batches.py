@@ -7,11 +7,14 @@ the number of rows that Spark puts into a batch.
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -20,6 +23,20 @@ from martwright.sources import storage
 SLICE_BYTES = 4_000_000
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's executors, once, so that it need not be installed there."""
+    context = spark.sparkContext
+    name = "martwright-shipped.zip"
+    if name in context._python_includes:
+        return
+    root = Path(__file__).parents[1]
+    folder = Path(tempfile.mkdtemp(prefix="martwright-"))
+    with zipfile.ZipFile(folder / name, "w") as archive:
+        for file in sorted(root.rglob("*.py")):
+            archive.write(file, file.relative_to(root.parent))
+    context.addPyFile(str(folder / name))
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch with at most ``SLICE_BYTES`` in a column, or one row, each."""
     values = batch.column(column)

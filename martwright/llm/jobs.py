@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import bpe, grammar, similarity, unigram
+from martwright.llm import bpe, decontamination, grammar, similarity, unigram
+from martwright.llm.batches import ship_package
 from martwright.sources import storage
 from martwright.sources.tables import table_path
 
@@ -21,6 +22,7 @@ PIECES_FILE = "piece_bpe_32k.model"
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(table_path(folder, table))
 
 
@@ -74,3 +76,8 @@ def token_id_shards(
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles, directly or through others."""
     return similarity.near_duplicates(_read(spark, folder, "documents"), width=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat a passage of a benchmark item, with the items and the longest passage."""
+    return decontamination.contaminated(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
