@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import bpe, decontamination, grammar, similarity, unigram
+from martwright.llm import bpe, decontamination, grammar, language, similarity, unigram
 from martwright.llm.batches import ship_package
 from martwright.sources import storage
 from martwright.sources.tables import table_path
@@ -81,3 +81,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that repeat a passage of a benchmark item, with the items and the longest passage."""
     return decontamination.contaminated(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from a model that never saw the held-out quarter of the ids."""
+    documents = _read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(documents.where(~held_out))
+    texts = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    return language.identify(texts, model).select("doc_id", "held_out", "lang_pred", "score")
