@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import bpe, decontamination, grammar, language, similarity, unigram
+from martwright.llm import bpe, decontamination, grammar, language, similarity, unigram, urls
 from martwright.llm.batches import ship_package
 from martwright.sources import storage
 from martwright.sources.tables import table_path
@@ -20,6 +20,15 @@ from martwright.sources.tables import table_path
 BPE_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
 
+# Host, path and verdict of the explicit rules for web pages.
+PAGE_RULES = (
+    ("com", "/", urls.ALLOW),
+    ("example.com", "/en/", urls.BLOCK),
+    ("www.example.com", "/en/", urls.ALLOW),
+    ("net", "/es/", urls.BLOCK),
+    ("net", "/fr/", urls.BLOCK),
+)
+
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     ship_package(spark)
@@ -90,3 +99,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(documents.where(~held_out))
     texts = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     return language.identify(texts, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by the explicit rules, else by what its redirects and canonical links lead to."""
+    pages = _read(spark, folder, "pages")
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    judged = urls.judge(pages.select("page_id", "url"), rules, urls.page_links(pages))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
