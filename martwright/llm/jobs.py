@@ -8,11 +8,12 @@ vocabulary files, by default the one that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import bpe, decontamination, grammar, language, similarity, unigram, urls
+from martwright.llm import bpe, decontamination, grammar, language, pii, similarity, unigram, urls
 from martwright.llm.batches import ship_package
 from martwright.sources import storage
 from martwright.sources.tables import table_path
@@ -107,3 +108,12 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
     judged = urls.judge(pages.select("page_id", "url"), rules, urls.page_links(pages))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def documents_without_personal_data(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by consistent surrogates.
+
+    Without a ``key`` a new one is drawn, and nobody can repeat or undo the replacement later.
+    """
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    return pii.replace_personal_data(documents, key or secrets.token_hex(32))
