@@ -13,7 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import bpe, decontamination, grammar, language, pii, similarity, unigram, urls
+from martwright.llm import bpe, decontamination, grammar, language, pages, pii, similarity, unigram, urls
 from martwright.llm.batches import ship_package
 from martwright.sources import storage
 from martwright.sources.tables import table_path
@@ -104,9 +104,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the explicit rules, else by what its redirects and canonical links lead to."""
-    pages = _read(spark, folder, "pages")
+    crawled = _read(spark, folder, "pages")
     rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
-    judged = urls.judge(pages.select("page_id", "url"), rules, urls.page_links(pages))
+    judged = urls.judge(crawled.select("page_id", "url"), rules, urls.page_links(crawled))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
@@ -117,3 +117,9 @@ def documents_without_personal_data(spark: SparkSession, folder: str, key: str |
     """
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     return pii.replace_personal_data(documents, key or secrets.token_hex(32))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every crawled page, without what surrounds the article."""
+    texts = pages.extract(_read(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
