@@ -13,7 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import bpe, decontamination, grammar, language, pages, pii, similarity, unigram, urls
+from martwright.llm import bpe, decontamination, grammar, language, neighbours, pages, pii, similarity, unigram, urls
 from martwright.llm.batches import ship_package
 from martwright.sources import storage
 from martwright.sources.tables import table_path
@@ -123,3 +123,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every crawled page, without what surrounds the article."""
     texts = pages.extract(_read(spark, folder, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours, by inner product, of every vector whose id is divisible by 20."""
+    return neighbours.nearest(_read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
