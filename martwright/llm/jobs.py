@@ -36,13 +36,13 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
-def _tokenizer_file(name: str, tokenizers: str | None) -> str:
+def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
     return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Number of unigram tokens of every document, for budgeting a training run."""
-    pieces = unigram.read_pieces(_tokenizer_file(PIECES_FILE, tokenizers))
+    pieces = unigram.read_pieces(tokenizer_file(PIECES_FILE, tokenizers))
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     return unigram.count_tokens(documents, pieces).select("doc_id", "n_tokens")
 
@@ -53,7 +53,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
     ``ids_sha256`` is taken over the decimal ids joined by commas, so that two runs or two
     tokenizers can be compared without keeping the ids.
     """
-    tokenizer = bpe.read_vocabulary(_tokenizer_file(BPE_FILE, tokenizers))
+    tokenizer = bpe.read_vocabulary(tokenizer_file(BPE_FILE, tokenizers))
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     decoded = bpe.decode(bpe.encode(documents, tokenizer).drop("text"), tokenizer)
     return decoded.select(
@@ -73,7 +73,7 @@ def token_id_shards(
     report is read back from them: start, length and checksum of each document's ids, with the
     id 0 at its end.
     """
-    tokenizer = bpe.read_vocabulary(_tokenizer_file(BPE_FILE, tokenizers))
+    tokenizer = bpe.read_vocabulary(tokenizer_file(BPE_FILE, tokenizers))
     location = location or storage.new_location(spark, "token_ids")
 
     def encode(texts):
