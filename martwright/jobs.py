@@ -2,18 +2,21 @@
 
 Every job reads the input tables it needs from ``<folder>/<name>.parquet`` with
 declared schemas and returns a DataFrame. Jobs whose purpose includes storing a
-table write it under the session's checkpoint folder (``spark.checkpoint.dir``)
-in a fresh location per call and return the rows read back from storage.
+table return the rows read back from storage. They store it where the caller says,
+so that a later call finds it, or else in a fresh folder under the session's
+checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import schemas
 from martwright.functions.snapshot import run_date_key, snapshot_key as snapshot_key_of
-from martwright.operators import marts, payment_files, quality, revenue, staging, status_feed
+from martwright.operators import changes, marts, payment_files, quality, revenue, staging, status_feed
 from martwright.operators.sql import ORDER_HISTORY_TEXT, sql_over_frames as run_sql
 from martwright.plans import materialize, pipeline
 from martwright.plans.daily_run import daily_run
@@ -288,6 +291,19 @@ def distinct_paying_customers_approx(spark: SparkSession, folder: str) -> DataFr
     return revenue.distinct_paying_customers_approx(o, p)
 
 
+def customers_mart_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers that are new, gone or changed between the customers marts of two exports."""
+    old, new = (pipeline.build_unstored(i)["customers"] for i in (pipeline.raw_inputs(spark, folder), pipeline.later_inputs(spark, folder)))
+    return changes.customers_mart_changes(old, new)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    from martwright.operators import retention
+
+    _, o, p = _staged(spark, folder)
+    return retention.customer_cohort_retention(o, p)
+
+
 # Status feed -------------------------------------------------------------------
 
 
@@ -343,55 +359,90 @@ def raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.row_counts(spark, stored)
 
 
-def full_refresh_build(spark: SparkSession, folder: str) -> DataFrame:
-    locations = pipeline.full_refresh(spark, pipeline.raw_inputs(spark, folder), storage.new_location(spark, "refresh"))
+def full_refresh_build(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Build or refresh all eight tables at ``location``; report the rows of each."""
+    location = location or storage.new_location(spark, "refresh")
+    locations = pipeline.full_refresh(spark, pipeline.raw_inputs(spark, folder), location)
     return pipeline.row_counts(
         spark,
         {n: storage.read_table(spark, loc, schemas.PIPELINE_TABLES[n]) for n, loc in locations.items()},
     )
 
 
-def materialize_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    location = storage.new_location(spark, "customers")
+def pipeline_refresh_on_new_input(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Build the stored tables from one export, refresh them from the later one, return the customers mart."""
+    location = location or storage.new_location(spark, "refresh")
+    pipeline.full_refresh(spark, pipeline.raw_inputs(spark, folder), location)
+    stored = pipeline.full_refresh(spark, pipeline.later_inputs(spark, folder), location)
+    return storage.read_table(spark, stored["customers"], schemas.CUSTOMERS_MART)
+
+
+def materialize_if_absent(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The customers mart stored at ``location``, built there first if there is none."""
 
     def build():
         c, o, p = _staged(spark, folder)
         return marts.customers_mart(c, o, p)
 
+    location = location or storage.new_location(spark, "customers")
     return materialize.materialize_if_absent(spark, location, build, schemas.CUSTOMERS_MART)
 
 
-def snapshot_build(spark: SparkSession, folder: str) -> DataFrame:
-    root = storage.new_location(spark, "snapshots")
-    run = pipeline.build_dated(spark, pipeline.raw_inputs(spark, folder), root, None, ("customers",))
-    return run.labelled("customers")
+def snapshot_build(
+    spark: SparkSession, folder: str, root: str | None = None, run_date: dt.date | None = None
+) -> DataFrame:
+    """The customers mart of a run date (default: today, UTC), built under ``root`` unless it is there."""
+    root = root or storage.new_location(spark, "snapshots")
+    return pipeline.build_dated(spark, pipeline.raw_inputs(spark, folder), root, run_date, ("customers",)).labelled("customers")
+
+
+def snapshot_dates_isolated(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    run_dates: tuple[dt.date, dt.date] = (dt.date(2021, 1, 4), dt.date(2021, 2, 1)),
+) -> DataFrame:
+    """The customers marts of two run dates, the first from the raw exports, the second from the later ones."""
+    root = root or storage.new_location(spark, "snapshots")
+    for run_date, inputs in zip(run_dates, (pipeline.raw_inputs(spark, folder), pipeline.later_inputs(spark, folder))):
+        pipeline.build_dated(spark, inputs, root, run_date, ("customers",))
+    first, second = (
+        materialize.snapshot_read(spark, root, "customers", run_date, schemas.CUSTOMERS_MART) for run_date in run_dates
+    )
+    return first.unionByName(second)
 
 
-def snapshot_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Store today's customers snapshot, then read the table back as stored for today."""
-    root = storage.new_location(spark, "snapshots")
-    run = pipeline.build_dated(spark, pipeline.raw_inputs(spark, folder), root, None, ("customers",))
+def snapshot_read(
+    spark: SparkSession, folder: str, root: str | None = None, run_date: dt.date | None = None
+) -> DataFrame:
+    """Store the customers snapshot of a run date, then read the table back as stored for it."""
+    root = root or storage.new_location(spark, "snapshots")
+    run = pipeline.build_dated(spark, pipeline.raw_inputs(spark, folder), root, run_date, ("customers",))
     return materialize.snapshot_read(spark, root, "customers", run.key, schemas.CUSTOMERS_MART)
 
 
-def snapshot_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Store today's customers snapshot; report presence and rows for today and the day before."""
-    import datetime as dt
+def snapshot_coverage(
+    spark: SparkSession, folder: str, root: str | None = None, run_date: dt.date | None = None
+) -> DataFrame:
+    """Store the customers snapshot of a run date; report presence and rows for it and the day before."""
+    root = root or storage.new_location(spark, "snapshots")
+    run = pipeline.build_dated(spark, pipeline.raw_inputs(spark, folder), root, run_date, ("customers",))
+    day = dt.datetime.strptime(run.key, "%Y%m%d").date()
+    return materialize.snapshot_coverage(spark, root, "customers", [day, day - dt.timedelta(days=1)])
 
-    root = storage.new_location(spark, "snapshots")
-    run = pipeline.build_dated(spark, pipeline.raw_inputs(spark, folder), root, None, ("customers",))
-    today = dt.datetime.strptime(run.key, "%Y%m%d").date()
-    return materialize.snapshot_coverage(spark, root, "customers", [today, today - dt.timedelta(days=1)])
 
+def dual_mart_build(
+    spark: SparkSession, folder: str, root: str | None = None, run_date: dt.date | None = None
+) -> DataFrame:
+    """Both marts of a run date under ``root``, each table built at most once; report the rows of each."""
+    root = root or storage.new_location(spark, "snapshots")
+    return pipeline.dated_row_counts(spark, pipeline.build_dated(spark, pipeline.raw_inputs(spark, folder), root, run_date))
 
-def dual_mart_build(spark: SparkSession, folder: str) -> DataFrame:
-    root = storage.new_location(spark, "snapshots")
-    run = pipeline.build_dated(spark, pipeline.raw_inputs(spark, folder), root)
-    return pipeline.dated_row_counts(spark, run)
 
-
-def daily_run_entry(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_run(spark, folder, storage.new_location(spark, "daily"), run_date_key(None))
+def daily_run_entry(
+    spark: SparkSession, folder: str, root: str | None = None, run_date: dt.date | None = None
+) -> DataFrame:
+    return daily_run(spark, folder, root or storage.new_location(spark, "daily"), run_date_key(run_date))
 
 
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,6 +492,15 @@ def order_return_model(spark: SparkSession, folder: str) -> DataFrame:
     return return_model.order_return_model(o, p)
 
 
+def customer_reorder_model(spark: SparkSession, folder: str, month: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
+    """The chance that each customer orders in ``month``, learned from the months before."""
+    from martwright.operators import retention
+
+    c, o, p = _staged(spark, folder)
+    (later,) = _read(spark, folder, "later_orders")
+    return retention.customer_reorder_model(c, o, p, later, month)
+
+
 def customer_name_matching(spark: SparkSession, folder: str) -> DataFrame:
     from martwright.operators import name_matching
 

@@ -32,7 +32,10 @@ def _sum_amount(values: Column) -> Column:
 
 
 def check_methods(methods: Sequence[str]) -> tuple[str, ...]:
-    """Validate a list of payment methods: non-empty names, none repeated."""
+    """Validate a list of payment methods: non-empty names, none repeated.
+
+    Names that differ in case alone count as repeated, as their columns could not be told apart.
+    """
     methods = tuple(methods)
     if not methods:
         raise ValueError("the list of payment methods is empty")
@@ -40,9 +43,9 @@ def check_methods(methods: Sequence[str]) -> tuple[str, ...]:
     for m in methods:
         if not isinstance(m, str) or not m:
             raise ValueError(f"not a payment method name: {m!r}")
-        if m in seen:
+        if m.lower() in seen:
             raise ValueError(f"payment method listed twice: {m!r}")
-        seen.add(m)
+        seen.add(m.lower())
     return methods
 
 
@@ -173,7 +176,8 @@ def orders_mart(
 
 def customers_without_orders(stg_customers: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Customer rows whose id is the customer id of no order row."""
-    return stg_customers.join(stg_orders.select("customer_id"), "customer_id", "left_anti")
+    # Distinct first: a customer with very many orders then sends one row of each task.
+    return stg_customers.join(stg_orders.select("customer_id").distinct(), "customer_id", "left_anti")
 
 
 def payments_without_order(stg_payments: DataFrame, stg_orders: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.schemas import DEFAULT_PAYMENT_METHODS, ORDER_STAGES
@@ -29,24 +29,37 @@ TABLE_KEYS = {
 def column_profile(table_name: str, df: DataFrame) -> DataFrame:
     """Per column: rows, nulls and distinct non-null values (text compared exactly)."""
     cols = df.columns
-    # Each row becomes one (column, value) pair per column; values are compared as
-    # their binary form so that any type fits one column and text stays exact.
+    # Each row becomes one (column, value) pair per column. Values are compared as text, instants by
+    # their microseconds, so that no time zone makes two of them look alike.
     pairs = df.select(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                    F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value"))
                     for c in cols
                 ]
             )
         ).alias("pair")
     ).select("pair.column_name", "pair.value")
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column_name").agg(
-        F.sum("n").cast("bigint").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_count"),
+    found = per_value.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
         F.count("value").alias("distinct_count"),
-    ).select(F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count", "distinct_count")
+    )
+    # From the list of columns, so that an empty table has its rows too.
+    listed = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    counts = ("row_count", "null_count", "distinct_count")
+    return listed.join(found, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts),
+    )
+
+
+def _as_text(df: DataFrame, column: str) -> Column:
+    value = F.col(column)
+    return (F.unix_micros(value) if dict(df.dtypes)[column] == "timestamp" else value).cast("string")
 
 
 def raw_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,8 +84,8 @@ def duplicate_summary(table_name: str, df: DataFrame, key: Sequence[str]) -> Dat
         F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows")
     )
     return per_key.agg(
-        F.sum("rows").cast("bigint").alias("row_count"),
-        F.sum("variants").cast("bigint").alias("distinct_rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.sum("variants"), F.lit(0)).cast("bigint").alias("distinct_rows"),
         F.count(F.when(F.col("rows") > 1, 1)).alias("repeated_keys"),
         F.count(F.when(F.col("variants") > 1, 1)).alias("conflicting_keys"),
     ).select(F.lit(table_name).alias("table_name"), "row_count", "distinct_rows", "repeated_keys", "conflicting_keys")

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.status import normalize_status
 from martwright.schemas import DEFAULT_PAYMENT_METHODS
+from martwright.sources import storage
 
 HOLDOUT_BUCKETS = 5  # one bucket in five is held out
 FEATURES = (
@@ -142,5 +143,7 @@ def evaluate(scored: DataFrame) -> float:
 
 def order_return_model(stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
     """Train on the fixed training orders and score every order."""
-    examples = order_examples(stg_orders, stg_payments)
+    # Stored, as scaling, fitting and scoring each read them again.
+    location = storage.new_location(stg_orders.sparkSession, "order_examples")
+    examples = storage.store(order_examples(stg_orders, stg_payments), location)
     return score(fit(examples), examples)

@@ -7,8 +7,8 @@ export, and log of its lifetime value (a customer's measures come from one
 costs no single task more than its share). The features are standardised and
 clustered with Spark ML's k-means, which runs each iteration as one distributed
 pass over the rows with the k centres broadcast. With ``tol=0`` it iterates
-until no centre moves, which is when no assignment changes any more, or until
-``max_iter``.
+until no centre moves, which is when no assignment changes any more. If that takes
+more than ``max_iter`` rounds the job fails; it never returns unsettled segments.
 
 Segments are numbered by ascending mean lifetime value, so segment 0 is the
 least valuable and the numbering does not depend on the random start.
@@ -23,8 +23,10 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.sources import storage
+
 SEGMENTS = 4
-MAX_ITER = 100
+MAX_ITER = 2000
 SEED = 17
 FEATURES = ("log_orders", "recency_days", "log_value")
 
@@ -50,7 +52,9 @@ def customer_value_segments(
     customers: DataFrame, k: int = SEGMENTS, max_iter: int = MAX_ITER, seed: int = SEED
 ) -> DataFrame:
     """Each customer id with its measures and segment (0 = least valuable; null when not clusterable)."""
-    features = customer_features(customers)
+    # Stored, as scaling, every round of clustering and the result read them again.
+    location = storage.new_location(customers.sparkSession, "customer_features")
+    features = storage.store(customer_features(storage.store(customers, f"{location}/customers")), f"{location}/features")
     clusterable = features.where(
         (F.col("number_of_orders") > 0) & F.col("recency_days").isNotNull()
     ).select(
@@ -69,6 +73,8 @@ def customer_value_segments(
         ]
     )
     model = pipeline.fit(clusterable)
+    if model.stages[-1].summary.numIter >= max_iter:
+        raise RuntimeError(f"the segments have not settled after {max_iter} rounds; allow more")
     assigned = model.transform(clusterable).select("customer_id", "cluster", "log_value")
     # At most k rows: each cluster's rank by mean value becomes its segment number.
     means = assigned.groupBy("cluster").agg(F.avg("log_value").alias("mean_value")).collect()

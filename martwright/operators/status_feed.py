@@ -102,26 +102,45 @@ def order_status_history(order_status_updates: DataFrame) -> DataFrame:
     """Per order, the periods during which each status held (valid_from, valid_to, is_current).
 
     Each distinct change instant takes its winning status; consecutive instants
-    with one status merge into a period. The windows are partitioned by order
-    and run over one row per distinct change instant of that order.
+    with one status merge into a period. Instants are put in order within each month
+    of an order, and months then by one row each, so an order with very many changes is
+    spread over as many tasks as it has months.
     """
     instants = (
         normalized_changes(order_status_updates)
         .where(F.col("norm").isNotNull())
         .groupBy("order_id", "changed_at")
         .agg(F.max(F.struct("loaded_at", "rank", "norm")).alias("w"))
-        .select("order_id", "changed_at", F.col("w.norm").alias("status"))
+        .select("order_id", "changed_at", F.date_trunc("month", "changed_at").alias("month"), F.col("w.norm").alias("status"))
+    )
+    by_time = Window.partitionBy("order_id", "month").orderBy("changed_at")
+    by_month = Window.partitionBy("order_id").orderBy("month")
+    months = (
+        instants.groupBy("order_id", "month")
+        .agg(F.max_by("status", "changed_at").alias("last_status"))
+        .select("order_id", "month", F.lag("last_status").over(by_month).alias("carried"))
+    )
+    starts = (
+        instants.withColumn("before", F.lag("status").over(by_time))
+        .join(months, ["order_id", "month"])
+        .where(~F.coalesce("before", "carried").eqNullSafe(F.col("status")))
+    )
+    following = (
+        starts.groupBy("order_id", "month")
+        .agg(F.min("changed_at").alias("first_start"))
+        .select("order_id", "month", F.lead("first_start").over(by_month).alias("next_start"))
+    )
+    return (
+        starts.withColumn("next_within", F.lead("changed_at").over(by_time))
+        .join(following, ["order_id", "month"])
+        .select(
+            "order_id",
+            "status",
+            F.col("changed_at").alias("valid_from"),
+            F.coalesce("next_within", "next_start").alias("valid_to"),
+        )
+        .withColumn("is_current", F.col("valid_to").isNull())
     )
-    by_time = Window.partitionBy("order_id").orderBy("changed_at")
-    starts = instants.withColumn(
-        "_same", F.coalesce(F.lag("status").over(by_time) == F.col("status"), F.lit(False))
-    ).where(~F.col("_same"))
-    return starts.select(
-        "order_id",
-        "status",
-        F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(by_time).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
 
 
 def status_updates_unknown_order(order_status_updates: DataFrame, stg_orders: DataFrame) -> DataFrame:

@@ -25,24 +25,10 @@ from martwright.plans.pipeline import build_dated, dated_row_counts, raw_inputs
 def daily_run(spark: SparkSession, input_folder: str, root: str, run_date=None) -> DataFrame:
     """Run the dual-mart build for the date and return that date's stored customers mart copy."""
     key = run_date_key(run_date)
-    build_dated(spark, _LazyRaw(spark, input_folder), root, key)
+    build_dated(spark, raw_inputs(spark, input_folder), root, key)
     return snapshot_read(spark, root, "customers", key, schemas.CUSTOMERS_MART)
 
 
-class _LazyRaw(dict):
-    """Raw inputs opened only when a builder asks for them, so a complete date opens none."""
-
-    def __init__(self, spark, folder):
-        super().__init__()
-        self._spark, self._folder = spark, folder
-
-    def __missing__(self, name):
-        from martwright.sources.tables import read_input
-
-        self[name] = read_input(self._spark, self._folder, name)
-        return self[name]
-
-
 def parse_args(argv):
     parser = argparse.ArgumentParser(prog="martwright-daily", description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, help="folder holding the raw exports")

@@ -13,7 +13,7 @@ applied around those calls, so each model is written once:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +21,43 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright import schemas
 from martwright.operators import marts, staging
 from martwright.plans.materialize import SnapshotRun
-from martwright.sources import storage
+from martwright.sources import csv_io, storage
 from martwright.sources.tables import read_input
 
 PIPELINE_ORDER = tuple(schemas.PIPELINE_TABLES)
 
 
-def raw_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The three raw exports, read with declared schemas (a type mismatch fails here)."""
-    return {name: read_input(spark, folder, name) for name in schemas.RAW_TABLES}
+class Inputs(Mapping):
+    """The three raw exports by name, each opened and checked when first asked for.
+
+    ``read_as`` names the table that stands for a raw one, such as the export taken again later.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, read_as: Mapping[str, str] | None = None):
+        self._spark, self._folder, self._read_as = spark, folder, read_as or {}
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            found = read_input(self._spark, self._folder, self._read_as.get(name, name))
+            self._opened[name] = found.select(*schemas.RAW_TABLES[name].fieldNames())
+        return self._opened[name]
+
+    def __iter__(self):
+        return iter(schemas.RAW_TABLES)
+
+    def __len__(self) -> int:
+        return len(schemas.RAW_TABLES)
+
+
+def raw_inputs(spark: SparkSession, folder: str) -> Inputs:
+    """The three raw exports, read with declared schemas (a type mismatch fails on opening)."""
+    return Inputs(spark, folder)
+
+
+def later_inputs(spark: SparkSession, folder: str) -> Inputs:
+    """The exports taken again later, under the names of the raw tables."""
+    return Inputs(spark, folder, {name: name.replace("raw_", "later_") for name in schemas.RAW_TABLES})
 
 
 def build_unstored(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -80,6 +108,21 @@ def full_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], root: str) -
     return locations
 
 
+def marts_from_exports(
+    spark: SparkSession, exports: Mapping[str, str], root: str, missing: Sequence[str] = csv_io.MISSING_TEXTS
+) -> DataFrame:
+    """Build and store both marts under ``root`` from CSV exports; return the stored customers mart.
+
+    ``exports`` has the location of each raw table's export. All headers are checked before anything is
+    stored. Fields that equal one of the ``missing`` texts are null.
+    """
+    raw = {name: csv_io.read_export(spark, exports[name], schema, missing) for name, schema in schemas.RAW_TABLES.items()}
+    built = build_unstored(raw)
+    for name in ("customers", "orders"):
+        storage.write_table(built[name], f"{root.rstrip('/')}/{name}")
+    return storage.read_table(spark, f"{root.rstrip('/')}/customers", schemas.CUSTOMERS_MART)
+
+
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame], **labels) -> DataFrame:
     """One row per table: its name and number of rows (plus constant label columns)."""
     from pyspark.sql import functions as F
@@ -108,7 +151,8 @@ def build_dated(
     Raw and staging copies are stored first; the marts are then built at the same
     time on separate threads, so Spark schedules both jobs together. A copy already
     committed for the date is reused, so a rerun on a complete date writes nothing
-    and opens no raw input, and a run stopped midway finishes the missing tables.
+    and opens no raw input, and a run stopped midway finishes the missing tables. A
+    single wanted mart that is there already needs no other table.
     """
     run = SnapshotRun(spark, root, run_date)
 
@@ -119,6 +163,9 @@ def build_dated(
         return run.table(name, steps[name], schema)
 
     steps = _steps(table)
+    if len(marts_wanted) == 1 and storage.is_committed(spark, run.location(marts_wanted[0])):
+        table(marts_wanted[0])
+        return run
     needs = {"customers": ("stg_customers", "stg_orders", "stg_payments"), "orders": ("stg_orders", "stg_payments")}
     shared = sorted({t for m in marts_wanted for t in needs[m]}, key=PIPELINE_ORDER.index)
     for name in shared:

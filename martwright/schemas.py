@@ -102,6 +102,19 @@ INPUT_TABLES = {
     "order_status_updates": ORDER_STATUS_UPDATES,
 }
 
+# The same exports taken again later; orders then carry when they were placed and received.
+LATER_ORDERS = _struct(
+    *((f.name, f.dataType) for f in RAW_ORDERS),
+    ("placed_at", T.TimestampType()),
+    ("loaded_at", T.TimestampType()),
+)
+LATER_TABLES = {
+    "later_customers": RAW_CUSTOMERS,
+    "later_orders": LATER_ORDERS,
+    "later_payments": RAW_PAYMENTS,
+}
+READABLE_TABLES = {**INPUT_TABLES, **LATER_TABLES}
+
 # The eight tables of the pipeline, in build order.
 PIPELINE_TABLES = {
     "raw_customers": RAW_CUSTOMERS,

@@ -57,43 +57,53 @@ def is_committed(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, MARKER)))
 
 
-def remove_own(spark: SparkSession, location: str) -> None:
-    """Delete a folder this process created earlier in the same run (a staging copy)."""
-    fs, path = _path(spark, location)
-    fs.delete(path, True)
-
-
 def _writer(df: DataFrame, fmt: str, options: dict | None):
-    w = df.write.mode("overwrite").format(fmt)
+    w = df.write.format(fmt)
     for k, v in (options or {}).items():
         w = w.option(k, v)
     return w
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder; raises ``OSError`` if the filesystem does not."""
+    fs, path = _path(spark, source)
+    _, to = _path(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(path, to):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _beside(location: str, what: str) -> str:
+    """A fresh hidden name next to a table; Spark skips names that start with an underscore."""
+    parent, _, name = location.rpartition("/")
+    return f"{parent}/_{what}-{uuid.uuid4().hex}-{name}"
+
+
 def write_table(
     df: DataFrame,
     location: str,
     fmt: str = "parquet",
     options: dict | None = None,
 ) -> None:
-    """Store ``df`` at ``location``, replacing any earlier copy only after the new one is complete.
+    """Store ``df`` at ``location``, taking the place of any earlier copy once the rows are complete.
 
-    With no committed copy at the location, the rows are written there directly.
-    Otherwise they are first written to a staging folder beside it; only when that
-    job has succeeded is the old copy overwritten from the staging copy, so a
-    failure while computing the rows leaves the old copy readable.
+    The rows are written once, to a folder beside the location, and moved there when the job has
+    succeeded. A failure at any step leaves the old copy readable at its place. The old copy is
+    moved aside, not deleted: ``_replaced-...`` folders are for the owner of the storage to expire.
     """
-    spark = df.sparkSession
-    if not is_committed(spark, location):
-        _writer(df, fmt, options).save(location)
+    spark, location = df.sparkSession, location.rstrip("/")
+    new = _beside(location, "new")
+    _writer(df, fmt, options).save(new)
+    if not exists(spark, location):
+        move(spark, new, location)
         return
-    staging = f"{location.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    _writer(df, fmt, options).save(staging)
-    reader = spark.read.format(fmt).schema(df.schema)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    _writer(reader.load(staging), fmt, options).save(location)
-    remove_own(spark, staging)
+    old = _beside(location, "replaced")
+    move(spark, location, old)
+    try:
+        move(spark, new, location)
+    except Exception:
+        move(spark, old, location)
+        raise
 
 
 def read_table(

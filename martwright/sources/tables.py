@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from martwright.schemas import INPUT_TABLES
+from martwright.schemas import READABLE_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -35,7 +35,7 @@ def _check(name: str, found: T.StructType, declared: T.StructType) -> None:
 
 def read_input(spark: SparkSession, folder: str, name: str, path: str | None = None) -> DataFrame:
     """Read one input table with its declared schema, failing on a type mismatch."""
-    declared = INPUT_TABLES[name]
+    declared = READABLE_TABLES[name]
     location = path or table_path(folder, name)
     _check(name, spark.read.parquet(location).schema, declared)
     return spark.read.schema(declared).parquet(location)

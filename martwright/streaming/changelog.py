@@ -16,8 +16,9 @@ replayed.
 ``<location>/compacted_upto=<n>`` (the newest row per key, or any other fold
 such as a sum), so that a read touches one folder plus the batches after it
 rather than every batch ever written. A read of the state before batch ``b``
-uses only a compaction below ``b``; batch folders are kept, so that state can
-always be rebuilt.
+uses only a compaction below ``b``. Folded batches and earlier compactions are moved
+to ``<location>/_folded``, so the log that a read lists stays short. Nothing deletes
+them; they are for the owner of the storage to expire.
 """
 
 from __future__ import annotations
@@ -113,7 +114,7 @@ def compact(
 
     ``fold`` takes the log (with ``batch_id``) and returns rows of ``schema``.
     Returns the id of the last batch folded in, or None when nothing was done.
-    Run it between stream runs, not while a query writes to the log.
+    Run it between stream runs, when no batch can be replayed any more.
     """
     ids = committed_batches(spark, location)
     done = compactions(spark, location)
@@ -123,6 +124,9 @@ def compact(
     upto = ids[-1]
     folded = fold(read_log(spark, location, schema)).select(*schema.fieldNames())
     folded.write.mode("overwrite").parquet(compacted_folder(location, upto))
+    covered = [batch_folder(location, i) for i in ids] + [compacted_folder(location, i) for i in done if i != upto]
+    for folder in covered:
+        storage.move(spark, folder, f"{location.rstrip('/')}/_folded/{folder.rpartition('/')[2]}")
     return upto
 
 

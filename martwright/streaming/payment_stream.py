@@ -16,6 +16,7 @@
   totals plus all deltas, summed per order: a ``groupBy`` that aggregates
   partially before its shuffle. Every step is keyed by the batch id, so a
   replayed batch computes and writes the same rows again.
+- Without order totals, the merged payments table is stored anew after each run.
 """
 
 from __future__ import annotations
@@ -127,6 +128,10 @@ class PaymentMerge:
         self.deltas_location = f"{self.store}/order_deltas"
         if not storage.is_committed(spark, self.base_location):
             storage.write_table(raw_payments.select(*RAW_PAYMENTS.fieldNames()), self.base_location)
+        self.base_totals_location = f"{self.store}/base_order_totals"
+        if order_totals and not storage.is_committed(spark, self.base_totals_location):
+            merged = payment_files.payments_upsert(self.base(), spark.createDataFrame([], LINE_SCHEMA))
+            storage.write_table(_sum_per_order(_contributions(merged, 1)), self.base_totals_location)
 
     def base(self) -> DataFrame:
         return storage.read_table(self.spark, self.base_location, RAW_PAYMENTS)
@@ -197,21 +202,24 @@ class PaymentMerge:
                 lambda log: _sum_per_order(log.drop(changelog.BATCH)),
                 self.compact_after,
             )
+        else:
+            storage.write_table(self.payments(), f"{self.store}/payments")
+
+    def stored_payments(self) -> DataFrame:
+        """The merged payments table as the last run left it in storage."""
+        return storage.read_table(self.spark, f"{self.store}/payments")
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{self.store}/quarantine")
 
     def order_totals_table(self) -> DataFrame:
         """Per order id (null is one group) of the merged payments: total paid and payment count."""
-        base_totals = _contributions(payment_files.payments_upsert(self.base(), self._no_lines()), 1)
+        base_totals = storage.read_table(self.spark, self.base_totals_location, DELTA_SCHEMA)
         deltas = changelog.read_log(self.spark, self.deltas_location, DELTA_SCHEMA).drop(changelog.BATCH)
         totals = _sum_per_order(base_totals.unionByName(deltas)).where(F.col("payments") > 0)
         total = F.when(F.col("amounts") > 0, F.col("cents") / F.lit(100)).cast(ORDER_TOTAL_AMOUNT)
         return totals.select("order_id", total.alias("total_amount"), F.col("payments").alias("payment_count"))
 
-    def _no_lines(self) -> DataFrame:
-        return self.spark.createDataFrame([], LINE_SCHEMA)
-
 
 # The final per-order totals, as SQL over the export and all file lines.
 ORDER_PAID_TOTALS_SQL = f"""

@@ -3,8 +3,7 @@
 Every query here runs with ``trigger(availableNow=True)``: it processes what
 has arrived, in bounded micro-batches, and stops. Called again with the same
 checkpoint it resumes from the last committed offsets, which is how a scheduled
-incremental job runs; a continuously running deployment starts the same
-queries with a processing-time trigger instead. Checkpoints and outputs live
+incremental job runs. Checkpoints and outputs live
 under the session's checkpoint folder (``spark.checkpoint.dir``), on storage
 that outlives any executor.
 """
@@ -16,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.schemas import INPUT_TABLES
+from martwright.schemas import READABLE_TABLES
 
 
 def read_stream(
@@ -27,7 +26,7 @@ def read_stream(
     Files may land in sub-folders named like partitions (``arrival=<n>``); only
     the declared columns are kept.
     """
-    schema = INPUT_TABLES[table]
+    schema = READABLE_TABLES[table]
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -9,9 +9,9 @@ late row lands where it belongs:
   watermark evicts it, so a change is never dropped for lateness; the state is
   one small row per order, the same size as the result.
 - ``daily_changes`` drops repeated (order, status, instant) rows and counts
-  the rest per UTC day and status. A 30-day watermark on ``changed_at`` bounds
-  both states: duplicates are remembered and days kept open for 30 days of
-  event time, the longest delay the feed has.
+  the rest per UTC day and status. No watermark closes a day, so a change counts
+  however late it arrives. The state holds one small row for each distinct change;
+  for a long feed, keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 
 Each micro-batch's changed aggregates go to a change log (see ``changelog``);
 the current table is the newest row per key.
@@ -28,7 +28,6 @@ from martwright.operators.status_feed import normalized_changes, order_status_la
 from martwright.streaming import changelog
 from martwright.streaming.runs import read_stream, run_for_each_batch
 
-LATENESS = "30 days"
 # Fold the change log once this many batches have piled up since the last fold.
 COMPACT_AFTER = 8
 
@@ -57,12 +56,11 @@ def latest_status_updates(feed: DataFrame) -> DataFrame:
     return order_status_latest(feed)
 
 
-def daily_change_updates(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def daily_change_updates(feed: DataFrame) -> DataFrame:
     """Streaming count of distinct (order, status, instant) changes per UTC day and status."""
     changes = (
         normalized_changes(feed)
         .where(F.col("norm").isNotNull())
-        .withWatermark("changed_at", lateness)
         .dropDuplicates(["order_id", "norm", "changed_at"])
     )
     # Day windows are aligned to the epoch, so each one is a UTC calendar day.

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.functions.names import name_key_of
@@ -135,3 +136,20 @@ def test_order_history_counts_only_earlier_days(spark):
         5: (0, 0.0, 0.0),
         6: (0, 0.0, 0.0),
     }
+
+
+def test_segments_that_have_not_settled_are_an_error(spark):
+    rows = [(i, "a", "b", dt.date(2020, 1, 1 + i % 28), dt.date(2020, 1 + i % 12, 1), 1 + i % 9, i * 1.5) for i in range(300)]
+    customers = spark.createDataFrame(
+        rows,
+        "customer_id long, first_name string, last_name string, first_order date, most_recent_order date, "
+        "number_of_orders long, customer_lifetime_value double",
+    )
+    with pytest.raises(RuntimeError, match="settled"):
+        segments.customer_value_segments(customers, max_iter=1)
+
+
+def test_common_names_alone_are_no_evidence(spark):
+    common = [(i, ["Ana", "Ben", "Eva"][i % 3], ["Kern", "Kolb", "Moos", "Noll"][i % 4]) for i in range(240)]
+    raw = spark.createDataFrame([*common, (900, "Zoë", "Quist"), (901, "ZOE", "quist ")], RAW_CUSTOMERS)
+    assert {r.customer_id for r in name_matching.customer_name_matches(raw).collect()} == {900, 901}

@@ -13,10 +13,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from martwright import schemas
 from martwright.operators import payment_files as pf
 from martwright.operators import status_feed
 from martwright.schemas import ORDER_STATUS_UPDATES, PAYMENT_FILES, RAW_PAYMENTS
-from martwright.streaming import changelog, payment_stream, status_stream
+from martwright.streaming import changelog, mart_stream, payment_stream, status_stream
 from tests.conftest import rows_of
 
 
@@ -165,6 +166,58 @@ def test_merge_stream_in_bounded_batches_equals_one_batch(spark, root):
         _land(spark, rows, PAYMENT_FILES, f"{source}/arrival={k}")
     merge = payment_stream.PaymentMerge(spark, store, raw, order_totals=True, compact_after=2)
     merge.run(source, max_files_per_trigger=1)  # one arrival file per micro-batch
-    assert len(changelog.committed_batches(spark, merge.lines_location)) == len(LINE_ARRIVALS)
+    # The batches have been folded by now and lie where folding puts them.
+    assert len(changelog.committed_batches(spark, f"{merge.lines_location}/_folded")) == len(LINE_ARRIVALS)
     batch = pf.payments_upsert(raw, pf.parse_payment_files(_all_lines(spark)))
     assert rows_of(merge.payments().collect()) == rows_of(batch.collect())
+
+
+def test_daily_counts_keep_very_late_changes(spark, root):
+    source, store = f"{root}/source", f"{root}/store"
+    arrivals = [
+        [(1, "placed", _t(1), _t(1)), (2, "shipped", _t(30), _t(30))],
+        [(3, "placed", dt.datetime(2024, 1, 5), _t(31)), (1, "PLACED", _t(1), _t(31))],  # 86 days late; a repeat
+    ]
+    for k, rows in enumerate(arrivals):
+        _land(spark, rows, ORDER_STATUS_UPDATES, f"{source}/arrival={k}")
+        got = status_stream.run_daily_changes(spark, source, store)
+    assert {tuple(r) for r in got.collect()} == {
+        (dt.date(2024, 3, 1), "placed", 1),
+        (dt.date(2024, 3, 30), "shipped", 1),
+        (dt.date(2024, 1, 5), "placed", 1),
+    }
+
+
+def test_a_folded_log_stays_short(spark, root):
+    log, key = f"{root}/log", ["order_id"]
+    schema = status_stream.LATEST_SCHEMA
+    for i in range(6):
+        changelog.write_batch(spark.createDataFrame([(i % 2, str(i), None, i)], schema), log, i)
+        changelog.compact(spark, log, schema, lambda rows: changelog.latest(rows, key), 2)
+        assert len(changelog.committed_batches(spark, log)) + len(changelog.compactions(spark, log)) <= 2
+    assert {(r.order_id, r.status) for r in changelog.read_table(spark, log, schema, key).collect()} == {(0, "4"), (1, "5")}
+
+
+def test_customers_mart_stream(spark, root):
+    customers = spark.createDataFrame([(1, "A", "B"), (1, "A", "B"), (2, "C", None), (3, None, None)], schemas.RAW_CUSTOMERS)
+    payments = spark.createDataFrame([(1, 10, "coupon", 150), (2, 11, "coupon", None)], RAW_PAYMENTS)
+    day = dt.date(2021, 1, 5)
+    orders = [
+        [(10, 1, day, "placed", _t(1), _t(1)), (11, 2, None, "placed", _t(1), _t(1))],
+        # Order 10 moves to another customer; of two rows received at once the greater customer counts.
+        [(10, 3, day, "placed", _t(1), _t(3)), (10, 2, day, "placed", _t(1), _t(3)), (12, 1, day, None, _t(1), _t(2))],
+    ]
+    name = "landing/payments/20210104/export-0000001.csv"
+    lines = [
+        [(name, 1, "id,order_id,payment_method,amount"), (name, 2, "3,12,coupon,7"), (name, 5, "1,10,coupon,99")],
+        [(name, 3, "1,10,coupon,1"), (name, 4, "4,12,coupon,1.5")],  # an older line for payment 1; a malformed one
+    ]
+    for k in range(2):
+        _land(spark, orders[k], schemas.LATER_ORDERS, f"{root}/orders/arrival={k}")
+        _land(spark, lines[k], PAYMENT_FILES, f"{root}/lines/arrival={k}")
+        mart = mart_stream.run_customers_mart(spark, f"{root}/orders", f"{root}/lines", f"{root}/store", customers, payments)
+    assert sorted(
+        (r.customer_id, r.first_order, r.number_of_orders, r.customer_lifetime_value and float(r.customer_lifetime_value))
+        for r in mart.collect()
+    ) == [(1, day, 1, 0.07), (1, day, 1, 0.07), (2, None, 1, None), (3, day, 1, 0.99)]
+    assert spark.read.parquet(f"{root}/store/payments/quarantine").count() == 1
