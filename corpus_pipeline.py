@@ -34,16 +34,25 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     ship_package(spark)
     groups = similarity.near_duplicates(docs, width=5, percent=80)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    # Repeated rows are copies under one id.
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    # The ids that need attention are stored first. Spark then knows how few they are, and sends them
+    # to the documents instead of moving all texts.
+    special = keep(
+        groups.where("doc_id is not null")
+        .groupBy("doc_id")
+        .agg(F.bool_or(F.col("doc_id") != F.col("component_id")).alias("removed"), F.count("*").alias("n"))
+        .where("removed or n > 1"),
+        "removed_or_repeated",
+    )
+    repeated = docs.join(special.where("not removed"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(special, "doc_id", "left_anti").select(*docs.columns).unionByName(repeated.select(*docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that repeat a passage of a benchmark."""
     ship_package(spark)
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return docs.join(decontamination.contaminated(docs, benchmark), "doc_id", "left_anti").select(*docs.columns)
+    leaks = keep(decontamination.contaminated(docs, benchmark).select("doc_id"), "benchmark_leaks")
+    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,13 +65,8 @@ def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every document, and decode it again to prove that nothing was lost."""
     ship_package(spark)
     tokenizer = bpe.read_vocabulary(jobs.tokenizer_file(jobs.BPE_FILE))
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = bpe.encode_checked(docs.select("doc_id", "text"), tokenizer)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 STAGES = [

@@ -37,6 +37,21 @@ def ship_package(spark: SparkSession) -> None:
     context.addPyFile(str(folder / name))
 
 
+_held: dict[Callable, tuple] = {}
+
+
+def held(build: Callable, argument):
+    """``build(argument)``, kept in this process until anything else is asked for.
+
+    Python workers outlive their tasks, so a table is built once for many tasks. Only one is kept,
+    as the tables of earlier steps would otherwise pile up in workers that later steps use again.
+    """
+    if build not in _held or _held[build][0] != argument:
+        _held.clear()
+        _held[build] = argument, build(argument)
+    return _held[build][1]
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch with at most ``SLICE_BYTES`` in a column, or one row, each."""
     values = batch.column(column)

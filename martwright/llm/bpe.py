@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -24,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from martwright.llm.batches import add_columns
+from martwright.llm.batches import add_columns, held
 
 # How a byte-level tokenizer splits text before it merges: contractions, then words, numbers and
 # other signs with the blank before them, then white space.
@@ -32,7 +31,7 @@ SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 # Encoded pieces that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -63,7 +62,7 @@ class Vocabulary:
         spell = lambda token: bytes(letters[c] for c in token)
         vocab = spec["model"]["vocab"]
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.splitter = tokenizers.Tokenizer.from_str(text).pre_tokenizer
+        self.splitter = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
         self.letters = letters
         self.added = added
         self.added_pattern = (
@@ -91,6 +90,7 @@ class Vocabulary:
             self.rank[pair], self.formed[whole], self.parts[whole] = rank, rank, pair
 
         self.fits: dict[tuple[int, int], bool] = {}
+        self.edges: tuple[dict, dict] = ({}, {})
         self.matcher = ahocorasick.Automaton()
         reached = set()
         for token, i in sorted(vocab.items(), key=lambda x: self.formed.get(x[1], -1)):
@@ -116,18 +116,24 @@ class Vocabulary:
         part of ``left`` and one left part of ``right``; a merge of these two happens if it comes
         before either of them is taken up by its own token. Of equal merges the leftmost is first.
         """
-        ends, starts = [(left, limit)], [(right, limit)]
-        while (token := ends[-1][0]) in self.parts:
-            ends.append((self.parts[token][1], self.formed[token]))
-        while (token := starts[-1][0]) in self.parts:
-            starts.append((self.parts[token][0], self.formed[token]))
-        for end, end_taken in ends:
-            for start, start_taken in starts:
+        for end, end_taken in self._edge(left, 1):
+            for start, start_taken in self._edge(right, 0):
                 rank = self.rank.get((end, start))
                 if rank is not None and rank < limit and rank < end_taken and rank <= start_taken:
                     return False
         return True
 
+    def _edge(self, token: int, side: int) -> tuple[tuple[int, float], ...]:
+        """The parts that end (side 1) or start (side 0) a token, largest first, and when each is taken up."""
+        known = self.edges[side].get(token)
+        if known is None:
+            known = ((token, float("inf")),)
+            if token in self.parts:
+                part = self.parts[token][side]
+                known += ((part, self.formed[token]), *self._edge(part, side)[1:])
+            self.edges[side][token] = known
+        return known
+
     def _side_by_side(self, left: int, right: int) -> bool:
         known = self.fits.get((left, right))
         if known is None:
@@ -136,11 +142,17 @@ class Vocabulary:
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """The tokens of one piece of the split."""
-        size = len(piece)
+        size, letters = len(piece), piece.decode("latin-1")
+        # Mostly the longest entries, one after the other, already fit together.
+        longest = [entry for _, entry in self.matcher.iter_long(letters)]
+        tokens = [token for token, _ in longest]
+        if sum(length for _, length in longest) == size and all(map(self._side_by_side, tokens, tokens[1:])):
+            return tokens
+
         found: list[list[tuple[int, int]]] = [[] for _ in range(size)]
-        for end, entry in self.matcher.iter(piece.decode("latin-1")):
+        for end, entry in self.matcher.iter(letters):
             found[end - entry[1] + 1].append(entry)  # ends ascend, so the longest comes last
-        tokens: list[int] = []
+        tokens = []
         untried: list[list[tuple[int, int]]] = []
         closed = bytearray(size + 1)
         at, options = 0, found[0][:] if size else []
@@ -212,10 +224,9 @@ class _Pieces(dict):
         return packed
 
 
-@lru_cache(maxsize=2)
 def vocabulary(text: str) -> Vocabulary:
-    """The vocabulary of a file's text, built once in each process."""
-    return Vocabulary(text)
+    """The vocabulary of a file's text, built once for many tasks."""
+    return held(Vocabulary, text)
 
 
 class LibraryEncoder:
@@ -228,7 +239,7 @@ class LibraryEncoder:
     def __init__(self, text: str):
         import tiktoken
 
-        self.own = vocabulary(text)
+        self.own = Vocabulary(text)
         merged = sorted(self.own.formed, key=self.own.formed.get)
         if merged != sorted(merged):
             raise ValueError("the ids do not follow the order of the merges")
@@ -255,10 +266,9 @@ class LibraryEncoder:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4")
 
 
-@lru_cache(maxsize=2)
 def library_encoder(text: str) -> LibraryEncoder:
-    """The library's encoder for a tokenizer file's text, built once in each process."""
-    return LibraryEncoder(text)
+    """The library's encoder for a tokenizer file's text, built once for many tasks."""
+    return held(LibraryEncoder, text)
 
 
 def read_vocabulary(path: str) -> str:
@@ -268,6 +278,13 @@ def read_vocabulary(path: str) -> str:
 
 
 IDS = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType(), False))])
+CHECKED_IDS = T.StructType([*IDS, T.StructField("round_trip", T.BooleanType())])
+
+
+def _lists(encoded: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, encoded)])
+    values = np.concatenate([*encoded, np.empty(0, "<u4")]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
 def encode(documents: DataFrame, tokenizer: str, column: str = "text") -> DataFrame:
@@ -278,14 +295,22 @@ def encode(documents: DataFrame, tokenizer: str, column: str = "text") -> DataFr
 
     def ids(texts: pa.Array) -> list[pa.Array]:
         table = vocabulary(tokenizer)
-        encoded = [table.encode(t) if t else np.empty(0, "<u4") for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, encoded)])
-        values = np.concatenate([*encoded, np.empty(0, "<u4")]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))]
+        return [_lists([table.encode(t or "") for t in texts.to_pylist()])]
 
     return add_columns(documents, column, IDS, ids)
 
 
+def encode_checked(documents: DataFrame, tokenizer: str, column: str = "text") -> DataFrame:
+    """Like ``encode``, with the column ``round_trip``: whether the ids decode to the same text."""
+
+    def ids(texts: pa.Array) -> list[pa.Array]:
+        table, plain = vocabulary(tokenizer), [t or "" for t in texts.to_pylist()]
+        encoded = [table.encode(t) for t in plain]
+        return [_lists(encoded), pa.array([table.decode(i) == t.encode() for i, t in zip(encoded, plain)])]
+
+    return add_columns(documents, column, CHECKED_IDS, ids)
+
+
 DECODED = T.StructType([T.StructField("decoded", T.StringType())])
 
 

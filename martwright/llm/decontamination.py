@@ -41,16 +41,29 @@ WORDS = T.StructType(
 )
 
 
-def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all masks at all places, their first words and their last words."""
-    hashes = [combine(words, mask) + np.uint64(i) for i, mask in enumerate(MASKS)]
-    places = [np.arange(len(h)) for h in hashes]
-    ends = [p + mask[-1] for p, mask in zip(places, MASKS)]
-    return np.concatenate(hashes), np.concatenate(places), np.concatenate(ends)
+def _seeds(
+    words: np.ndarray, starts: np.ndarray, known: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds in order of their place, their places, and the texts they are in.
+
+    ``starts`` tells where each text's words begin. With ``known`` bits, only seeds that may be known.
+    """
+    found = []
+    for i, mask in enumerate(MASKS):
+        seeds = combine(words, mask) + np.uint64(i)
+        places = np.arange(len(seeds)) if known is None else np.flatnonzero(_maybe_known(seeds, known))
+        text = np.searchsorted(starts, places, side="right") - 1
+        whole = places + mask[-1] < starts[text + 1]  # windows that do not reach into the next text
+        found.append((seeds[places[whole]], places[whole], text[whole]))
+    seeds, places, text = (np.concatenate(columns) for columns in zip(*found))
+    order = np.argsort(places, kind="stable")
+    return seeds[order], places[order], text[order]
 
 
-def _bit(seeds: np.ndarray) -> np.ndarray:
-    return (seeds >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def _maybe_known(seeds: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether both bits of each seed are set; they are for every known one."""
+    low = (seeds >> np.uint64(63 - 2 * FILTER_BITS)) & np.uint64((1 << FILTER_BITS) - 1)
+    return known[(seeds >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] & known[low.astype(np.int64)]
 
 
 def _with_seeds(texts: DataFrame, known: np.ndarray | None) -> DataFrame:
@@ -61,14 +74,7 @@ def _with_seeds(texts: DataFrame, known: np.ndarray | None) -> DataFrame:
         for batch in batches:
             for piece in slices(batch, "text"):
                 hashes, starts = word_hashes(piece.column("text"))
-                seeds, places, ends = _seeds(hashes)
-                text = np.searchsorted(starts, places, side="right") - 1
-                wanted = ends < starts[text + 1]  # windows that do not reach into the next text
-                if known is not None:
-                    wanted &= known[_bit(seeds)]
-                wanted = np.flatnonzero(wanted)
-                wanted = wanted[np.argsort(places[wanted], kind="stable")]
-                seeds, places, text = seeds[wanted], places[wanted], text[wanted]
+                seeds, places, text = _seeds(hashes, starts, known)
                 edges = np.searchsorted(text, np.arange(piece.num_rows + 1))
                 rows: list[list] = [[], [], [], []]
                 for i in np.flatnonzero(np.diff(edges)).tolist():
@@ -146,10 +152,12 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = keep(_with_seeds(benchmark.select(F.col("item_id").alias("id"), "text"), None), "benchmark_seeds")
     item_seeds = _exploded(items, "item_id")
-    # At most 2^FILTER_BITS distinct values, however large the benchmark is.
-    bits = item_seeds.select(
-        F.shiftrightunsigned("seed", 64 - FILTER_BITS).cast("int").alias("bit")
-    ).distinct()
+    # Two bits for each seed, and at most 2^FILTER_BITS distinct ones, however large the benchmark is.
+    both = F.array(
+        F.shiftrightunsigned("seed", 64 - FILTER_BITS),
+        F.shiftrightunsigned("seed", 63 - 2 * FILTER_BITS).bitwiseAND((1 << FILTER_BITS) - 1),
+    )
+    bits = item_seeds.select(F.explode(both).alias("bit")).distinct()
     known = np.zeros(1 << FILTER_BITS, dtype=bool)
     known[bits.toPandas()["bit"].to_numpy(dtype=np.int64)] = True
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 import pickle
 import re
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martwright.llm.batches import add_columns, keep
+from martwright.llm.batches import add_columns, held, keep
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -29,7 +28,7 @@ DOCUMENTS_PER_LANGUAGE = 4_000
 # Words and groups seen less often are taken as unseen.
 LEAST_SEEN = 2
 # Scored words that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 # Words that count in full when the confidence of a decision is worked out.
 DECISIVE_WORDS = 10
 
@@ -61,7 +60,10 @@ class Model:
 def train(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id") -> bytes:
     """A model for ``identify`` from texts with their languages; rows with a null in either are left out."""
     labelled = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    share = labelled.groupBy(language).agg((F.lit(DOCUMENTS_PER_LANGUAGE) / F.count("*")).alias("share"))
+    # Stored first: Spark then sees that it has a row for each language, and does not move the texts to join it.
+    share = keep(
+        labelled.groupBy(language).agg((F.lit(DOCUMENTS_PER_LANGUAGE) / F.count("*")).alias("share")), "language_shares"
+    )
     chosen = labelled.join(share, language).where(
         F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < F.col("share") * 1_000_000
     )
@@ -105,8 +107,8 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", key:
 class Scorer(dict):
     """Row of each word in a growing table of scores."""
 
-    def __init__(self, model: Model):
-        self.model = model
+    def __init__(self, model: bytes):
+        self.model: Model = pickle.loads(model)
         self.forget()
 
     def forget(self) -> None:
@@ -134,12 +136,6 @@ class Scorer(dict):
         return self.model.languages[best], float(1 / odds.sum())
 
 
-@lru_cache(maxsize=2)
-def scorer(model: bytes) -> Scorer:
-    """The scorer of a model, built once in each process."""
-    return Scorer(pickle.loads(model))
-
-
 PREDICTION = T.StructType(
     [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
 )
@@ -154,7 +150,8 @@ def identify(documents: DataFrame, model: bytes, column: str = "text") -> DataFr
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> list[pa.Array]:
-        decided = [scorer(shared.value).decide(t) for t in texts.to_pylist()]
+        scorer = held(Scorer, shared.value)
+        decided = [scorer.decide(t) for t in texts.to_pylist()]
         return [pa.array([d[0] for d in decided], pa.string()), pa.array([d[1] for d in decided], pa.float64())]
 
     return add_columns(documents, column, PREDICTION, predict)

@@ -11,14 +11,13 @@ better score, which is how tokenizers settle ties.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from martwright.llm.batches import add_columns
+from martwright.llm.batches import add_columns, held
 
 BLANK = "▁"  # stands for a space in the pieces
 # How much worse than the worst piece a sign is that no piece covers.
@@ -86,10 +85,9 @@ class Counter(dict):
         return tokens[size]
 
 
-@lru_cache(maxsize=2)
 def counter(pieces: tuple[tuple[str, float], ...]) -> Counter:
-    """The counter of a vocabulary, built once in each process."""
-    return Counter(pieces)
+    """The counter of a vocabulary, built once for many tasks."""
+    return held(Counter, pieces)
 
 
 def read_pieces(path: str) -> tuple[tuple[str, float], ...]:
