@@ -236,13 +236,14 @@ def _frequencies(sets: DataFrame) -> np.ndarray:
         for batch in batches:
             members = np.frombuffer(b"".join(batch.column("members").to_pylist()), np.uint64)
             total += np.bincount(_cell(members), minlength=CELLS)
-        yield _rows(to_arrow_schema(schema), counts=[total.tobytes()])
+        # One task counts far fewer than 2^32 members, and there is a row for each task.
+        yield _rows(to_arrow_schema(schema), counts=[total.astype("<u4").tobytes()])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, dtype=np.int64)
         for batch in batches:
-            for counts in batch.column("counts").to_pylist():
-                total += np.frombuffer(counts, np.int64)
+            for counts in batch.column("counts"):
+                total += np.frombuffer(counts.as_buffer(), "<u4")
         yield _rows(to_arrow_schema(schema), counts=[total.tobytes()])
 
     partial = sets.select("members").mapInArrow(run, schema)
