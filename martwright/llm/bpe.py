@@ -14,6 +14,7 @@ Decoding looks ids up in a table of offsets into one long string of token bytes.
 from __future__ import annotations
 
 import json
+import struct
 import unicodedata
 
 import ahocorasick
@@ -30,8 +31,8 @@ from martwright.llm.batches import add_columns, held
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-# Encoded pieces that a worker remembers before it starts afresh.
-REMEMBERED = 250_000
+# Encoded pieces in each of the two generations that a worker remembers.
+REMEMBERED = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -100,8 +101,15 @@ class Vocabulary:
                 continue
             if token not in added:
                 reached.add(i)
-                self.matcher.add_word(self.spelling[i].decode("latin-1"), (i, len(self.spelling[i])))
+                self.matcher.add_word(self.spelling[i].decode("latin-1"), i)
         self.matcher.make_automaton()
+        # The next shorter token that starts like a token, if there is one.
+        known = {self.spelling[i]: i for i in reached}
+        self.shorter: dict[int, int] = {}
+        for spelled, i in known.items():
+            starts = (known.get(spelled[:n]) for n in range(len(spelled) - 1, 0, -1))
+            if (start := next((t for t in starts if t is not None), None)) is not None:
+                self.shorter[i] = start
 
         sizes = np.array([len(s) for s in self.spelling], dtype=np.int64)
         self.sizes = sizes
@@ -143,34 +151,28 @@ class Vocabulary:
     def encode_piece(self, piece: bytes) -> list[int]:
         """The tokens of one piece of the split."""
         size, letters = len(piece), piece.decode("latin-1")
-        # Mostly the longest entries, one after the other, already fit together.
-        longest = [entry for _, entry in self.matcher.iter_long(letters)]
-        tokens = [token for token, _ in longest]
-        if sum(length for _, length in longest) == size and all(map(self._side_by_side, tokens, tokens[1:])):
-            return tokens
-
-        found: list[list[tuple[int, int]]] = [[] for _ in range(size)]
-        for end, entry in self.matcher.iter(letters):
-            found[end - entry[1] + 1].append(entry)  # ends ascend, so the longest comes last
-        tokens = []
-        untried: list[list[tuple[int, int]]] = []
-        closed = bytearray(size + 1)
-        at, options = 0, found[0][:] if size else []
+        tokens: list[int] = []
+        closed: set[int] = set()
+        at, token = 0, self._longest(letters, 0) if size else None
         while at < size:
-            while options:
-                token, length = options.pop()
-                if not closed[at + length] and (not tokens or self._side_by_side(tokens[-1], token)):
-                    tokens.append(token)
-                    untried.append(options)
-                    at += length
-                    options = found[at][:] if at < size else []
-                    break
-            else:
-                closed[at] = 1
-                at -= len(self.spelling[tokens.pop()])
-                options = untried.pop()
+            end = at + len(self.spelling[token])
+            if end not in closed and (not tokens or self._side_by_side(tokens[-1], token)):
+                tokens.append(token)
+                at = end
+                token = self._longest(letters, at) if at < size else None
+                continue
+            token = self.shorter.get(token)
+            while token is None:
+                closed.add(at)
+                token = tokens.pop()
+                at -= len(self.spelling[token])
+                token = self.shorter.get(token)
         return tokens
 
+    def _longest(self, letters: str, at: int) -> int:
+        """The longest token that starts at a position; there is one, as every byte is a token."""
+        return next(self.matcher.iter_long(letters, at))[1]
+
     def encode(self, text: str) -> np.ndarray:
         """All ids of a text; added tokens in it keep their own id."""
         if self.added_pattern and any(token in text for token in self.added):
@@ -183,11 +185,8 @@ class Vocabulary:
         return self._plain(text)
 
     def _plain(self, text: str) -> np.ndarray:
-        pieces = self.pieces
-        if len(pieces) > REMEMBERED:
-            pieces.clear()
         try:
-            packed = b"".join(map(pieces.__getitem__, SPLIT.findall(text)))
+            packed = b"".join(map(self.pieces.__getitem__, SPLIT.findall(text)))
         except _NewSign:
             # Letters that joined Unicode recently: the library may class them otherwise.
             words = (
@@ -211,16 +210,27 @@ class _NewSign(Exception):
 
 
 class _Pieces(dict):
-    """Packed ids by piece of text, computed when first asked for."""
+    """Packed ids by piece of text, computed when first asked for.
+
+    A full generation becomes the older one, and what is used again moves to the new one. So
+    frequent pieces stay and rare ones go.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if not piece.isascii() and any(unicodedata.category(c) == "Cn" for c in piece):
-            raise _NewSign
-        ids = self.vocabulary.encode_piece(piece.encode())
-        packed = self[piece] = np.array(ids, dtype="<u4").tobytes()
+        packed = self.older.pop(piece, None)
+        if packed is None:
+            if not piece.isascii() and any(unicodedata.category(c) == "Cn" for c in piece):
+                raise _NewSign
+            ids = self.vocabulary.encode_piece(piece.encode())
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = packed
         return packed
 
 
