@@ -6,7 +6,7 @@ the one match needs, the pair must have ``m`` matches there. The join uses this
 
 1. *Screening.* Documents with the same set count as one. Every set takes about the 30 % of its
    shingles with the smallest hashes and asks how many of them any other set has. With
-   fewer than the prefix demands, no partner exists, and most documents end here. What is
+   fewer than the prefixes of any partner would give, no partner exists, and most documents end here. What is
    sent around is a few bytes for each of these shingles.
 2. *Joining.* The remaining sets order their shingles from rare to frequent. Each estimates how many
    candidates its prefix would bring and lengthens it while the additional match saves more
@@ -21,6 +21,7 @@ Links give groups through connected components.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,25 @@ def _fewest_shared(size: np.ndarray | int, percent: int):
     return (percent * size + 99) // 100
 
 
+def screened(size: np.ndarray | int, percent: int):
+    """Shingles that a set of this size is screened by."""
+    spare = size - _fewest_shared(size, percent)
+    return spare + np.minimum(spare + 1, size - spare)
+
+
+@lru_cache(maxsize=1 << 16)
+def least_matches(size: int, percent: int) -> int:
+    """Matches that the screening finds at least between a set of this size and any partner.
+
+    At worst, what only one of the two has comes first in both. A smaller partner sends fewer
+    shingles, so each possible size is looked at.
+    """
+    partner = np.arange(_fewest_shared(size, percent), 100 * size // percent + 1)
+    shared = -(-percent * (size + partner) // (100 + percent))
+    alone = np.maximum(size - screened(size, percent), partner - screened(partner, percent))
+    return int((shared - alone).min())
+
+
 SCAN = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -110,13 +130,11 @@ def _scan(documents: DataFrame, width: int, percent: int, parts: int) -> DataFra
                 distinct: dict[int, np.ndarray] = {}
                 for members in shingle_sets(piece.column("text"), width):
                     size = len(members)
-                    spare = size - _fewest_shared(size, percent)
-                    matches = min(spare + 1, size - spare)
                     keys.append(_set_key(members) if size else None)
                     sizes.append(size)
-                    needs.append(matches)
+                    needs.append(least_matches(size, percent))
                     if size:
-                        distinct[keys[-1]] = members[: spare + matches]
+                        distinct[keys[-1]] = members[: screened(size, percent)]
                 yield _rows(
                     schema, doc_id=piece.column("doc_id").to_pylist(), set_key=keys, size=sizes, needed=needs
                 )

@@ -77,6 +77,23 @@ def test_near_duplicates_equal_brute_force(documents, monkeypatch, percent, widt
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force_groups(rows, width, percent)
 
 
+@pytest.mark.parametrize("percent,width", [(85, 4), (80, 5)])
+def test_near_duplicates_of_every_pair_of_sizes(documents, percent, width):
+    rng = random.Random(3)
+    rows, expected = [], {}
+    for a, b in itertools.combinations_with_replacement(range(1, 51), 2):
+        shared = -(-percent * (a + b) // (100 + percent))
+        if shared <= a:
+            # As few common shingles as still link the two, and the rest at the ends.
+            words = [str(rng.getrandbits(60)) for _ in range(a + b - shared + width - 1)]
+            common, ends = words[: shared + width - 1], words[shared + width - 1 :]
+            i = len(rows)
+            rows += [(i, " ".join(common + ends[: a - shared])), (i + 1, " ".join(common + ends[a - shared :]))]
+            expected |= {i: (a, i), i + 1: (b, i)}
+    found = similarity.near_duplicates(documents(rows), width=width, percent=percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+
+
 def test_near_duplicates_of_odd_tables(documents):
     found = similarity.near_duplicates(documents([(None, "a b"), (3, "a b"), (3, "a b"), (5, "a b")])).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in found) == [
