@@ -1,9 +1,9 @@
 """Main text of web pages, from the containers that the pages of a host agree on.
 
-Pages of one host mostly share a layout. Every page scores its containers by the running text in them and
-votes for their paths, written as tags and classes without numbers. Spark adds the votes up for
+Pages of one host mostly share a layout. Every page looks for the container of its whole article and
+votes for its path, written as tags and classes without numbers. Spark adds the votes up for
 each host, and every page is read again at the path that won. So a short article beside a long
-advertisement is still found. A page without the winning path uses its own best container.
+advertisement is still found. A page without the winning path uses its own container.
 """
 
 from __future__ import annotations
@@ -52,6 +52,8 @@ BESIDE = frozenset(
 )
 # A page may head its article with these, so they only count as beside it elsewhere.
 PAGE_HEAD = frozenset(["header"])
+# Share of the text that makes a container the place to look for the article.
+NEARLY_ALL = 0.9
 
 
 @dataclass(slots=True)
@@ -81,7 +83,7 @@ def _open(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     hidden = "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style", "")) is not None
     beside = parent.beside or hidden or tag in NOT_ARTICLE or not words.isdisjoint(BESIDE)
     beside = beside or not parent.in_article and (tag in PAGE_HEAD or not words.isdisjoint(PAGE_HEAD))
-    label = ".".join([tag, *sorted({re.sub(r"\d+", "", c) for c in classes.split()} - {""})])
+    label = ".".join([tag, *sorted({re.sub(r"[\d/]+", "", c) for c in classes.split()} - {""})])
     return Element(tag, f"{parent.path}/{label}", beside and tag not in ("body", "html"), in_article)
 
 
@@ -153,31 +155,49 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def container_scores(found: list[Block]) -> dict[str, float]:
-    """Shares of a page's running text by container path.
+def _tag(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[0]
 
-    Text counts for the element that holds it and half as much for the next one outside. Text in
-    links counts against it.
-    """
-    scores: dict[str, float] = {}
-    for block in found:
-        weight = max(len(block.text) - 3 * block.linked, 0)
-        for path, share in zip(reversed(block.containers), (1.0, 0.5)):
-            scores[path] = scores.get(path, 0.0) + share * weight
-    total = sum(scores.values())
-    return {path: score / total for path, score in scores.items()} if total else {}
 
+def article_container(found: list[Block]) -> str | None:
+    """Path of the outermost container that belongs to a page's article; None without running text.
 
-def _best(scores: dict[str, float]) -> str | None:
-    return min(scores, key=lambda path: (-scores[path], path)) if scores else None
+    The search starts at the innermost container with nearly all of the text, or of the text in
+    article and main elements if that is most of it. From there it goes out to the article element,
+    else to main, else to the outermost container with running text of its own. So headings,
+    introductions and short sections beside a long one stay in. Text in links counts against a container.
+    """
+    weights = [max(len(block.text) - 3 * block.linked, 0) for block in found]
+    marked = [w if any(_tag(c) in ("article", "main") for c in b.containers) else 0 for b, w in zip(found, weights)]
+    if 2 * sum(marked) > sum(weights):
+        weights = marked
+    held: dict[str, int] = {}
+    direct, around = set(), {}
+    for block, weight in zip(found, weights):
+        if weight and block.containers:
+            direct.add(block.containers[-1])
+            for i, path in enumerate(dict.fromkeys(block.containers)):
+                held[path] = held.get(path, 0) + weight
+                around.setdefault(path, block.containers[: i + 1])
+    if not held:
+        return None
+    most = [path for path, weight in held.items() if weight >= NEARLY_ALL * sum(weights)]
+    if not most:
+        return min(held, key=lambda path: (-held[path], path))
+    chain = around[max(most, key=lambda path: (len(around[path]), path))]
+    for tag in ("article", "main"):
+        for path in reversed(chain):
+            if _tag(path) == tag:
+                return path
+    return next((path for path in chain if path in direct), chain[-1])
 
 
 def main_text(page: str, agreed: str | None) -> str:
-    """The text of a page at the agreed path, or at its own best one if it has no such element."""
+    """The text of a page at the agreed path, or in its own container if it has no such element."""
     found = blocks(page)
     chosen = [b.text for b in found if agreed in b.containers]
     if not chosen:
-        own = _best(container_scores(found))
+        own = article_container(found)
         chosen = [b.text for b in found if own is None or own in b.containers]
     return "\n\n".join(chosen)
 
@@ -186,7 +206,7 @@ VOTES = T.StructType(
     [
         T.StructField("host", T.StringType()),
         T.StructField("path", T.StringType()),
-        T.StructField("votes", T.DoubleType()),
+        T.StructField("votes", T.LongType()),
     ]
 )
 TEXT = T.StructType([T.StructField("text", T.StringType())])
@@ -198,11 +218,11 @@ def _votes(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Added up within the batch: a host with many pages sends a few rows.
-            total: dict[tuple[str, str], float] = {}
+            total: dict[tuple[str, str], int] = {}
             for part in slices(batch, "html"):
                 for name, page in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
-                    for path, share in container_scores(blocks(page)).items():
-                        total[name, path] = total.get((name, path), 0.0) + share
+                    if path := article_container(blocks(page)):
+                        total[name, path] = total.get((name, path), 0) + 1
             rows = [[k[0] for k in total], [k[1] for k in total], list(total.values())]
             yield pa.RecordBatch.from_arrays([pa.array(r, f.type) for r, f in zip(rows, schema)], schema=schema)
 
@@ -213,7 +233,7 @@ def extract(pages: DataFrame) -> DataFrame:
     """``pages`` with the column text, the main text of each row's html.
 
     Blocks are joined by an empty line; white space within a block is one space. Null and empty pages, and
-    pages without text, have an empty text. Pages without a host in their url use their own best container.
+    pages without text, have an empty text. Pages without a host in their url use their own container.
     """
     named = pages.withColumn("_host", host(F.col("url")))
     agreed = keep(
@@ -221,8 +241,7 @@ def extract(pages: DataFrame) -> DataFrame:
         .groupBy("host", "path")
         .agg(F.sum("votes").alias("votes"))
         .groupBy(F.col("host").alias("_host"))
-        # Rounded, so that the order of the additions cannot turn a tie.
-        .agg(F.min_by("path", F.struct(-F.round("votes", 6), "path")).alias("_agreed")),
+        .agg(F.min_by("path", F.struct(-F.col("votes"), "path")).alias("_agreed")),
         "agreed_paths",
     )
     # One column holds both inputs of the extraction: the agreed path and the page.

@@ -37,6 +37,16 @@ def test_pages_of_a_host_agree(corpus_session):
     assert texts_of(corpus_session, rows)[9] == "Short."
 
 
+@pytest.mark.parametrize("tag", ["article", "main", 'div class="post"'])
+def test_articles_in_parts_stay_whole(corpus_session, tag):
+    long, short = "long " * 200, "A short part."
+    parts = f'<section class="a"><p>{long}</p></section><section class="b"><p>{short}</p></section><ul><li>x</ul>'
+    article = f"<{tag}><h1>Title</h1><p>Introduction.</p>{parts}</{tag.split()[0]}>"
+    whole = f'<body><div id="page"><div class="teaser">Buy now</div>{article}</div></body>'
+    found = texts_of(corpus_session, [(i, f"http://a.example/{i}", whole) for i in range(3)])
+    assert set(found.values()) == {f"Title\n\nIntroduction.\n\n{long.strip()}\n\n{short}\n\nx"}
+
+
 def test_odd_pages(corpus_session):
     rows = [
         (1, None, None),
