@@ -43,7 +43,7 @@ ENDS_P = BLOCKS - {"body", "html", "tbody", "thead", "tfoot", "tr", "caption"}
 ENDS_OWN_KIND = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 
 NOT_ARTICLE = frozenset("nav footer aside form button select menu dialog head".split())
-# Words in class names, ids and roles of elements beside the article.
+# Words in class names, ids and roles of elements that mostly lie beside the article.
 BESIDE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies copyright dialog disqus footer gdpr login masthead menu modal nav navbar "
@@ -52,16 +52,38 @@ BESIDE = frozenset(
 )
 # A page may head its article with these, so they only count as beside it elsewhere.
 PAGE_HEAD = frozenset(["header"])
+# Readers may write more than the author.
+COMMENTS = frozenset("comment comments disqus".split())
 # Share of the text that makes a container the place to look for the article.
 NEARLY_ALL = 0.9
 
 
+@dataclass(slots=True)
+class Named:
+    """An element whose name says that it lies beside the article, which its content may disprove."""
+
+    words: frozenset[str]
+    path: str
+    outer: Named | None  # the next one around it
+    kept: bool = False
+    held: int = 0  # length of the running text in it
+
+
 @dataclass(slots=True)
 class Element:
     tag: str
     path: str  # tags and classes from the root down
     beside: bool
-    in_article: bool
+    within: int  # 2 in an article element, 1 in main, else 0
+    named: Named | None
+
+
+@dataclass(slots=True)
+class Part:
+    text: str
+    linked: bool
+    within: int
+    named: Named | None
 
 
 @dataclass(slots=True)
@@ -75,39 +97,83 @@ def _attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(text)}
 
 
+def _around(named: Named | None) -> Iterator[Named]:
+    while named:
+        yield named
+        named = named.outer
+
+
 def _open(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     classes = attributes.get("class", "")
-    named = " ".join((classes, attributes.get("id", ""), attributes.get("role", "")))
-    words = {w.lower() for w in NAME_PARTS.findall(named)}
-    in_article = parent.in_article or tag in ("article", "main")
-    hidden = "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style", "")) is not None
-    beside = parent.beside or hidden or tag in NOT_ARTICLE or not words.isdisjoint(BESIDE)
-    beside = beside or not parent.in_article and (tag in PAGE_HEAD or not words.isdisjoint(PAGE_HEAD))
     label = ".".join([tag, *sorted({re.sub(r"[\d/]+", "", c) for c in classes.split()} - {""})])
-    return Element(tag, f"{parent.path}/{label}", beside and tag not in ("body", "html"), in_article)
-
-
-def blocks(page: str) -> list[Block]:
-    """The blocks of text of a page in order, without those beside the article."""
-    root = Element("", "", False, False)
-    stack, found, parts = [root], [], []
-    linked = 0
+    path = f"{parent.path}/{label}"
+    if tag in ("body", "html"):
+        return Element(tag, path, False, parent.within, parent.named)
+    hidden = "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style", "")) is not None
+    beside = parent.beside or hidden or tag in NOT_ARTICLE or tag in PAGE_HEAD and not parent.within
+    name = " ".join((classes, attributes.get("id", ""), attributes.get("role", "")))
+    words = {w.lower() for w in NAME_PARTS.findall(name)} & (BESIDE if parent.within else BESIDE | PAGE_HEAD)
+    named = Named(frozenset(words), path, parent.named) if words else parent.named
+    within = {"article": 2, "main": 1}.get(tag, 0)
+    # Comments are often marked up as articles of their own.
+    if within <= parent.within or beside or any(n.words & COMMENTS for n in _around(named)):
+        within = parent.within
+    return Element(tag, path, beside, within, named)
+
+
+def _judge(parts: list[Part], agreed: str | None) -> None:
+    """Keep the named elements that hold most of the running text, alone or with others of that name.
+
+    Also those around the agreed path. The text that counts is that of article elements, else of main, unless
+    it is a small part of the page.
+    """
+    running = [(part, len(part.text.strip())) for part in parts if not part.linked]
+    total = sum(n for _, n in running)
+    for least in (2, 1, 0):
+        counted = [(part, n) for part, n in running if part.within >= least]
+        whole = sum(n for _, n in counted)
+        if whole and 5 * whole >= total:
+            break
+
+    def most(held: int, words: frozenset[str]) -> bool:
+        return held > (NEARLY_ALL if words & COMMENTS else 0.5) * whole
+
+    for part, n in counted:
+        for named in _around(part.named):
+            named.held += n
+    every = {id(named): named for part in parts for named in _around(part.named)}.values()
+    for named in every:
+        named.kept |= most(named.held, named.words) or f"{agreed}/".startswith(f"{named.path}/")
+    alike: dict[frozenset[str], int] = {}
+    for part, n in counted:
+        for words in {named.words for named in _around(part.named) if not named.kept}:
+            alike[words] = alike.get(words, 0) + n
+    for named in every:
+        named.kept |= most(alike.get(named.words, 0), named.words)
+
+
+def blocks(page: str, agreed: str | None = None) -> list[Block]:
+    """The blocks of text of a page in order, without those beside the article.
+
+    Elements around the ``agreed`` path are never taken as beside it for their names.
+    """
+    root = Element("", "", False, 0, None)
+    stack: list[Element] = [root]
+    parts: list[Part] = []
+    found: list[tuple[list[Part], tuple[str, ...]]] = []
+    has_article = False
 
     def flush() -> None:
-        nonlocal parts, linked
+        nonlocal parts
         if parts:
-            text = " ".join(html.unescape("".join(parts)).split())
-            if text:
-                holders = tuple(e.path for e in stack[1:] if e.tag in BLOCKS and e.tag not in TEXT_BLOCKS)
-                found.append(Block(text, holders, linked))
-            parts, linked = [], 0
+            holders = tuple(e.path for e in stack[1:] if e.tag in BLOCKS and e.tag not in TEXT_BLOCKS)
+            found.append((parts, holders))
+            parts = []
 
     def add(text: str) -> None:
-        nonlocal linked
-        if text and not stack[-1].beside:
-            parts.append(text)
-            if any(e.tag == "a" for e in stack):
-                linked += len(text)
+        top = stack[-1]
+        if text and not top.beside:
+            parts.append(Part(text, any(e.tag == "a" for e in stack), top.within, top.named))
 
     def close(tags: tuple[str, ...]) -> None:
         """End the nearest open element of these kinds, if nothing that holds blocks lies between."""
@@ -149,10 +215,22 @@ def blocks(page: str) -> list[Block]:
                 flush()
             elif tag in ("td", "th"):
                 add(" ")
-            stack.append(_open(tag, _attributes(match[3] or match[6] or ""), stack[-1]))
+            element = _open(tag, _attributes(match[3] or match[6] or ""), stack[-1])
+            # What is around main or the first article is not beside it. Later articles may be related ones.
+            if element.within > stack[-1].within and (tag == "main" or not has_article):
+                has_article |= tag == "article"
+                for named in _around(element.named):
+                    named.kept = True
+            stack.append(element)
     add(page[at:])
     flush()
-    return found
+    _judge([part for own, _ in found for part in own], agreed)
+    result = []
+    for own, holders in found:
+        own = [part for part in own if all(named.kept for named in _around(part.named))]
+        if text := " ".join(html.unescape("".join(part.text for part in own)).split()):
+            result.append(Block(text, holders, sum(len(part.text) for part in own if part.linked)))
+    return result
 
 
 def _tag(path: str) -> str:
@@ -194,7 +272,7 @@ def article_container(found: list[Block]) -> str | None:
 
 def main_text(page: str, agreed: str | None) -> str:
     """The text of a page at the agreed path, or in its own container if it has no such element."""
-    found = blocks(page)
+    found = blocks(page, agreed)
     chosen = [b.text for b in found if agreed in b.containers]
     if not chosen:
         own = article_container(found)

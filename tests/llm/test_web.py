@@ -47,6 +47,40 @@ def test_articles_in_parts_stay_whole(corpus_session, tag):
     assert set(found.values()) == {f"Title\n\nIntroduction.\n\n{long.strip()}\n\n{short}\n\nx"}
 
 
+WRAPPERS = ["elementor-widget-container", "content has-sidebar", "no-header", "post no-comments"]
+
+
+@pytest.mark.parametrize("name", WRAPPERS)
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_names_do_not_hide_the_article(name, tag):
+    beside = '<div class="sidebar"><p>Side</p></div><div class="comments"><article><p>First!</p></article></div>'
+    article = f"<{tag}><h1>Title</h1><p>{'word ' * 50}</p></{tag}>"
+    whole = f'<body><div class="{name}">{article}{beside}</div></body>'
+    assert pages.main_text(whole, None) == "Title\n\n" + ("word " * 50).strip()
+
+
+def test_an_article_in_many_named_elements():
+    part = '<div class="element-{0}"><div class="elementor-widget-container"><p>Part {0} of it.</p></div></div>'
+    share = '<div class="elementor-widget-share"><p>Tell others</p></div>'
+    whole = f"<body><div id='page'>{''.join(map(part.format, 'abcd'))}{share}</div></body>"
+    assert pages.main_text(whole, None) == "\n\n".join(f"Part {i} of it." for i in "abcd")
+
+
+def test_long_comments_and_sidebars_stay_out():
+    long = f"<p>{'talk ' * 60}</p>"
+    for tag in ("article", "div"):
+        post = f"<{tag}><p>{'word ' * 30}</p></{tag}>"
+        whole = f'<body><main>{post}<div id="comments">{long}</div></main><div class="sidebar">{long}</div></body>'
+        assert pages.main_text(whole, None) == ("word " * 30).strip()
+
+
+def test_a_host_keeps_named_elements_around_its_articles(corpus_session):
+    wrapped = '<body><div class="content has-sidebar"><p>{}</p></div><div class="teaser"><p>{}</p></div></body>'
+    rows = [(i, f"http://a.example/{i}", wrapped.format("word " * 50, "Buy now")) for i in range(5)]
+    rows.append((9, "http://a.example/9", wrapped.format("Short.", "buy " * 80)))
+    assert texts_of(corpus_session, rows)[9] == "Short."
+
+
 def test_odd_pages(corpus_session):
     rows = [
         (1, None, None),
