@@ -91,6 +91,7 @@ class Block:
     text: str
     containers: tuple[str, ...]  # paths of the elements that hold it, outermost first
     linked: int  # length of its text in links
+    paragraph: bool  # whether a block of running text holds it
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -160,14 +161,15 @@ def blocks(page: str, agreed: str | None = None) -> list[Block]:
     root = Element("", "", False, 0, None)
     stack: list[Element] = [root]
     parts: list[Part] = []
-    found: list[tuple[list[Part], tuple[str, ...]]] = []
+    found: list[tuple[list[Part], tuple[str, ...], bool]] = []
     has_article = False
 
     def flush() -> None:
         nonlocal parts
         if parts:
             holders = tuple(e.path for e in stack[1:] if e.tag in BLOCKS and e.tag not in TEXT_BLOCKS)
-            found.append((parts, holders))
+            inner = next((e.tag for e in reversed(stack) if e.tag in BLOCKS), "")
+            found.append((parts, holders, inner in TEXT_BLOCKS))
             parts = []
 
     def add(text: str) -> None:
@@ -224,12 +226,12 @@ def blocks(page: str, agreed: str | None = None) -> list[Block]:
             stack.append(element)
     add(page[at:])
     flush()
-    _judge([part for own, _ in found for part in own], agreed)
+    _judge([part for own, *_ in found for part in own], agreed)
     result = []
-    for own, holders in found:
+    for own, holders, paragraph in found:
         own = [part for part in own if all(named.kept for named in _around(part.named))]
         if text := " ".join(html.unescape("".join(part.text for part in own)).split()):
-            result.append(Block(text, holders, sum(len(part.text) for part in own if part.linked)))
+            result.append(Block(text, holders, sum(len(part.text) for part in own if part.linked), paragraph))
     return result
 
 
@@ -241,14 +243,17 @@ def article_container(found: list[Block]) -> str | None:
     """Path of the outermost container that belongs to a page's article; None without running text.
 
     The search starts at the innermost container with nearly all of the text, or of the text in
-    article and main elements if that is most of it. From there it goes out to the article element,
-    else to main, else to the outermost container with running text of its own. So headings,
-    introductions and short sections beside a long one stay in. Text in links counts against a container.
+    article and main elements if that is most of it, and likewise of paragraphs. From there it goes
+    out to the article element, else to main, else to the outermost container with running text of
+    its own. So headings, introductions and short sections beside a long one stay in. Text in links
+    counts against a container.
     """
     weights = [max(len(block.text) - 3 * block.linked, 0) for block in found]
-    marked = [w if any(_tag(c) in ("article", "main") for c in b.containers) else 0 for b, w in zip(found, weights)]
-    if 2 * sum(marked) > sum(weights):
-        weights = marked
+    marked = [any(_tag(c) in ("article", "main") for c in block.containers) for block in found]
+    for wanted in (marked, [block.paragraph for block in found]):
+        chosen = [weight * yes for weight, yes in zip(weights, wanted)]
+        if 2 * sum(chosen) > sum(weights):
+            weights = chosen
     held: dict[str, int] = {}
     direct, around = set(), {}
     for block, weight in zip(found, weights):
