@@ -38,17 +38,29 @@ SYLLABLES = {
 }
 
 _TITLE = "(?:" + "|".join(TITLES["male"] + TITLES["female"]) + r")\.?"
+_PHONES = (
+    # International numbers in any grouping; those of North America have ten digits after the 1.
+    r"\+1(?:[ .()/-]{0,2}\d){10}",
+    r"\+\d(?:[ .()/-]{0,2}\d){7,14}",
+    r"(?:1[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}",
+    # With few separators or none, only digits that a number can have there. A point could be a decimal one.
+    r"(?:1[ -]?)?(?:\([2-9]\d\d\)|[2-9]\d\d)[ -]?[2-9]\d\d[ -]?\d{4}",
+    r"0[1-9](?<between>[ .-]?)\d\d(?:\k<between>\d\d){3}",
+    r"0\d{2,4}[ /-]\d{6,8}",
+)
 # Each pattern starts only where a run of its own signs starts, so long runs are read once.
 PATTERNS = {
     EMAIL: r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     IP_ADDRESS: r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
-    CARD: r"(?<![\w.+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    PHONE: r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)",
+    CARD: r"(?<![\w.+-])\d{4}(?:(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[ -]\d{6}[ -]\d{4,5})(?!\w)",
+    PHONE: r"(?<![\w.+-])(?:" + "|".join(_PHONES) + r")(?!\w)",
     SECRET: r"(?<!\w)(?=[A-Za-z_]*+\d)(?=\d*+[A-Za-z_])\w{20,}+",
     IDENTITY: r"(?<![\w.+-])\d{3}-\d{2}-\d{4}(?!\w)",
     NAME: r"(?<![\p{L}\p{M}])" + _TITLE + r" \p{Lu}[\p{L}\p{M}'-]++(?: \p{Lu}[\p{L}\p{M}'-]++)?",
 }
 ANY = "|".join(PATTERNS.values())
+# A country code, also where no separator follows it.
+COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
 def _drawn(seed: Column, place: Column | int, below: int) -> Column:
@@ -114,10 +126,10 @@ def _surrogate(value: Column, kind: Column, attempt: Column, seed: Column) -> Co
         F.when(ending.isin("com", "net", "org"), ending).otherwise("com"),
     )
     # A country code tells where a number belongs and stays.
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
+    code = F.regexp_extract(value, COUNTRY_CODE, 0)
     phone = F.concat(code, _scrambled(value.substr(F.length(code) + 1, F.length(value)), seed))
     # The exchange 555 has no real lines. Later attempts leave it, as it holds only so many numbers.
-    phone = F.when(attempt < 3, F.regexp_replace(phone, r"\d{3}(?=[ .-]\d{4}$)", "555")).otherwise(phone)
+    phone = F.when(attempt < 3, F.regexp_replace(phone, r"\d{3}(?=[ .-]?\d{4}$)", "555")).otherwise(phone)
     return (
         F.when(kind == EMAIL, mail)
         .when(kind == IP_ADDRESS, address)

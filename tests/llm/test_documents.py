@@ -207,6 +207,24 @@ def test_personal_data_is_replaced_and_the_rest_stays(documents):
     assert pii.replace_personal_data(documents([]), "key").count() == 0
 
 
+# Made up for the test, like all numbers here.
+NUMBERS = """+14155550123 4155550123 (415)555-0123 (415)5550123 415-5550123 1-415-555-0123 +33_6_12_34_56_78
++49_30_12345678 +44_(0)20_7946_0958 +4930123456 06_12_34_56_78 030_12345678 3782-822463-10005 3782_822463_10005""".split()
+
+
+def test_numbers_in_every_grouping(documents):
+    numbers = [n.replace("_", " ") for n in NUMBERS]
+    clean = ["at 1700000000 s, 415.5550123 m", "01.02.2020 12:30", "2020-01-02 10:30:00", "+5 to +12 %"]
+    rows = [*enumerate(f"call {n}, or not" for n in numbers), *enumerate(clean, 100)]
+    found = {r.doc_id: (r.text, r.n_entities) for r in pii.replace_personal_data(documents(rows), "key").collect()}
+    assert [found[i] for i in range(100, 100 + len(clean))] == [(text, 0) for text in clean]
+    for i, number in enumerate(numbers):
+        made = re.fullmatch("call (.+), or not", found[i][0])[1]
+        assert found[i][1] == 1 and made != number
+        assert re.sub(r"\d", "0", made) == re.sub(r"\d", "0", number)
+    assert found[0][0].startswith("call +1") and found[9][0].startswith("call +49")
+
+
 def test_names_keep_title_gender_and_script(documents):
     texts = ["Mrs. Ada Byron met Herr Braun", "Госпожа Анна Петрова", "Mrs. Ada Byron left"]
     found = {r.doc_id: r.text for r in pii.replace_personal_data(documents(list(enumerate(texts))), "key").collect()}
