@@ -24,8 +24,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from martwright.llm.batches import keep, slices
 from martwright.llm.words import combine, word_hashes
 
-# Places within a window that each mask looks at.
-MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 5, 6, 7), (0, 1, 3, 6, 8, 9))
+# Places within a window that each mask looks at. Together they hit every passage that AGREEMENT accepts,
+# wherever its replaced words are.
+MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 5, 6, 7), (0, 1, 3, 6, 8, 9), (0, 1, 2, 4, 8, 10))
 # Words of an item that must lie in a document side by side, and the share of them that must agree.
 PASSAGE_WORDS = 13
 AGREEMENT = 0.8

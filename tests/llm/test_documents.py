@@ -145,6 +145,19 @@ def test_benchmark_passages(corpus_session, documents):
     assert decontamination.contaminated(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def test_masks_hit_every_passage_that_counts():
+    # A longer passage can be cut into parts of these lengths, one of which agrees as well as the whole.
+    for length in range(decontamination.PASSAGE_WORDS, 2 * decontamination.PASSAGE_WORDS):
+        windows = [
+            sum(1 << (start + place) for place in mask)
+            for mask in decontamination.MASKS
+            for start in range(length - mask[-1])
+        ]
+        for places in itertools.combinations(range(length), length // 5):
+            replaced = sum(1 << place for place in places)
+            assert any(not replaced & window for window in windows), (length, places)
+
+
 def test_longest_overlap_equals_brute_force():
     rng = np.random.default_rng(2)
     for _ in range(300):
