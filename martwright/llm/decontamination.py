@@ -3,7 +3,8 @@
 A seed is a window of words of which a fixed mask looks at some and ignores the others, so the
 hash of a window stays the same when an ignored word was replaced. Test items and documents are
 joined on these hashes. Each hit lines an item up with a place in a document; there both are
-compared word by word, and a passage counts if enough of its words agree.
+compared word by word, and a passage counts if enough of its words agree. Items shorter than a
+passage count where they occur as a whole; those too short for a mask have one seed of all their words.
 
 Documents are scanned against a bit table of the item hashes, whose size is fixed. Only
 documents with a possible hit go on to the join, which decides. With a benchmark so large that the table
@@ -30,6 +31,8 @@ MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 5, 6, 7), (0, 1, 3, 6, 8, 9), (0, 1, 2, 4
 # Words of an item that must lie in a document side by side, and the share of them that must agree.
 PASSAGE_WORDS = 13
 AGREEMENT = 0.8
+# Texts with fewer words have no window that a mask fits in.
+SHORTEST_WINDOW = min(mask[-1] for mask in MASKS) + 1
 FILTER_BITS = 24
 
 WORDS = T.StructType(
@@ -43,18 +46,24 @@ WORDS = T.StructType(
 
 
 def _seeds(
-    words: np.ndarray, starts: np.ndarray, known: np.ndarray | None
+    words: np.ndarray, starts: np.ndarray, known: np.ndarray | None, lengths: list[int]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Seeds in order of their place, their places, and the texts they are in.
 
     ``starts`` tells where each text's words begin. With ``known`` bits, only seeds that may be known.
+    Besides the masks, windows of all words are taken in each of ``lengths``; without ``known`` bits,
+    only those that are a whole text.
     """
     found = []
-    for i, mask in enumerate(MASKS):
+    for i, mask in enumerate([*MASKS, *(tuple(range(n)) for n in lengths)]):
+        if i >= len(MASKS):
+            i = len(MASKS) + len(mask)
         seeds = combine(words, mask) + np.uint64(i)
         places = np.arange(len(seeds)) if known is None else np.flatnonzero(_maybe_known(seeds, known))
         text = np.searchsorted(starts, places, side="right") - 1
         whole = places + mask[-1] < starts[text + 1]  # windows that do not reach into the next text
+        if known is None and i >= len(MASKS):
+            whole &= starts[text + 1] - starts[text] == len(mask)
         found.append((seeds[places[whole]], places[whole], text[whole]))
     seeds, places, text = (np.concatenate(columns) for columns in zip(*found))
     order = np.argsort(places, kind="stable")
@@ -67,15 +76,15 @@ def _maybe_known(seeds: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[(seeds >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] & known[low.astype(np.int64)]
 
 
-def _with_seeds(texts: DataFrame, known: np.ndarray | None) -> DataFrame:
-    """(id, words, seeds, places) of texts; with ``known`` bits, only seeds that may be known."""
+def _with_seeds(texts: DataFrame, known: np.ndarray | None, lengths: list[int]) -> DataFrame:
+    """(id, words, seeds, places) of texts, with the seeds that ``_seeds`` finds."""
     schema = to_arrow_schema(WORDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
                 hashes, starts = word_hashes(piece.column("text"))
-                seeds, places, text = _seeds(hashes, starts, known)
+                seeds, places, text = _seeds(hashes, starts, known, lengths)
                 edges = np.searchsorted(text, np.arange(piece.num_rows + 1))
                 rows: list[list] = [[], [], [], []]
                 for i in np.flatnonzero(np.diff(edges)).tolist():
@@ -134,7 +143,11 @@ def _verify(lined_up: DataFrame) -> DataFrame:
             columns = (batch.column(c) for c in ("doc_id", "item_id", "first", "doc_words", "item_words"))
             for doc, item, first, ours, theirs in zip(*columns):
                 agree = ours.values.to_numpy() == theirs.values.to_numpy()
-                if length := longest_overlap(agree, PASSAGE_WORDS, AGREEMENT):
+                if len(agree) < PASSAGE_WORDS:  # the whole of a short item
+                    length = len(agree) if agree.all() else 0
+                else:
+                    length = longest_overlap(agree, PASSAGE_WORDS, AGREEMENT)
+                if length:
                     rows.append((doc.as_py(), item.as_py(), first.as_py(), length, int(agree.sum())))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema
@@ -148,10 +161,18 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has item_id and text. ``start`` is the word of the document that the comparison
     begins at, ``n_words`` the length of the longest passage of which 80 % of the words agree, ``n_equal``
-    the number of equal words in the whole comparison. Passages have 13 words or more; shorter items,
-    null and empty texts and rows with a null id take no part. Repeated ids are judged together.
+    the number of equal words in the whole comparison. Passages have 13 words or more; a shorter item
+    must occur as a whole, word for word. Null and empty texts and rows with a null id take no part.
+    Repeated ids are judged together.
     """
-    items = keep(_with_seeds(benchmark.select(F.col("item_id").alias("id"), "text"), None), "benchmark_seeds")
+    items = keep(
+        _with_seeds(
+            benchmark.select(F.col("item_id").alias("id"), "text"), None, list(range(1, SHORTEST_WINDOW))
+        ),
+        "benchmark_seeds",
+    )
+    short = items.select(F.size("words").alias("n")).where(F.col("n") < SHORTEST_WINDOW).distinct()
+    lengths = sorted(r.n for r in short.collect())
     item_seeds = _exploded(items, "item_id")
     # Two bits for each seed, and at most 2^FILTER_BITS distinct ones, however large the benchmark is.
     both = F.array(
@@ -163,7 +184,7 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     known[bits.toPandas()["bit"].to_numpy(dtype=np.int64)] = True
 
     candidates = keep(
-        _with_seeds(documents.select(F.col("doc_id").alias("id"), "text"), known), "document_seeds"
+        _with_seeds(documents.select(F.col("doc_id").alias("id"), "text"), known, lengths), "document_seeds"
     )
     lines = (
         _exploded(candidates, "doc_id")
@@ -177,7 +198,7 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     lined_up = (
         lines.join(items.select(F.col("id").alias("item_id"), F.col("words").alias("theirs")), "item_id")
         .join(candidates.select(F.col("id").alias("doc_id"), F.col("words").alias("ours")), "doc_id")
-        .where(length >= PASSAGE_WORDS)
+        .where(length >= F.least(F.lit(PASSAGE_WORDS), F.size("theirs")))
         .select(
             "doc_id",
             "item_id",

@@ -145,6 +145,22 @@ def test_benchmark_passages(corpus_session, documents):
     assert decontamination.contaminated(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_count_as_a_whole(corpus_session, documents):
+    rng = random.Random(8)
+    items = {n: sentence(rng, n) for n in (2, 5, 6, 12)}
+    rows = []
+    for n, item in items.items():
+        rows.append((n, " ".join(["before", *item, "after"])))
+        rows.append((100 + n, " ".join(item)))
+        rows.append((200 + n, " ".join(["before", *item[:-1], "other", "after"])))
+        rows.append((300 + n, " ".join(item[1:])))
+    benchmark = corpus_session.createDataFrame(
+        [(n, " ".join(item)) for n, item in items.items()], "item_id long, text string"
+    )
+    found = {r.doc_id: (r["items"], r.n_words) for r in decontamination.contaminated(documents(rows), benchmark).collect()}
+    assert found == {i + n: ([n], n) for n in items for i in (0, 100)}
+
+
 def test_masks_hit_every_passage_that_counts():
     # A longer passage can be cut into parts of these lengths, one of which agrees as well as the whole.
     for length in range(decontamination.PASSAGE_WORDS, 2 * decontamination.PASSAGE_WORDS):
