@@ -22,6 +22,7 @@ _CANONICAL = r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
 _REFRESH = r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""
 _HREF = r"""(?i)\bhref\s*=\s*["']?\s*([^"'\s>]+)"""
 _REFRESH_URL = r"""(?i)\burl\s*=\s*["']?\s*([^"'\s>]+)"""
+_SITE = "^[^:/?#]+://[^/?#]*"
 
 
 def host(url: Column) -> Column:
@@ -36,14 +37,35 @@ def path(url: Column) -> Column:
 
 
 def _page(url: Column) -> Column:
-    """A URL without its fragment: the page that it leads to."""
-    return F.substring_index(url, "#", 1)
+    """The page that a URL leads to: without its fragment, A-Z in scheme and host in lower case."""
+    page = F.substring_index(url, "#", 1)
+    site = F.regexp_extract(page, _SITE, 0)
+    lower = F.translate(site, string.ascii_uppercase, string.ascii_lowercase)
+    return F.concat(lower, F.substr(page, F.length(site) + 1))
+
+
+def _without_dots(target: Column) -> Column:
+    """A path from the root, and what follows it, with its ``.`` and ``..`` steps taken."""
+    whole = F.regexp_extract(target, "^[^?#]*", 0)
+    steps = F.split(F.substr(whole, F.lit(2)), "/")
+    taken = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    # A last step of dots leads to a folder.
+    folder = F.when(F.element_at(steps, -1).isin(".", ".."), F.array(F.lit(""))).otherwise(
+        F.array().cast("array<string>")
+    )
+    return F.concat(F.lit("/"), F.array_join(F.concat(taken, folder), "/"), F.substr(target, F.length(whole) + 1))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
     """(source, target) of the canonical link and the refresh redirect in each page's HTML.
 
-    Targets may be absolute or start with ``//`` or ``/``; others are left out.
+    Relative targets start from the page's folder. Targets such as ``mailto:`` that are no pages are left out.
     """
     targets = F.array(
         F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), _HREF, 1),
@@ -52,10 +74,17 @@ def page_links(pages: DataFrame) -> DataFrame:
     found = pages.select("url", F.explode(targets).alias("to")).where("url is not null and `to` != ''")
     target = F.regexp_replace("to", "&amp;", "&")
     scheme = F.substring_index("url", "://", 1)
+    site = F.concat(scheme, F.lit("://"), host(F.col("url")))
+    own = path(F.col("url"))
+    folder = F.concat(F.lit("/"), F.regexp_extract(own, "^/(.*/)?", 1))
     absolute = (
-        F.when(target.contains("://"), target)
+        F.when(target.rlike(_SITE), target)
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") | ~F.col("url").rlike(_SITE), None)
         .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
-        .when(target.startswith("/"), F.concat(scheme, F.lit("://"), host(F.col("url")), target))
+        .when(target.startswith("/"), F.concat(site, _without_dots(target)))
+        .when(target.startswith("?"), F.concat(site, own, target))
+        .when(target.startswith("#"), F.col("url"))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, target))))
     )
     return found.select(F.col("url").alias("source"), absolute.alias("target")).where("target is not null")
 

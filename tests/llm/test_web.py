@@ -160,6 +160,28 @@ def test_links_from_html(corpus_session):
     }
 
 
+def test_relative_links_and_capitals_in_hosts(corpus_session):
+    targets = {
+        "next.html": "http://a.org/x/next.html",
+        "./next.html?u=http://b.org/": "http://a.org/x/next.html?u=http://b.org/",
+        "../up/": "http://a.org/up/",
+        "../../..": "http://a.org/",
+        "/y/../z": "http://a.org/z",
+        "?page=2": "http://a.org/x/page?page=2",
+        "mailto:b": None,
+    }
+    rows = [("http://a.org/x/page?q=/1", f'<link rel="canonical" href="{target}">') for target in targets]
+    rows.append(("http://c.org", '<link rel="canonical" href="d">'))
+    table = corpus_session.createDataFrame(rows, "url string, html string")
+    found = sorted(r.target for r in urls.page_links(table).collect())
+    assert found == sorted([*filter(None, targets.values()), "http://c.org/d"])
+
+    links = [("HTTP://w.org/", "http://A.net/es/1")]
+    rows = [(1, "http://W.org/#top"), (2, "http://w.org/P"), (3, "http://w.org/")]
+    found = {i: v[3] for i, v in verdicts(corpus_session, rows, links).items()}
+    assert found == {1: "block", 2: "allow", 3: "block"}
+
+
 def exact(vectors: dict, query: int, count: int) -> list:
     own = np.array(vectors[query], np.float32).astype(float)
     scored = [(-float(np.array(v, np.float32).astype(float) @ own), i) for i, v in vectors.items() if i != query]
