@@ -13,7 +13,21 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import bpe, decontamination, grammar, language, neighbours, pages, pii, similarity, unigram, urls
+from martwright.llm import (
+    bpe,
+    decontamination,
+    divergence,
+    grammar,
+    language,
+    line_quality,
+    neighbours,
+    pages,
+    periodic,
+    pii,
+    similarity,
+    unigram,
+    urls,
+)
 from martwright.llm.batches import ship_package
 from martwright.sources import storage
 from martwright.sources.tables import table_path
@@ -128,3 +142,40 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours, by inner product, of every vector whose id is divisible by 20."""
     return neighbours.nearest(_read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
+
+
+def repeated_word_runs(documents: DataFrame) -> DataFrame:
+    """Number, strongest and digests of the runs of repeated words in each document.
+
+    The strongest run has the greatest length for its period; of equal ones the first counts, then
+    the one with the shortest period. ``runs_sha256`` is taken over a line for each run,
+    ``collapsed_sha256`` over the text without the repeats.
+    """
+    ship_package(documents.sparkSession)
+    stronger = lambda run, best: run["length"] * best["period"] > best["length"] * run["period"]
+    strongest = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(stronger(run, best), run).otherwise(best))
+    line = lambda run: F.concat_ws(",", *(run[c].cast("string") for c in ("start", "length", "period")))
+    found = periodic.collapse_runs(documents.select("doc_id", "text")).withColumn("best", strongest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and the terms each of them prefers."""
+    return divergence.audit(_read(spark, folder, "documents"))
+
+
+def document_line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is running text once its menus, notices and other bad lines are gone."""
+    judged = line_quality.judge(_read(spark, folder, "documents").select("doc_id", "text"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
