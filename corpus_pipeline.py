@@ -22,9 +22,9 @@ LEAST_CONFIDENCE = 0.4
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are text in a language which the corpus has labels for."""
     ship_package(spark)
-    judged = language.identify(docs, language.train(docs))
+    judged = language.identify(docs.select("text", F.struct("*").alias("row")), language.train(docs))
     wanted = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_CONFIDENCE)
-    return judged.where(wanted).select(*docs.columns)
+    return judged.where(wanted).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by surrogates under a key that is drawn for this run and kept nowhere."""
-    replaced = pii.replace_personal_data(docs, secrets.token_hex(32))
-    return replaced.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    replaced = pii.replace_personal_data(docs.select("text", others), secrets.token_hex(32))
+    replaced = replaced.select("text", "others.*").withColumn("n_chars", F.length("text").cast("long"))
+    return replaced.select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

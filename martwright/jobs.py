@@ -16,7 +16,18 @@ from pyspark.sql import functions as F
 
 from martwright import schemas
 from martwright.functions.snapshot import run_date_key, snapshot_key as snapshot_key_of
-from martwright.operators import changes, marts, payment_files, quality, revenue, staging, status_feed
+from martwright.operators import (
+    as_of,
+    changes,
+    double_payments,
+    marts,
+    payment_files,
+    quality,
+    revenue,
+    staging,
+    status_feed,
+    storage_expiry,
+)
 from martwright.operators.sql import ORDER_HISTORY_TEXT, sql_over_frames as run_sql
 from martwright.plans import materialize, pipeline
 from martwright.plans.daily_run import daily_run
@@ -297,6 +308,18 @@ def customers_mart_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.customers_mart_changes(old, new)
 
 
+def orders_mart_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that are new, gone or changed between the orders marts of two exports."""
+    old, new = (pipeline.build_unstored(i)["orders"] for i in (pipeline.raw_inputs(spark, folder), pipeline.later_inputs(spark, folder)))
+    return changes.orders_mart_changes(old, new)
+
+
+def double_payment_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments that were probably entered twice, each with the one entered before it."""
+    (raw,) = _read(spark, folder, "raw_payments")
+    return double_payments.double_payment_candidates(raw)
+
+
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     from martwright.operators import retention
 
@@ -348,9 +371,29 @@ def status_updates_unknown_order(spark: SparkSession, folder: str) -> DataFrame:
     return status_feed.status_updates_unknown_order(_feed(spark, folder), o)
 
 
+def order_status_at_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment that arrived by file, with the status its order had that day."""
+    parsed = payment_files.parse_payment_files(_payment_files(spark, folder))
+    return as_of.order_status_at_payment(parsed, _feed(spark, folder))
+
+
+def time_to_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """By month of order, the share of orders completed within each number of days."""
+    (o,) = _read(spark, folder, "raw_orders")
+    return as_of.time_to_completion(o, _feed(spark, folder))
+
+
 # Storage policies ----------------------------------------------------------------
 
 
+def stored_table_expiry(
+    spark: SparkSession, folder: str, listed_at: dt.datetime = dt.datetime(2021, 2, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Replaced copies and folded batches that are old enough to delete, with their size."""
+    commits, files = _read(spark, folder, "storage_commits", "storage_files")
+    return storage_expiry.stored_table_expiry(commits, files, listed_at)
+
+
 def raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
     root = storage.new_location(spark, "raw")
     stored = {}

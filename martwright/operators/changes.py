@@ -1,10 +1,14 @@
-"""How the customers mart changed between two exports."""
+"""How the marts changed between two exports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.status import normalize_status, stage_rank
+from martwright.operators.marts import orders_mart_sql
+from martwright.schemas import ORDER_STAGES
+
 OLD, NEW = 1, 2
 
 
@@ -58,3 +62,50 @@ SELECT d.customer_id,
     o.n AS old_number_of_orders, w.n AS new_number_of_orders, o.v AS old_lifetime_value, w.v AS new_lifetime_value
 FROM (SELECT DISTINCT customer_id FROM differing) d LEFT JOIN o USING (customer_id) LEFT JOIN w USING (customer_id)
 """
+
+
+def orders_mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per order id whose distinct rows differ between two orders marts.
+
+    Where an order has several statuses in a mart, its latest stage is given, then the greatest text.
+    """
+    rows = old.withColumn("side", F.lit(OLD)).unionByName(new.withColumn("side", F.lit(NEW)))
+    distinct = rows.groupBy(*old.columns).agg(F.bit_or("side").alias("sides"))
+    status = F.struct(stage_rank(normalize_status("status")).alias("rank"), "status")
+    shown = F.when(F.col("status").isNotNull(), status)
+    on = lambda side, value: F.max(F.when(F.col("sides").bitwiseAND(side) != 0, value))
+    per_id = distinct.groupBy("order_id").agg(
+        F.bit_or("sides").alias("id_sides"),
+        F.bool_or(F.col("sides") != OLD | NEW).alias("differs"),
+        *(on(side, shown).alias(f"{label}_shown") for label, side in (("old", OLD), ("new", NEW))),
+        *(on(side, F.col("amount")).alias(f"{label}_amount") for label, side in (("old", OLD), ("new", NEW))),
+    )
+    change = F.when(F.col("id_sides") == NEW, "added").when(F.col("id_sides") == OLD, "removed").otherwise("changed")
+    return per_id.where("differs").select(
+        "order_id",
+        change.alias("change"),
+        F.col("old_shown.status").alias("old_status"),
+        F.col("new_shown.status").alias("new_status"),
+        "old_amount",
+        "new_amount",
+    )
+
+
+_RANK_SQL = "coalesce(list_position({stages}, lower(trim(status))), 0)".format(stages=list(ORDER_STAGES))
+_ORDER_SIDE_SQL = """
+SELECT order_id, any_value(amount) AS amount,
+       first(status ORDER BY status IS NULL, {rank} DESC, status DESC) AS status
+FROM {rows} GROUP BY order_id
+"""
+
+ORDERS_MART_CHANGES_SQL = f"""
+WITH old_rows AS (SELECT DISTINCT * FROM ({orders_mart_sql()})),
+new_rows AS (SELECT DISTINCT * FROM ({orders_mart_sql(orders='later_orders', payments='later_payments')})),
+differing AS (SELECT DISTINCT order_id FROM (
+    (FROM old_rows EXCEPT FROM new_rows) UNION ALL (FROM new_rows EXCEPT FROM old_rows))),
+o AS ({_ORDER_SIDE_SQL.format(rank=_RANK_SQL, rows='old_rows')}),
+n AS ({_ORDER_SIDE_SQL.format(rank=_RANK_SQL, rows='new_rows')})
+SELECT d.order_id, CASE WHEN o.order_id IS NULL THEN 'added' WHEN n.order_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.status AS old_status, n.status AS new_status, o.amount AS old_amount, n.amount AS new_amount
+FROM differing d LEFT JOIN o USING (order_id) LEFT JOIN n USING (order_id)
+"""

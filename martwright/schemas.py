@@ -113,7 +113,18 @@ LATER_TABLES = {
     "later_orders": LATER_ORDERS,
     "later_payments": RAW_PAYMENTS,
 }
-READABLE_TABLES = {**INPUT_TABLES, **LATER_TABLES}
+# The log of commits to stored tables, and the files found in the storage.
+STORAGE_TABLES = {
+    "storage_commits": _struct(
+        ("commit_id", T.LongType()),
+        ("location", T.StringType()),
+        ("kind", T.StringType()),
+        ("folded_through", T.LongType()),
+        ("committed_at", T.TimestampType()),
+    ),
+    "storage_files": _struct(("path", T.StringType()), ("commit_id", T.LongType()), ("size_bytes", T.LongType())),
+}
+READABLE_TABLES = {**INPUT_TABLES, **LATER_TABLES, **STORAGE_TABLES}
 
 # The eight tables of the pipeline, in build order.
 PIPELINE_TABLES = {

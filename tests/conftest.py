@@ -13,7 +13,10 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-INPUTS = ["raw_customers", "raw_orders", "raw_payments", "payment_files", "order_status_updates"]
+INPUTS = [
+    *("raw_customers", "raw_orders", "raw_payments", "payment_files", "order_status_updates"),
+    *("later_customers", "later_orders", "later_payments", "storage_commits", "storage_files"),
+]
 
 
 @pytest.fixture(scope="session")
