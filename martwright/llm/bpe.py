@@ -31,6 +31,8 @@ from martwright.llm.batches import add_columns, held
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+# The library's split fails on very long white space; texts with so much of it are split here.
+LONG_BLANK = regex.compile(r"\s{10000}")
 # Encoded pieces in each of the two generations that a worker remembers.
 REMEMBERED = 200_000
 
@@ -111,6 +113,7 @@ class Vocabulary:
             if (start := next((t for t in starts if t is not None), None)) is not None:
                 self.shorter[i] = start
 
+        self.longest = max(map(len, self.spelling))
         sizes = np.array([len(s) for s in self.spelling], dtype=np.int64)
         self.sizes = sizes
         self.offsets = np.concatenate([[0], np.cumsum(sizes)])[:-1]
@@ -171,7 +174,7 @@ class Vocabulary:
 
     def _longest(self, letters: str, at: int) -> int:
         """The longest token that starts at a position; there is one, as every byte is a token."""
-        return next(self.matcher.iter_long(letters, at))[1]
+        return next(self.matcher.iter_long(letters[at : at + self.longest]))[1]
 
     def encode(self, text: str) -> np.ndarray:
         """All ids of a text; added tokens in it keep their own id."""
@@ -271,7 +274,7 @@ class LibraryEncoder:
         return True
 
     def __call__(self, text: str) -> np.ndarray:
-        if any(token in text for token in self.own.added) or not self._familiar(text):
+        if any(token in text for token in self.own.added) or LONG_BLANK.search(text) or not self._familiar(text):
             return self.own.encode(text)
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4")
 

@@ -30,6 +30,8 @@ from martwright.llm.words import combine, word_hashes
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 5, 6, 7), (0, 1, 3, 6, 8, 9), (0, 1, 2, 4, 8, 10))
 # Words of an item that must lie in a document side by side, and the share of them that must agree.
 PASSAGE_WORDS = 13
+# Items shorter than this are everyday phrases; they only count where they are the whole document.
+PHRASE_WORDS = 8
 AGREEMENT = 0.8
 # Texts with fewer words have no window that a mask fits in.
 SHORTEST_WINDOW = min(mask[-1] for mask in MASKS) + 1
@@ -162,7 +164,8 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``benchmark`` has item_id and text. ``start`` is the word of the document that the comparison
     begins at, ``n_words`` the length of the longest passage of which 80 % of the words agree, ``n_equal``
     the number of equal words in the whole comparison. Passages have 13 words or more; a shorter item
-    must occur as a whole, word for word. Null and empty texts and rows with a null id take no part.
+    must occur as a whole, word for word, and one of less than ``PHRASE_WORDS`` words must be the whole
+    document. Null and empty texts and rows with a null id take no part.
     Repeated ids are judged together.
     """
     items = keep(
@@ -199,6 +202,7 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         lines.join(items.select(F.col("id").alias("item_id"), F.col("words").alias("theirs")), "item_id")
         .join(candidates.select(F.col("id").alias("doc_id"), F.col("words").alias("ours")), "doc_id")
         .where(length >= F.least(F.lit(PASSAGE_WORDS), F.size("theirs")))
+        .where((F.size("theirs") >= PHRASE_WORDS) | (F.size("ours") == F.size("theirs")))
         .select(
             "doc_id",
             "item_id",

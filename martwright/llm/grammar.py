@@ -40,7 +40,7 @@ from martwright.llm.batches import slices
 SHARD_IDS = 1_000_000
 # A pair becomes a rule if at least so many of its occurrences in the shard can be replaced.
 MIN_REPLACED = 6
-# Rounds end when one shortens the sequence by less than this share.
+# When a round shortens the sequence by less than this share, the frequent pairs left are replaced one by one.
 MIN_GAIN = 0.02
 # Size of the table that counts pairs; this one stays in a processor's cache.
 SLOT_BITS = 18
@@ -59,6 +59,52 @@ SHARDS = T.StructType(
 )
 
 
+def _replace_rest(symbols: np.ndarray, final: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray]:
+    """Replace pairs until none has enough occurrences left that can be replaced; the shorter sequence and the rules.
+
+    Only the places of frequent pairs are looked at. A replacement makes new pairs around it, and as they have a
+    new symbol in them, all their places are known.
+    """
+    size = len(symbols)
+    symbols, final = symbols.astype(np.uint64), np.append(final, True)
+    after, before = np.arange(1, size + 1), np.arange(-1, size)
+    alive, weight = np.ones(size, bool), np.zeros(size + 1, np.int64)
+    known_places = np.zeros(size, bool)
+    places = np.flatnonzero(~final[:-1])
+    rules = [np.empty((0, 2), np.uint32)]
+    while len(places):
+        pair = (symbols[places] << np.uint64(32)) | symbols[after[places]]
+        found, which, count = np.unique(pair, return_inverse=True, return_counts=True)
+        often = count[which] >= MIN_REPLACED
+        places, which = places[often], which[often]
+        weight[places] = count[which]
+        # Of overlapping pairs the heaviest is replaced, of equal ones the first.
+        best = (weight[places] > weight[before[places]]) & (weight[places] >= weight[after[places]])
+        weight[places] = 0
+        enough = np.bincount(which[best], minlength=len(found)) >= MIN_REPLACED
+        best &= enough[which]
+        if not best.any():
+            break
+        number = known + np.cumsum(enough) - 1
+        made = found[enough]
+        rules.append(np.stack([made >> np.uint64(32), made & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
+        known += len(made)
+
+        at, gone = places[best], after[places[best]]
+        symbols[at] = number[which[best]]
+        final[at] = final[gone]
+        after[at] = after[gone]
+        before[after[at]] = at
+        alive[gone] = False
+        known_places[places] = True
+        new = before[at][before[at] >= 0]
+        new = new[~known_places[new]]
+        known_places[places] = False
+        places = np.concatenate([places, np.unique(new)])
+        places = places[alive[places] & ~final[places]]
+    return symbols[alive].astype(np.uint32), np.concatenate(rules)
+
+
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """Terminals, rules, spans and symbols of a sequence of ids that is cut at ``ends``."""
     symbols = ids.astype(np.uint32)
@@ -104,6 +150,9 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[int, np.ndarray, np.nda
         if len(at) < MIN_GAIN * len(stays):
             break
 
+    symbols, added = _replace_rest(symbols, final, known)
+    rules.append(added)
+    known += len(added)
     spans = np.ones(known, dtype=np.uint32)
     first = terminals
     for added in rules:

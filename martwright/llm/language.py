@@ -9,11 +9,11 @@ language is the one under which its words are most likely.
 from __future__ import annotations
 
 import pickle
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from martwright.llm.batches import add_columns, held, keep
 
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 LONGEST_GROUP = 5
 # The model learns from about so many labelled documents of each language, chosen by a hash of the id.
 DOCUMENTS_PER_LANGUAGE = 4_000

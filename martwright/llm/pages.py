@@ -42,7 +42,7 @@ TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption
 ENDS_P = BLOCKS - {"body", "html", "tbody", "thead", "tfoot", "tr", "caption"}
 ENDS_OWN_KIND = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 
-NOT_ARTICLE = frozenset("nav footer aside form button select menu dialog head".split())
+NOT_ARTICLE = frozenset("nav footer aside button select menu dialog head".split())
 # Words in class names, ids and roles of elements that mostly lie beside the article.
 BESIDE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
@@ -50,6 +50,11 @@ BESIDE = frozenset(
     "navigation newsletter notice notices pagination popup promo promoted recommended related search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Within an article, a name says so only if it has no other words than these besides.
+NEUTRAL = frozenset(
+    "area articles bar block box container content group inner item items left link links list main outer panel "
+    "posts right section top bottom widget wrap wrapper".split()
+)
 # A page may head its article with these, so they only count as beside it elsewhere.
 PAGE_HEAD = frozenset(["header"])
 # Readers may write more than the author.
@@ -113,7 +118,12 @@ def _open(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     hidden = "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style", "")) is not None
     beside = parent.beside or hidden or tag in NOT_ARTICLE or tag in PAGE_HEAD and not parent.within
     name = " ".join((classes, attributes.get("id", ""), attributes.get("role", "")))
-    words = {w.lower() for w in NAME_PARTS.findall(name)} & (BESIDE if parent.within else BESIDE | PAGE_HEAD)
+    named_parts = [{w.lower() for w in NAME_PARTS.findall(n)} for n in name.split()]
+    if parent.within == 2:
+        named_parts = [parts for parts in named_parts if parts <= BESIDE | NEUTRAL]
+    words = set().union(*named_parts) & (BESIDE if parent.within else BESIDE | PAGE_HEAD)
+    if tag == "form":  # some pages lie in a form as a whole
+        words.add(tag)
     named = Named(frozenset(words), path, parent.named) if words else parent.named
     within = {"article": 2, "main": 1}.get(tag, 0)
     # Comments are often marked up as articles of their own.

@@ -38,13 +38,26 @@ SYLLABLES = {
 }
 
 _TITLE = "(?:" + "|".join(TITLES["male"] + TITLES["female"]) + r")\.?"
+_CALLS = "(?:[Cc]all|[Tt]el|[Tt]elephone|[Pp]hone|[Ff]ax|[Cc]ell|[Mm]obile|[Dd]ial|[Nn]umber|[Tt]elefon|[Tt]él|[Tt]eléfono)"
+# Card numbers have 16 digits, or another length behind the first digits of the brands that use it.
+_CARDS = (
+    r"\d{4}(?:[ -]?\d{4}){3}",
+    r"3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
+    r"3[0689]\d\d[ -]?\d{6}[ -]?\d{4}",
+    r"4\d{12}",
+    r"6\d{3}(?:[ -]?\d{4}){3}[ -]?\d{1,3}",
+)
 _PHONES = (
     # International numbers in any grouping; those of North America have ten digits after the 1.
     r"\+1(?:[ .()/-]{0,2}\d){10}",
     r"\+\d(?:[ .()/-]{0,2}\d){7,14}",
-    r"(?:1[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}",
-    # With few separators or none, only digits that a number can have there. A point could be a decimal one.
-    r"(?:1[ -]?)?(?:\([2-9]\d\d\)|[2-9]\d\d)[ -]?[2-9]\d\d[ -]?\d{4}",
+    # The last group has four digits, as groups of three are how other large numbers are written.
+    r"(?:1[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{4}",
+    # With few separators, only digits that a number can have there. A point could be a decimal one.
+    r"(?:1[ -]?)?(?:\([2-9]\d\d\)[ -]?|[2-9]\d\d[ -])[2-9]\d\d[ -]?\d{4}",
+    r"(?:1[ -]?)?[2-9]\d\d[ -]?[2-9]\d\d[ -]\d{4}",
+    # Ten digits in a row are a phone number where the text says so.
+    r"(?<=" + _CALLS + r"\W{1,3})1?[2-9]\d\d[2-9]\d{6}",
     r"0[1-9](?<between>[ .-]?)\d\d(?:\k<between>\d\d){3}",
     r"0\d{2,4}[ /-]\d{6,8}",
 )
@@ -52,9 +65,10 @@ _PHONES = (
 PATTERNS = {
     EMAIL: r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     IP_ADDRESS: r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
-    CARD: r"(?<![\w.+-])\d{4}(?:(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[ -]\d{6}[ -]\d{4,5})(?!\w)",
+    CARD: r"(?<![\w.+-])(?:" + "|".join(_CARDS) + r")(?!\w)",
     PHONE: r"(?<![\w.+-])(?:" + "|".join(_PHONES) + r")(?!\w)",
-    SECRET: r"(?<!\w)(?=[A-Za-z_]*+\d)(?=\d*+[A-Za-z_])\w{20,}+",
+    # Names in programs are words joined by underscores, so a secret is without them.
+    SECRET: r"(?<![A-Za-z0-9])(?=[A-Za-z]*+\d)(?=\d*+[A-Za-z])[A-Za-z0-9]{20,}+(?!\w)",
     IDENTITY: r"(?<![\w.+-])\d{3}-\d{2}-\d{4}(?!\w)",
     NAME: r"(?<![\p{L}\p{M}])" + _TITLE + r" \p{Lu}[\p{L}\p{M}'-]++(?: \p{Lu}[\p{L}\p{M}'-]++)?",
 }

@@ -45,6 +45,8 @@ MOST_MATCHES = 16
 COMPARISON_COST = 20.0
 # Shingles in a block of sets that are compared together.
 BLOCK_SHINGLES = 200_000
+# Bits that mark ids in ``_probably_in``: eight megabytes.
+FILTER_BITS = 26
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -245,6 +247,29 @@ def _whole_sets(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("doc_id", "set_key", "text").mapInArrow(run, SETS)
 
 
+def _probably_in(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` without most of those whose doc_id is not among ``ids``, and without moving any.
+
+    The ids are marked in a bit table of at most 2^FILTER_BITS bits, however many they are. It is sent to
+    the documents, so only those that pass have to be joined with ``ids`` for the exact answer.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
+    marks = ids.select(place.alias("place")).select(
+        F.bitmap_bucket_number("place").alias("bucket"), F.bitmap_bit_position("place").alias("bit")
+    )
+    table = marks.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    byte = F.conv(F.hex(F.expr("substring(marks, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    placed = documents.withColumn("place", place).select(
+        *documents.columns, F.bitmap_bucket_number("place").alias("bucket"), F.bitmap_bit_position("place").alias("bit")
+    )
+    marked = F.expr("bit % 8").cast("int")
+    return (
+        placed.join(F.broadcast(table), "bucket")
+        .where(byte.bitwiseAND(F.call_function("shiftleft", F.lit(1), marked)) != 0)
+        .select(*documents.columns)
+    )
+
+
 def _frequencies(sets: DataFrame) -> np.ndarray:
     """Estimated number of sets for each cell of shingles, summed in two steps of a few megabytes a row."""
     schema = T.StructType([T.StructField("counts", T.BinaryType())])
@@ -481,7 +506,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         "distinct_sets",
     )
     open_sets = groups.where("open").select(F.col("first_id").alias("doc_id"), "set_key")
-    sets = keep(_whole_sets(documents.select("doc_id", "text").join(open_sets, "doc_id"), width), "sets")
+    wanted = _probably_in(documents.select("doc_id", "text"), open_sets)
+    sets = keep(_whole_sets(wanted.join(open_sets, "doc_id"), width), "sets")
     joined = connected(_links(sets, percent), "a", "b")
     component = groups.join(joined, groups.first_id == joined.node, "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component")

@@ -158,7 +158,8 @@ def test_short_benchmark_items_count_as_a_whole(corpus_session, documents):
         [(n, " ".join(item)) for n, item in items.items()], "item_id long, text string"
     )
     found = {r.doc_id: (r["items"], r.n_words) for r in decontamination.contaminated(documents(rows), benchmark).collect()}
-    assert found == {i + n: ([n], n) for n in items for i in (0, 100)}
+    # Phrases of less than eight words are found in ordinary texts, so they must be the whole document.
+    assert found == {12: ([12], 12)} | {100 + n: ([n], n) for n in items}
 
 
 def test_masks_hit_every_passage_that_counts():
