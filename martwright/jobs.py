@@ -10,6 +10,7 @@ checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +19,17 @@ from martwright import schemas
 from martwright.functions.snapshot import run_date_key, snapshot_key as snapshot_key_of
 from martwright.operators import (
     as_of,
+    change_points,
     changes,
     double_payments,
     marts,
+    payer_sketches,
     payment_files,
     quality,
     revenue,
     staging,
     status_feed,
+    status_paths,
     storage_expiry,
 )
 from martwright.operators.sql import ORDER_HISTORY_TEXT, sql_over_frames as run_sql
@@ -320,6 +324,24 @@ def double_payment_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return double_payments.double_payment_candidates(raw)
 
 
+def refund_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each refund with the payments it gives back, and refunded money that was never paid."""
+    (raw,) = _read(spark, folder, "raw_payments")
+    return double_payments.refund_allocation(raw)
+
+
+def paying_customers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many customers paid in every span of months, answered from stored monthly summaries."""
+    o, p = _read(spark, folder, "raw_orders", "raw_payments")
+    return payer_sketches.paying_customers_by_period(_stored(payer_sketches.monthly_payers(o, p), "monthly_payers"))
+
+
+def revenue_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady daily revenue for each payment method."""
+    _, o, p = _staged(spark, folder)
+    return change_points.revenue_change_points(marts.orders_mart(o, p))
+
+
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     from martwright.operators import retention
 
@@ -377,6 +399,16 @@ def order_status_at_payment(spark: SparkSession, folder: str) -> DataFrame:
     return as_of.order_status_at_payment(parsed, _feed(spark, folder))
 
 
+def status_path_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Common sequences of statuses; the orders that go against one are stored beside the report."""
+    root = storage.new_location(spark, "status_paths")
+    names = itertools.count()
+    keep = lambda df: storage.store(df, f"{root}/step-{next(names)}")
+    report, against = status_paths.status_path_patterns(order_status_history(spark, folder), keep)
+    storage.write_table(against, f"{root}/orders_against")
+    return report
+
+
 def time_to_completion(spark: SparkSession, folder: str) -> DataFrame:
     """By month of order, the share of orders completed within each number of days."""
     (o,) = _read(spark, folder, "raw_orders")

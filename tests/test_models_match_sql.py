@@ -10,7 +10,18 @@ import pytest
 from martwright import jobs
 from martwright.functions import snapshot
 from martwright.plans import pipeline
-from martwright.operators import marts, payment_files, quality, revenue, staging, status_feed
+from martwright.operators import (
+    as_of,
+    changes,
+    double_payments,
+    marts,
+    payment_files,
+    quality,
+    revenue,
+    staging,
+    status_feed,
+    storage_expiry,
+)
 from martwright.streaming import status_stream
 from tests.conftest import assert_same_as_sql
 
@@ -77,6 +88,12 @@ CASES = {
     "raw_ingest": (jobs.raw_ingest, pipeline.RAW_ROW_COUNTS_SQL),
     "full_refresh_build": (jobs.full_refresh_build, pipeline.PIPELINE_ROW_COUNTS_SQL),
     "orders_mart_current_status": (jobs.orders_mart_current_status, status_feed.ORDERS_MART_CURRENT_STATUS_SQL),
+    "order_status_at_payment": (jobs.order_status_at_payment, as_of.ORDER_STATUS_AT_PAYMENT_SQL),
+    "time_to_completion": (jobs.time_to_completion, as_of.TIME_TO_COMPLETION_SQL),
+    "stored_table_expiry": (jobs.stored_table_expiry, storage_expiry.STORED_TABLE_EXPIRY_SQL),
+    "double_payment_candidates": (jobs.double_payment_candidates, double_payments.DOUBLE_PAYMENT_CANDIDATES_SQL),
+    "refund_allocation": (jobs.refund_allocation, double_payments.REFUND_ALLOCATION_SQL),
+    "orders_mart_changes": (jobs.orders_mart_changes, changes.ORDERS_MART_CHANGES_SQL),
     "snapshot_key": (jobs.snapshot_key, snapshot.SNAPSHOT_KEYS_SQL),
     "csv_indexed_export": (jobs.csv_indexed_export, jobs.CUSTOMERS_INDEXED_EXPORT_SQL),
 }

@@ -17,7 +17,7 @@ from martwright import schemas
 from martwright.operators import payment_files as pf
 from martwright.operators import status_feed
 from martwright.schemas import ORDER_STATUS_UPDATES, PAYMENT_FILES, RAW_PAYMENTS
-from martwright.streaming import changelog, mart_stream, payment_stream, status_stream
+from martwright.streaming import changelog, mart_stream, order_watch, payment_stream, status_stream
 from tests.conftest import rows_of
 
 
@@ -221,3 +221,41 @@ def test_customers_mart_stream(spark, root):
         for r in mart.collect()
     ) == [(1, day, 1, 0.07), (1, day, 1, 0.07), (2, None, 1, None), (3, day, 1, 0.99)]
     assert spark.read.parquet(f"{root}/store/payments/quarantine").count() == 1
+
+
+def test_stalled_orders_are_reported_and_taken_back(spark, root):
+    source, store = f"{root}/source", f"{root}/store"
+    arrivals = [
+        [(1, "placed", _t(1), _t(1)), (2, "placed", _t(1), _t(1)), (3, "completed", _t(1), _t(1))],
+        [(9, None, _t(20), _t(20))],  # nothing new of the others, but time has passed
+        [(1, "Shipped", _t(2), _t(28)), (2, "placed", _t(5), _t(28))],  # order 1 had moved on to another open stage
+        [(1, "completed", _t(3), _t(29))],
+    ]
+    found = []
+    for k, rows in enumerate(arrivals):
+        _land(spark, rows, ORDER_STATUS_UPDATES, f"{source}/arrival={k}")
+        stalled = order_watch.run_stalled_orders(spark, source, store)
+        found.append({(r.order_id, r.status, r.since.day, r.days_in_stage) for r in stalled.collect()})
+    assert found == [
+        set(),
+        {(1, "placed", 1, 19), (2, "placed", 1, 19)},
+        {(1, "shipped", 2, 26), (2, "placed", 1, 27)},
+        {(2, "placed", 1, 28)},
+    ]
+
+
+def test_unpaid_orders_are_taken_back_when_paid(spark, root):
+    orders, lines, store = (f"{root}/{name}" for name in ("orders", "lines", "store"))
+    row = lambda i, customer, day, loaded: (i, customer, None, "placed", _t(day), _t(loaded))
+    arrivals = [
+        ([row(1, 10, 1, 1), row(2, 20, 1, 1), row(3, 30, 1, 1)], [("f/20240301/a.csv", 1, "7,4,coupon,5")]),
+        ([row(1, 11, 2, 9), row(4, 40, 1, 9), row(5, 50, 20, 20)], [("f/20240302/a.csv", 1, "8,2,coupon,0")]),
+    ]
+    exported = spark.createDataFrame([(1, 3, "coupon", 5), (2, None, "coupon", 5)], RAW_PAYMENTS)
+    found = []
+    for k, (received, paid) in enumerate(arrivals):
+        _land(spark, received, schemas.LATER_ORDERS, f"{orders}/arrival={k}")
+        _land(spark, paid, PAYMENT_FILES, f"{lines}/arrival={k}")
+        unpaid = order_watch.run_unpaid_orders(spark, orders, lines, store, exported, _t(30))
+        found.append({(r.order_id, r.customer_id, r.placed_at.day, r.due_at.day) for r in unpaid.collect()})
+    assert found == [{(1, 10, 1, 15), (2, 20, 1, 15)}, {(1, 11, 1, 15)}]
