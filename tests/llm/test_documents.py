@@ -270,3 +270,19 @@ def test_surrogates_stay_distinct(corpus_session):
     found = pii.surrogates(corpus_session.createDataFrame(values, "value string"), "key").collect()
     assert len({r.surrogate for r in found}) == len(found) == 600
     assert not {r.surrogate for r in found} & {v for v, in values}
+
+
+def test_clean_numbers_and_identifiers_stay(documents):
+    clean = [
+        "2147483647 is the largest", "a town of 10 000 000 people", "it cost 12.345.678 in all", "ISBN 9780306406157",
+        "at 1700000000000 ms", "def convert_utf8_to_latin1_string(x)",
+    ]
+    found = {r.doc_id: (r.text, r.n_entities) for r in pii.replace_personal_data(documents([*enumerate(clean)]), "key").collect()}
+    assert [found[i] for i in range(len(clean))] == [(text, 0) for text in clean]
+
+
+def test_signs_that_are_no_letters_have_no_language(corpus_session, documents):
+    labelled = corpus_session.createDataFrame([(1, "one two one two", "en"), (2, "un deux un deux", "fr")], "doc_id long, text string, lang string")
+    texts = ["½ ² ① Ⅷ", None, "", "one"]
+    found = {r.doc_id: r.lang_pred for r in language.identify(documents([*enumerate(texts)]), language.train(labelled)).collect()}
+    assert [found[i] for i in range(4)] == ["und", "und", "und", "en"]

@@ -41,3 +41,20 @@ def test_each_stage_takes_effect(corpus_session, tmp_path):
     result = corpus_pipeline.run(corpus_session, folder).collect()
     assert {r.doc_id for r in result} == set(after)
     assert all(r.round_trip and r.n_tokens == len(r.ids) > 0 for r in result)
+
+
+def test_other_columns_stay_and_an_empty_table_passes(corpus_session, tmp_path):
+    schema = f"{COLUMNS}, score double, lang_pred string, n_entities long, component_id long, items string"
+    rng = random.Random(10)
+    text = " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(40))
+    row = (1, f"{text} jane.doe@example.com", "aa", "s", 1, 0.123, "mine", 77, 88, "kept")  # made up for the test
+    folder = str(tmp_path)
+    corpus_session.createDataFrame([(1, "a benchmark item of no importance")], "item_id long, text string").write.parquet(
+        os.path.join(folder, "benchmark.parquet")
+    )
+    for rows in ([row], []):
+        docs = corpus_session.createDataFrame(rows, schema)
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            docs = corpus_pipeline.keep(stage(corpus_session, docs, folder), name)
+            assert [tuple(r)[5:] for r in docs.collect()] == [r[5:] for r in rows]
+        assert corpus_pipeline.token_ids(corpus_session, docs, folder).count() == len(rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -116,3 +117,25 @@ def test_no_documents_make_no_shards(corpus_session, documents, bpe_text):
     location = storage.new_location(corpus_session, "shards")
     grammar.write(documents([]), location, lambda texts: map(bpe.library_encoder(bpe_text), texts))
     assert grammar.read(corpus_session, location).count() == 0
+
+
+def test_very_long_pieces(tokenizers_folder):
+    tokenizer = bpe.read_vocabulary(f"{tokenizers_folder}/byte_bpe_50k.json")
+    encoder = bpe.LibraryEncoder(tokenizer)
+    for text in (" " * 1_000_000 + "end", "ab" * 200_000):
+        ids = encoder(text)
+        assert encoder.own.decode(ids).decode() == text
+        assert (ids == encoder.own.encode(text)).all()
+
+
+def test_no_frequent_pair_is_left():
+    rng = np.random.default_rng(5)
+    ids = rng.zipf(1.3, 60_000).clip(max=3000).astype(np.uint32)
+    ends = np.append(np.arange(500, 60_000, 500), 60_000)
+    terminals, rules, spans, symbols = grammar.compress(ids, ends)
+    shard = grammar.Shard(terminals, rules, spans, symbols)
+    assert (shard._expand(symbols) == ids).all()
+    inner = ~np.isin(shard.ends[:-1], ends) & (symbols[1:] != symbols[:-1])
+    left = Counter(zip(symbols[:-1][inner].tolist(), symbols[1:][inner].tolist()))
+    # Pairs that overlap others may keep a few places that cannot be replaced together.
+    assert max(left.values()) < 2 * grammar.MIN_REPLACED

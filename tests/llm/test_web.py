@@ -213,3 +213,13 @@ def test_equal_and_odd_vectors(corpus_session):
     assert by[70] == [(i, 0.0) for i in (1, 2, 3, 4, 5)]
     assert by[100] == []
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_articles_in_page_forms_and_sections_with_telling_names_stay():
+    text = "A sentence of the article that goes on for a while. " * 4
+    page = f"""<body><form id="aspnet"><div class="menu"><a href="/">Home</a></div><article><h1>Title</h1><p>{text}</p>
+    <section class="related-work"><p>Others have tried this.</p></section>
+    <div class="code-toolbar"><pre>print(1)</pre></div><div class="related-posts"><p>Read this too</p></div>
+    </article></form></body>"""
+    found = [b.text for b in pages.blocks(page)]
+    assert found == ["Title", text.strip(), "Others have tried this.", "print(1)"]
