@@ -446,24 +446,29 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     grouped = keep(
         placed.join(blocks, "cluster")
         .groupBy("cluster", block.alias("block"))
-        .agg(F.collect_list(F.struct("id", "members")).alias("sets")),
+        .agg(F.collect_list(F.struct("id", "members")).alias("sets"), F.sum("size").alias("weight")),
         "blocks",
     )
-    parts = grouped.select("cluster", "block")
-    one, two = (parts.select(F.col("cluster").alias(f"cluster{i}"), F.col("block").alias(f"block{i}")) for i in (1, 2))
-    between = met.join(one, "cluster1").join(two, "cluster2").select("cluster1", "block1", "cluster2", "block2")
+    names = ("cluster", "block", "weight")
+    one, two = (grouped.select(*(F.col(c).alias(f"{c}{i}") for c in names)) for i in (1, 2))
+    ends = [f"{c}{i}" for i in (1, 2) for c in names]
+    between = met.join(one, "cluster1").join(two, "cluster2").select(*ends)
     within = (
         one.join(two.withColumnRenamed("cluster2", "cluster1"), "cluster1")
         .where("block1 < block2")
-        .select("cluster1", "block1", F.col("cluster1").alias("cluster2"), "block2")
+        .withColumn("cluster2", F.col("cluster1"))
+        .select(*ends)
     )
+    # The first block of a pair is sent to the second, so the lighter one goes first.
+    lighter = F.col("weight1") <= F.col("weight2")
+    turned = lambda c, i: F.when(lighter, F.col(f"{c}{i}")).otherwise(F.col(f"{c}{3 - i}")).alias(f"{c}{i}")
+    directed = between.union(within).select(*(turned(c, i) for i in (1, 2) for c in ("cluster", "block")))
     sides = [
         grouped.select(F.col("cluster").alias(f"cluster{i}"), F.col("block").alias(f"block{i}"), F.col("sets").alias(f"sets{i}"))
         for i in (1, 2)
     ]
     pairs = (
-        between.union(within)
-        .join(sides[0], ["cluster1", "block1"])
+        directed.join(sides[0], ["cluster1", "block1"])
         .join(sides[1], ["cluster2", "block2"])
         .select("sets1", "sets2")
     )

@@ -92,7 +92,7 @@ MENU = "Home | News | Sport | Weather | Contact"
 def test_bad_lines_go_and_documents_of_them_are_rejected(corpus_session):
     texts = {
         1: f"{MENU}\n{PROSE}\nAll rights reserved.",
-        2: "\n".join(f"{MENU} {i}" for i in range(9)),
+        2: "\n".join(MENU.replace(" |", f"{i} |") for i in range(9)),
         3: "Too short.",
         4: PROSE.upper(),
         5: "We wrote about the privacy policy of the new library at length, because readers had asked what is kept, "
