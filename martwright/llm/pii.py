@@ -5,9 +5,11 @@ numbers, IPv4 addresses, secrets such as access tokens, and names that follow a
 surrogate made from a secret key: digits stay digits and letters stay letters of the same case,
 separators keep their place, a name keeps its title and gets names of the same gender and script.
 
-The same entity has the same surrogate in every document, so references between texts survive. Different
-entities have different ones: surrogates that clash with each other or with an entity of the corpus
-are drawn again until none does.
+Surrogates belong to what a mention refers to, not to its spelling, so references survive within and between
+texts. A phone or card number counts by its digits, a mail address without regard to capitals, and a person
+by given name and surname: "Mrs. Ada Byron" and "Mrs. Byron's" get the same new surname. Each mention
+keeps its own format. Different entities have different surrogates: those that clash with each other
+or with an entity of the corpus are drawn again until none does.
 """
 
 from __future__ import annotations
@@ -26,8 +28,14 @@ TITLES = {
     "female": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"),
 }
 NAMES = {
-    ("latin", "male"): ("Adam", "Daniel", "Erik", "Felix", "Hugo", "Jonas", "Leo", "Martin", "Oscar", "Simon"),
-    ("latin", "female"): ("Alice", "Clara", "Emma", "Greta", "Hanna", "Julia", "Laura", "Marta", "Nina", "Sofia"),
+    ("latin", "male"): (
+        *("Adam", "Anton", "Bruno", "Carl", "Daniel", "David", "Erik", "Felix", "Hugo", "Ivan", "Jonas", "Julian"),
+        *("Leo", "Lucas", "Marco", "Martin", "Nils", "Oscar", "Pablo", "Paul", "Robert", "Samuel", "Simon", "Victor"),
+    ),
+    ("latin", "female"): (
+        *("Alice", "Anna", "Bianca", "Clara", "Diana", "Elena", "Emma", "Eva", "Greta", "Hanna", "Ida", "Irene"),
+        *("Julia", "Laura", "Lena", "Lucia", "Marta", "Mia", "Nina", "Nora", "Olivia", "Paula", "Sofia", "Vera"),
+    ),
     ("cyrillic", "male"): ("Антон", "Борис", "Виктор", "Егор", "Иван", "Кирилл", "Максим", "Олег", "Павел", "Роман"),
     ("cyrillic", "female"): ("Алина", "Вера", "Дарья", "Елена", "Ирина", "Лидия", "Марина", "Нина", "Ольга", "Софья"),
 }
@@ -73,8 +81,13 @@ PATTERNS = {
     NAME: r"(?<![\p{L}\p{M}])" + _TITLE + r" \p{Lu}[\p{L}\p{M}'-]++(?: \p{Lu}[\p{L}\p{M}'-]++)?",
 }
 ANY = "|".join(PATTERNS.values())
-# A country code, also where no separator follows it.
-COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# What precedes a phone number proper: a country code, also where no separator follows it, or the 0 or 1 that
+# is dialled before numbers of other areas.
+COUNTRY_CODE = r"\+(?:\d{1,3}(?=\D)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+DIALLED_FIRST = r"^(?:" + COUNTRY_CODE + r"(?: ?\(0\))?|1(?=(?:\D*\d){10}$)|\(?0)"
+# Parts of a name get surrogates of their own; given names are told apart by gender.
+SURNAME, GENDERS = "surname", ("male", "female")
+_POSSESSIVE = "'s$"
 
 
 def _drawn(seed: Column, place: Column | int, below: int) -> Column:
@@ -102,23 +115,55 @@ def _pick(options: tuple[str, ...], seed: Column, place: Column | int) -> Column
     return F.element_at(F.array(*map(F.lit, options)), _drawn(seed, place, len(options)) + 1)
 
 
-def _named(value: Column, seed: Column, attempt: Column) -> Column:
-    """A title with new names: as many as there were, of the same gender and script."""
-    title = F.substring_index(value, " ", 1)
-    female = F.regexp_replace(title, r"\.$", "").isin(*TITLES["female"])
-    two = F.size(F.split(value, " ")) > 2
+def _parts(value: Column, kind: Column) -> Column:
+    """What a mention refers to: (kind, form) for each part that gets a surrogate, in its normal form."""
+    number = F.when(kind == PHONE, F.regexp_replace(value, DIALLED_FIRST, "")).otherwise(value)
+    form = (
+        F.when(kind == EMAIL, F.lower(value))
+        .when(kind.isin(PHONE, CARD, IDENTITY), F.regexp_replace(number, r"\D", ""))
+        .otherwise(value)
+    )
+    words = F.split(F.regexp_replace(value, _POSSESSIVE, ""), " ")
+    female = F.regexp_replace(F.get(words, F.lit(0)), r"\.$", "").isin(*TITLES["female"])
+    part = lambda kind, form: F.struct(kind.alias("kind"), form.alias("form"))
+    surname = part(F.lit(SURNAME), F.lower(F.element_at(words, -1)))
+    given = part(F.when(female, "female").otherwise("male"), F.lower(F.get(words, F.lit(1))))
+    return (
+        F.when((kind == NAME) & (F.size(words) > 2), F.array(surname, given))
+        .when(kind == NAME, F.array(surname))
+        .otherwise(F.array(part(kind, form)))
+    )
+
+
+def _in_format(value: Column, kind: Column, made: Column) -> Column:
+    """The surrogates ``made`` for the parts of a mention, written the way the mention is."""
+    first = F.get(made, F.lit(0))
+    before = F.when(kind == PHONE, F.regexp_extract(value, DIALLED_FIRST, 0)).otherwise("")
+    between = F.split(value.substr(F.length(before) + 1, F.length(value)), "[0-9]", -1)
+    digits = F.transform(between, lambda text, i: F.concat(text, F.substring(first, i + 1, F.lit(1))))
+    surname = F.when(value.rlike(r" \p{Lu}{2,}(?:'s)?$"), F.upper(first)).otherwise(F.initcap(first))
+    named = F.concat_ws(" ", F.substring_index(value, " ", 1), F.get(made, F.lit(1)), surname)
+    return (
+        F.when(kind == NAME, F.concat(named, F.regexp_extract(value, _POSSESSIVE, 0)))
+        .when(kind.isin(PHONE, CARD, IDENTITY), F.concat(before, F.array_join(digits, "")))
+        .when((kind == EMAIL) & (value == F.upper(value)), F.upper(first))
+        .otherwise(first)
+    )
+
 
-    def names(script: str) -> Column:
-        # Every new attempt adds a syllable, so there are always names left.
+def _new_name(form: Column, kind: Column, seed: Column, attempt: Column) -> Column:
+    """A surname in lower case, or a given name of the same gender, in the script of ``form``."""
+
+    def name(script: str) -> Column:
+        # Every new attempt adds a syllable or a name, so there are always some left.
         syllables = F.transform(F.sequence(F.lit(3), attempt + 5), lambda i: _pick(SYLLABLES[script], seed, i))
-        surname = F.initcap(F.array_join(syllables, ""))
-        given = F.when(female, _pick(NAMES[script, "female"], seed, 1)).otherwise(
-            _pick(NAMES[script, "male"], seed, 1)
-        )
-        return F.when(two, F.concat(given, F.lit(" "), surname)).otherwise(surname)
+        given = {
+            g: F.array_join(F.transform(F.sequence(F.lit(1), attempt + 1), lambda i: _pick(NAMES[script, g], seed, i)), "-")
+            for g in GENDERS
+        }
+        return F.when(kind == SURNAME, F.array_join(syllables, "")).when(kind == "female", given["female"]).otherwise(given["male"])
 
-    cyrillic = value.rlike(r" \p{IsCyrillic}")
-    return F.concat(title, F.lit(" "), F.when(cyrillic, names("cyrillic")).otherwise(names("latin")))
+    return F.when(form.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
 
 
 def _seed(value: Column, kind: Column, attempt: Column, key: str) -> Column:
@@ -128,36 +173,35 @@ def _seed(value: Column, kind: Column, attempt: Column, key: str) -> Column:
     )
 
 
-def _surrogate(value: Column, kind: Column, attempt: Column, seed: Column) -> Column:
+def _surrogate(form: Column, kind: Column, attempt: Column, seed: Column) -> Column:
     # Addresses and domains are ones that no network uses: 240.0.0.0/4 and names under example.*
     address = F.concat_ws(".", _drawn(seed, 0, 15) + 240, *(_drawn(seed, i, 256) for i in (1, 2, 3)))
-    ending = F.substring_index(value, ".", -1)
+    ending = F.substring_index(form, ".", -1)
     mail = F.concat(
-        _scrambled(F.substring_index(value, "@", 1), seed),
+        _scrambled(F.substring_index(form, "@", 1), seed),
         F.lit("@"),
         *(_pick(SYLLABLES["latin"], seed, i) for i in (125, 126, 127)),
         F.lit(".example."),
         F.when(ending.isin("com", "net", "org"), ending).otherwise("com"),
     )
-    # A country code tells where a number belongs and stays.
-    code = F.regexp_extract(value, COUNTRY_CODE, 0)
-    phone = F.concat(code, _scrambled(value.substr(F.length(code) + 1, F.length(value)), seed))
     # The exchange 555 has no real lines. Later attempts leave it, as it holds only so many numbers.
-    phone = F.when(attempt < 3, F.regexp_replace(phone, r"\d{3}(?=[ .-]?\d{4}$)", "555")).otherwise(phone)
+    phone = _scrambled(form, seed)
+    unused = (attempt < 3) & (F.length(form) == 10)
+    phone = F.when(unused, F.regexp_replace(phone, r"\d{3}(?=\d{4}$)", "555")).otherwise(phone)
     return (
         F.when(kind == EMAIL, mail)
         .when(kind == IP_ADDRESS, address)
         .when(kind == PHONE, phone)
-        .when(kind == NAME, _named(value, seed, attempt))
-        .otherwise(_scrambled(value, seed))
+        .when(kind.isin(SURNAME, *GENDERS), _new_name(form, kind, seed, attempt))
+        .otherwise(_scrambled(form, seed))
     )
 
 
 def _draw(table: DataFrame, key: str) -> DataFrame:
-    """``table`` (value, kind, attempt) with the surrogate of each value at that attempt."""
-    value, kind, attempt = (F.col(c) for c in ("value", "kind", "attempt"))
-    seeded = table.select(value, kind, attempt, _seed(value, kind, attempt, key).alias("seed"))
-    return seeded.select(value, kind, attempt, _surrogate(value, kind, attempt, F.col("seed")).alias("surrogate"))
+    """``table`` (form, kind, attempt) with the surrogate of each form at that attempt."""
+    form, kind, attempt = (F.col(c) for c in ("form", "kind", "attempt"))
+    seeded = table.select(form, kind, attempt, _seed(form, kind, attempt, key).alias("seed"))
+    return seeded.select(form, kind, attempt, _surrogate(form, kind, attempt, F.col("seed")).alias("surrogate"))
 
 
 def _kind(value: Column) -> Column:
@@ -167,23 +211,44 @@ def _kind(value: Column) -> Column:
     return result.otherwise(SECRET)
 
 
-def surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """(value, kind, surrogate) for distinct entities; no two values share a surrogate."""
-    values = keep(entities.distinct().withColumn("kind", _kind(F.col("value"))), "entities")
-    current = keep(_draw(values.withColumn("attempt", F.lit(0)), key), "surrogates")
+def _distinct_surrogates(forms: DataFrame, key: str) -> DataFrame:
+    """(form, kind, surrogate) for distinct (form, kind); no two share a surrogate."""
+    current = keep(_draw(forms.withColumn("attempt", F.lit(0)), key), "surrogates")
+    # Given names alone point to nobody, so those of the corpus may be used again.
+    real = forms.where(~F.col("kind").isin(*GENDERS)).select(F.col("form").alias("surrogate")).distinct()
     while True:
-        # Of those that drew the same, the first value keeps it; nobody keeps another one's real value.
-        first = current.groupBy("surrogate").agg(F.min("value").alias("keeps"))
-        real = values.select(F.col("value").alias("surrogate"), F.lit(True).alias("taken"))
+        # Of those that drew the same, the first keeps it; nobody keeps another one's real value.
+        own = F.struct("form", "kind")
+        first = current.groupBy("surrogate").agg(F.min(own).alias("keeps"))
         judged = (
             current.join(first, "surrogate")
-            .join(real, "surrogate", "left")
-            .withColumn("again", F.col("taken").isNotNull() | (F.col("value") != F.col("keeps")))
+            .join(real.withColumn("taken", F.lit(True)), "surrogate", "left")
+            .withColumn("again", F.col("taken").isNotNull() | (own != F.col("keeps")))
         )
         if judged.where("again").isEmpty():
             return current.drop("attempt")
         attempt = (F.col("attempt") + F.col("again").cast("int")).alias("attempt")
-        current = keep(_draw(judged.select("value", "kind", attempt), key), "surrogates")
+        current = keep(_draw(judged.select("form", "kind", attempt), key), "surrogates")
+
+
+def surrogates(entities: DataFrame, key: str) -> DataFrame:
+    """(value, surrogate) for the distinct values of ``entities``.
+
+    Values that refer to the same entity get the same surrogate, each in its own format; others differ.
+    """
+    values = entities.distinct().withColumn("kind", _kind(F.col("value")))
+    parts = keep(
+        values.select("value", F.col("kind").alias("type"), F.posexplode(_parts(F.col("value"), F.col("kind"))).alias("place", "part"))
+        .select("value", "type", "place", "part.*"),
+        "entities",
+    )
+    made = _distinct_surrogates(parts.select("form", "kind").distinct(), key)
+    return (
+        parts.join(made, ["form", "kind"])
+        .groupBy("value", "type")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("made"))
+        .select("value", _in_format(F.col("value"), F.col("type"), F.col("made.surrogate")).alias("surrogate"))
+    )
 
 
 def replace_personal_data(documents: DataFrame, key: str, column: str = "text") -> DataFrame:

@@ -272,6 +272,28 @@ def test_surrogates_stay_distinct(corpus_session):
     assert not {r.surrogate for r in found} & {v for v, in values}
 
 
+def test_all_spellings_of_an_entity_share_a_surrogate(documents):
+    # Made up for the test.
+    texts = [
+        "Mrs. Ada Byron, Mrs. Byron's, Mrs BYRON, Mr. Byron, Miss Ada Lovelace",
+        "+1 (415) 555-0123, 415-555-0123, +14155550123, 1-415-555-0123, 415-555-0124",
+        "+49 30 12345678, 030 12345678, +44 (0)20 7946 0958, +44 20 7946 0958",
+        "jane@mail.example.com, Jane@Mail.example.com, JANE@MAIL.EXAMPLE.COM, june@mail.example.com",
+        "4111 1111 1111 1234, 4111111111111234",
+    ]
+    found = {r.doc_id: r.text.split(", ") for r in pii.replace_personal_data(documents([*enumerate(texts)]), "key").collect()}
+    names = [n.split(" ") for n in found[0]]
+    surname = names[0][2]
+    assert names[1:4] == [["Mrs.", surname + "'s"], ["Mrs", surname.upper()], ["Mr.", surname]]
+    assert names[4][1] == names[0][1] and names[4][2] != surname
+    digits = lambda number: re.sub(r"\D", "", number)
+    assert {digits(n)[-10:] for n in found[1][:4]} == {digits(found[1][1])} != {digits(found[1][4])}
+    assert digits(found[2][0])[2:] == digits(found[2][1])[1:] and digits(found[2][2])[3:] == digits(found[2][3])[2:]
+    assert found[3][0] == found[3][1] == found[3][2].lower() != found[3][3]
+    assert digits(found[4][0]) == found[4][1]
+    assert not {n for t in found.values() for n in t} & {n for t in texts for n in t.split(", ")}
+
+
 def test_clean_numbers_and_identifiers_stay(documents):
     clean = [
         "2147483647 is the largest", "a town of 10 000 000 people", "it cost 12.345.678 in all", "ISBN 9780306406157",
