@@ -10,7 +10,9 @@ checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from martwright import schemas
 from martwright.functions.snapshot import run_date_key, snapshot_key as snapshot_key_of
 from martwright.operators import (
+    as_known,
     as_of,
     change_points,
     changes,
@@ -487,6 +490,21 @@ def snapshot_dates_isolated(
     return first.unionByName(second)
 
 
+def orders_mart_as_known(
+    spark: SparkSession, folder: str, root: str | None = None, days: Sequence[dt.date] = as_known.KNOWN_DAYS
+) -> DataFrame:
+    """The orders mart as known at the end of each of some past days, stored under ``root`` once per day."""
+    root = root or storage.new_location(spark, "as_known")
+
+    def copy(day: dt.date) -> DataFrame:
+        tables = ("raw_orders", "raw_payments", "order_status_updates", "payment_files")
+        build = lambda: as_known.orders_mart_as_known(*_read(spark, folder, *tables), day)
+        stored = materialize.SnapshotRun(spark, root, day).table("orders_as_known", build, schemas.ORDERS_MART)
+        return stored.select(F.lit(day).alias("as_of"), "*")
+
+    return functools.reduce(DataFrame.unionByName, map(copy, days))
+
+
 def snapshot_read(
     spark: SparkSession, folder: str, root: str | None = None, run_date: dt.date | None = None
 ) -> DataFrame:

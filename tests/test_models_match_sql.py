@@ -11,6 +11,7 @@ from martwright import jobs
 from martwright.functions import snapshot
 from martwright.plans import pipeline
 from martwright.operators import (
+    as_known,
     as_of,
     changes,
     double_payments,
@@ -89,6 +90,7 @@ CASES = {
     "full_refresh_build": (jobs.full_refresh_build, pipeline.PIPELINE_ROW_COUNTS_SQL),
     "orders_mart_current_status": (jobs.orders_mart_current_status, status_feed.ORDERS_MART_CURRENT_STATUS_SQL),
     "order_status_at_payment": (jobs.order_status_at_payment, as_of.ORDER_STATUS_AT_PAYMENT_SQL),
+    "orders_mart_as_known": (jobs.orders_mart_as_known, as_known.ORDERS_MART_AS_KNOWN_SQL),
     "time_to_completion": (jobs.time_to_completion, as_of.TIME_TO_COMPLETION_SQL),
     "stored_table_expiry": (jobs.stored_table_expiry, storage_expiry.STORED_TABLE_EXPIRY_SQL),
     "double_payment_candidates": (jobs.double_payment_candidates, double_payments.DOUBLE_PAYMENT_CANDIDATES_SQL),

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from martwright import jobs, schemas
-from martwright.operators import as_of, change_points, double_payments, status_paths, storage_expiry
+from martwright.operators import as_known, as_of, change_points, double_payments, status_paths, storage_expiry
 from martwright.sources import storage
 
 DAY = dt.date(2024, 3, 1)
@@ -37,6 +37,23 @@ def test_status_counts_from_its_change_and_not_its_arrival(spark):
     assert all(r.status is None and r.status_since is None for r in found if r.order_id != 1)
 
 
+def test_past_day_knows_only_what_was_received_by_its_end(spark):
+    orders = spark.createDataFrame([(1, 5, DAY, "placed"), (1, 5, DAY, "placed"), (2, None, None, None)], schemas.RAW_ORDERS)
+    payments = spark.createDataFrame([(7, 1, "coupon", 100)], schemas.RAW_PAYMENTS)
+    feed = spark.createDataFrame(
+        [(1, "shipped", _t(2), _t(2, 23)), (1, "returned", _t(2, 5), _t(3))], schemas.ORDER_STATUS_UPDATES
+    )
+    lines = [("20240302", "7,1,coupon,300"), ("20240303", "7,2,coupon,900"), ("undated", "8,1,coupon,5000")]
+    files = spark.createDataFrame([(f"landing/{day}/a.csv", 2, line) for day, line in lines], schemas.PAYMENT_FILES)
+    known = lambda day: sorted(
+        (r.order_id, r.status, r.amount and int(r.amount))
+        for r in as_known.orders_mart_as_known(orders, payments, feed, files, dt.date(2024, 3, day)).collect()
+    )
+    assert known(1) == [(1, "placed", 1), (1, "placed", 1), (2, None, None)]
+    assert known(2) == [(1, "shipped", 3), (1, "shipped", 3), (2, None, None)]
+    assert known(3) == [(1, "returned", None), (1, "returned", None), (2, None, 9)]
+
+
 def test_refunds_give_back_the_oldest_payments_first(spark, monkeypatch):
     rows = [(1, 1, 500), (2, 1, -700), (3, 1, 300), (4, 1, -200), (5, 2, -100), (6, None, -100), (7, 1, None), (8, 3, 900)]
     raw = spark.createDataFrame([(i, order, "coupon", cents) for i, order, cents in rows * 2], schemas.RAW_PAYMENTS)
