@@ -65,7 +65,7 @@ _PHONES = (
     r"(?:1[ -]?)?(?:\([2-9]\d\d\)[ -]?|[2-9]\d\d[ -])[2-9]\d\d[ -]?\d{4}",
     r"(?:1[ -]?)?[2-9]\d\d[ -]?[2-9]\d\d[ -]\d{4}",
     # Ten digits in a row are a phone number where the text says so.
-    r"(?<=" + _CALLS + r"\W{1,3})1?[2-9]\d\d[2-9]\d{6}",
+    r"(?=\d{10})(?<=" + _CALLS + r"\W{1,3})1?[2-9]\d\d[2-9]\d{6}",
     r"0[1-9](?<between>[ .-]?)\d\d(?:\k<between>\d\d){3}",
     r"0\d{2,4}[ /-]\d{6,8}",
 )
@@ -73,8 +73,8 @@ _PHONES = (
 PATTERNS = {
     EMAIL: r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     IP_ADDRESS: r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
-    CARD: r"(?<![\w.+-])(?:" + "|".join(_CARDS) + r")(?!\w)",
-    PHONE: r"(?<![\w.+-])(?:" + "|".join(_PHONES) + r")(?!\w)",
+    CARD: r"(?<![\w.+-])(?=\d)(?:" + "|".join(_CARDS) + r")(?!\w)",
+    PHONE: r"(?<![\w.+-])(?=[\d+(])(?:" + "|".join(_PHONES) + r")(?!\w)",
     # Names in programs are words joined by underscores, so a secret is without them.
     SECRET: r"(?<![A-Za-z0-9])(?=[A-Za-z]*+\d)(?=\d*+[A-Za-z])[A-Za-z0-9]{20,}+(?!\w)",
     IDENTITY: r"(?<![\w.+-])\d{3}-\d{2}-\d{4}(?!\w)",
