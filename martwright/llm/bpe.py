@@ -276,7 +276,8 @@ class LibraryEncoder:
     def __call__(self, text: str) -> np.ndarray:
         if any(token in text for token in self.own.added) or LONG_BLANK.search(text) or not self._familiar(text):
             return self.own.encode(text)
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4")
+        ids = self.encoding.encode_ordinary(text)
+        return np.fromiter(ids, "<u4", len(ids))
 
 
 def library_encoder(text: str) -> LibraryEncoder:

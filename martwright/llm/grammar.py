@@ -59,8 +59,8 @@ SHARDS = T.StructType(
 )
 
 
-def _replace_rest(symbols: np.ndarray, final: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray]:
-    """Replace pairs until none has enough occurrences left that can be replaced; the shorter sequence and the rules.
+def _replace_rest(symbols: np.ndarray, final: np.ndarray, known: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Replace pairs until none has enough occurrences left that can be replaced; the shorter sequence and the rules of each round.
 
     Only the places of frequent pairs are looked at. A replacement makes new pairs around it, and as they have a
     new symbol in them, all their places are known.
@@ -71,7 +71,7 @@ def _replace_rest(symbols: np.ndarray, final: np.ndarray, known: int) -> tuple[n
     alive, weight = np.ones(size, bool), np.zeros(size + 1, np.int64)
     known_places = np.zeros(size, bool)
     places = np.flatnonzero(~final[:-1])
-    rules = [np.empty((0, 2), np.uint32)]
+    rules = []
     while len(places):
         pair = (symbols[places] << np.uint64(32)) | symbols[after[places]]
         found, which, count = np.unique(pair, return_inverse=True, return_counts=True)
@@ -102,7 +102,7 @@ def _replace_rest(symbols: np.ndarray, final: np.ndarray, known: int) -> tuple[n
         known_places[places] = False
         places = np.concatenate([places, np.unique(new)])
         places = places[alive[places] & ~final[places]]
-    return symbols[alive].astype(np.uint32), np.concatenate(rules)
+    return symbols[alive].astype(np.uint32), rules
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -151,10 +151,11 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[int, np.ndarray, np.nda
             break
 
     symbols, added = _replace_rest(symbols, final, known)
-    rules.append(added)
-    known += len(added)
+    rules += added
+    known += sum(map(len, added))
     spans = np.ones(known, dtype=np.uint32)
     first = terminals
+    # The parts of a rule are ids or rules of earlier rounds.
     for added in rules:
         spans[first : first + len(added)] = spans[added[:, 0]] + spans[added[:, 1]]
         first += len(added)
@@ -170,15 +171,19 @@ class Shard:
         self.ends = np.cumsum(self.spans[symbols])
 
     def _expand(self, symbols: np.ndarray) -> np.ndarray:
-        while len(inner := np.flatnonzero(symbols >= self.terminals)):
-            parts = np.ones(len(symbols), dtype=np.int64)
-            parts[inner] = 2
-            at = np.cumsum(parts) - parts
-            longer = np.repeat(symbols, parts)
-            pairs = self.rules[symbols[inner] - self.terminals]
-            longer[at[inner]], longer[at[inner] + 1] = pairs[:, 0], pairs[:, 1]
-            symbols = longer
-        return symbols
+        # Every symbol is written where its ids start. The two parts of a rule then take its place, and only
+        # parts that are rules themselves are looked at again.
+        sizes = self.spans[symbols]
+        ends = np.cumsum(sizes)
+        ids = np.empty(ends[-1], dtype=np.uint32)
+        ids[ends - sizes] = symbols
+        at = (ends - sizes)[symbols >= self.terminals]
+        while len(at):
+            left, right = self.rules[ids[at] - self.terminals].T
+            behind = at + self.spans[left]
+            ids[at], ids[behind] = left, right
+            at = np.concatenate([at[left >= self.terminals], behind[right >= self.terminals]])
+        return ids
 
     def read(self, start: int, end: int) -> np.ndarray:
         """The ids from ``start`` up to ``end``; only the symbols that cover them are expanded."""

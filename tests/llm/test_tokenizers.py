@@ -134,7 +134,9 @@ def test_no_frequent_pair_is_left():
     ends = np.append(np.arange(500, 60_000, 500), 60_000)
     terminals, rules, spans, symbols = grammar.compress(ids, ends)
     shard = grammar.Shard(terminals, rules, spans, symbols)
-    assert (shard._expand(symbols) == ids).all()
+    assert (shard.read(0, len(ids)) == ids).all()
+    for start in rng.integers(0, len(ids), 50):
+        assert (shard.read(start, start + 700) == ids[start : start + 700]).all()
     inner = ~np.isin(shard.ends[:-1], ends) & (symbols[1:] != symbols[:-1])
     left = Counter(zip(symbols[:-1][inner].tolist(), symbols[1:][inner].tolist()))
     # Pairs that overlap others may keep a few places that cannot be replaced together.
