@@ -59,6 +59,12 @@ SHARDS = T.StructType(
 )
 
 
+def _slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The place of each pair in a table of 2 ** SLOT_BITS."""
+    mixed = (left * np.uint32(0x9E3779B1)) ^ (right * np.uint32(0x85EBCA77))
+    return (mixed >> np.uint32(32 - SLOT_BITS)).astype(np.intp)
+
+
 def _replace_rest(symbols: np.ndarray, final: np.ndarray, known: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Replace pairs until none has enough occurrences left that can be replaced; the shorter sequence and the rules of each round.
 
@@ -71,6 +77,9 @@ def _replace_rest(symbols: np.ndarray, final: np.ndarray, known: int) -> tuple[n
     alive, weight = np.ones(size, bool), np.zeros(size + 1, np.int64)
     known_places = np.zeros(size, bool)
     places = np.flatnonzero(~final[:-1])
+    # A pair is no more frequent than all pairs of its slot together.
+    slot = _slots(symbols[places].astype(np.uint32), symbols[places + 1].astype(np.uint32))
+    places = places[np.bincount(slot, minlength=1 << SLOT_BITS)[slot] >= MIN_REPLACED]
     rules = []
     while len(places):
         pair = (symbols[places] << np.uint64(32)) | symbols[after[places]]
@@ -117,17 +126,16 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[int, np.ndarray, np.nda
     while len(symbols) > 1:
         left, right = symbols[:-1], symbols[1:]
         pair = (left.astype(np.uint64) << np.uint64(32)) | right
-        slot = ((left * np.uint32(0x9E3779B1)) ^ (right * np.uint32(0x85EBCA77))) >> np.uint32(32 - SLOT_BITS)
+        slot = _slots(left, right)
         # Each slot counts one pair only; the others that fall into it wait for a later round.
         owner[slot] = pair
         own = (owner[slot] == pair) & ~final[:-1]
-        count = np.bincount(slot[own], minlength=1 << SLOT_BITS)
-        weight = np.where(own, count[slot], 0)
-        weight[weight < MIN_REPLACED] = 0
+        count = np.bincount(slot[own], minlength=1 << SLOT_BITS).astype(np.int32)
+        count[count < MIN_REPLACED] = 0
+        weight = np.zeros(len(slot) + 2, dtype=np.int32)
+        np.multiply(count[slot], own, out=weight[1:-1])
         # Of overlapping pairs the heaviest is replaced, of equal ones the first.
-        before = np.concatenate([[0], weight[:-1]])
-        after = np.concatenate([weight[1:], [0]])
-        at = np.flatnonzero((weight > before) & (weight >= after))
+        at = np.flatnonzero((weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:]))
         count = np.bincount(slot[at], minlength=1 << SLOT_BITS)
         at = at[count[slot[at]] >= MIN_REPLACED]
         if not len(at):
