@@ -50,7 +50,8 @@ def compacted_folder(location: str, upto: int) -> str:
     return f"{location.rstrip('/')}/{COMPACTED}={upto}"
 
 
-def _committed(spark: SparkSession, location: str, prefix: str) -> list[int]:
+def committed(spark: SparkSession, location: str, prefix: str) -> list[int]:
+    """Numbers of the committed folders ``<prefix>=<number>``, in increasing order."""
     if not storage.exists(spark, location):
         return []
     jvm = spark.sparkContext._jvm
@@ -66,12 +67,12 @@ def _committed(spark: SparkSession, location: str, prefix: str) -> list[int]:
 
 def committed_batches(spark: SparkSession, location: str) -> list[int]:
     """Ids of the batch folders whose write committed, in increasing order."""
-    return _committed(spark, location, BATCH)
+    return committed(spark, location, BATCH)
 
 
 def compactions(spark: SparkSession, location: str) -> list[int]:
     """The last batch id folded into each committed compaction, in increasing order."""
-    return _committed(spark, location, COMPACTED)
+    return committed(spark, location, COMPACTED)
 
 
 def read_log(spark: SparkSession, location: str, schema: T.StructType, before: int | None = None) -> DataFrame:

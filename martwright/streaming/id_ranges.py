@@ -1,0 +1,65 @@
+"""A stored table cut into ranges of an id, of which an update writes only those that it changes.
+
+Each update is a folder ``<location>/update=<n>`` that holds a folder for every range in it. The current
+table is the newest copy of each range. An update counts as a whole once its job has committed, so one
+that died midway leaves the table as it was. Updates without any current range are moved to
+``<location>/_folded``, for the owner of the storage to expire; what is left to list are at most as many
+updates as there are ranges.
+
+Ids may be added and their rows may change, but an id never leaves the table. New ids are mostly higher
+than old ones, so what arrives falls into few ranges.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from martwright.sources import storage
+from martwright.streaming import changelog
+
+UPDATE = "update"
+RANGE = "id_range"
+
+
+def range_of(key: str, ids_per_range: int) -> Column:
+    """The number of the range that an id falls into."""
+    return F.expr(f"`{key}` div {ids_per_range}").alias(RANGE)
+
+
+def updates(spark: SparkSession, location: str) -> list[int]:
+    """Numbers of the committed updates that are still needed, in increasing order."""
+    return changelog.committed(spark, location, UPDATE)
+
+
+def current_ranges(spark: SparkSession, location: str) -> dict[str, int]:
+    """For the folder name of each range, the update that holds its newest copy."""
+    return {
+        name: update
+        for update in updates(spark, location)
+        for name in storage.folders(spark, f"{location}/{UPDATE}={update}")
+    }
+
+
+def read(spark: SparkSession, location: str, schema: T.StructType, ranges: list[int] | None = None) -> DataFrame:
+    """The current table, or only the given ranges of it."""
+    wanted = None if ranges is None else {f"{RANGE}={r}" for r in ranges}
+    paths = [
+        f"{location}/{UPDATE}={update}/{name}"
+        for name, update in current_ranges(spark, location).items()
+        if wanted is None or name in wanted
+    ]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def write(rows: DataFrame, location: str, key: str, update: int, ids_per_range: int) -> None:
+    """Store the complete new rows of some ranges as one update."""
+    spark = rows.sparkSession
+    numbered = rows.select("*", range_of(key, ids_per_range))
+    # Tasks take neighbouring ids, so each writes into few ranges and a large range has several files.
+    numbered.repartitionByRange(key).write.mode("overwrite").partitionBy(RANGE).parquet(f"{location}/{UPDATE}={update}")
+    current = {update, *current_ranges(spark, location).values()}
+    for old in updates(spark, location):
+        if old not in current:
+            storage.move(spark, f"{location}/{UPDATE}={old}", f"{location}/_folded/{UPDATE}={old}")

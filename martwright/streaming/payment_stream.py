@@ -16,7 +16,8 @@
   totals plus all deltas, summed per order: a ``groupBy`` that aggregates
   partially before its shuffle. Every step is keyed by the batch id, so a
   replayed batch computes and writes the same rows again.
-- Without order totals, the merged payments table is stored anew after each run.
+- Without order totals, the merged payments table is stored too. After each run, only the ranges of
+  payment ids that have changed payments are written (see ``id_ranges``).
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from martwright.operators import payment_files
 from martwright.operators.marts import units_sql
 from martwright.schemas import RAW_PAYMENTS
 from martwright.sources import storage
-from martwright.streaming import changelog
+from martwright.streaming import changelog, id_ranges
 from martwright.streaming.runs import read_stream, run_file_sink, run_for_each_batch
 
 LINE_KEY = ["payment_id"]
@@ -65,6 +66,8 @@ QUARANTINE_SCHEMA = T.StructType(
 ORDER_TOTAL_AMOUNT = T.DecimalType(29, 2)
 # Fold the change logs once this many batches have piled up since the last fold.
 COMPACT_AFTER = 8
+# Payment ids in each range of the stored payments table: a few hundred MB.
+IDS_PER_RANGE = 10_000_000
 
 
 def run_parse(
@@ -118,11 +121,14 @@ class PaymentMerge:
         raw_payments: DataFrame,
         order_totals: bool = False,
         compact_after: int = COMPACT_AFTER,
+        ids_per_range: int = IDS_PER_RANGE,
     ):
         self.spark = spark
         self.compact_after = compact_after
         self.store = store.rstrip("/")
         self.order_totals = order_totals
+        self.ids_per_range = ids_per_range
+        self.payments_location = f"{self.store}/payments_by_{ids_per_range}"
         self.base_location = f"{self.store}/base"
         self.lines_location = f"{self.store}/lines"
         self.deltas_location = f"{self.store}/order_deltas"
@@ -187,6 +193,8 @@ class PaymentMerge:
             f"{self.store}/checkpoint-quarantine",
         )
         run_for_each_batch(newest_line_updates(parsed), self._apply, f"{self.store}/checkpoint-merge")
+        if not self.order_totals:
+            self._store_payments()
         changelog.compact(
             self.spark,
             self.lines_location,
@@ -202,12 +210,38 @@ class PaymentMerge:
                 lambda log: _sum_per_order(log.drop(changelog.BATCH)),
                 self.compact_after,
             )
+
+    def _store_payments(self) -> None:
+        """Bring the stored payments up to the last batch, by way of the id ranges that changed.
+
+        Each update has the number of the last batch in it. It is made before the log is folded, so
+        the batches after the last update can still be told apart, also after a run that died midway.
+        """
+        logged = changelog.committed_batches(self.spark, self.lines_location)
+        last = max([-1, *logged, *changelog.compactions(self.spark, self.lines_location)])
+        stored = id_ranges.updates(self.spark, self.payments_location)
+        if not stored:
+            rows = self.payments()
+        elif stored[-1] < last:
+            log = changelog.read_log(self.spark, self.lines_location, LINE_SCHEMA)
+            lines = changelog.latest(log.where(F.col(changelog.BATCH) > stored[-1]), LINE_KEY)
+            changed = lines.select(id_ranges.range_of("payment_id", self.ids_per_range)).distinct().collect()
+            others = self._stored([r[0] for r in changed]).join(lines, "payment_id", "left_anti")
+            rows = others.unionByName(self._from_lines(lines))
         else:
-            storage.write_table(self.payments(), f"{self.store}/payments")
+            return
+        id_ranges.write(rows, self.payments_location, "payment_id", last, self.ids_per_range)
+
+    def _from_lines(self, lines: DataFrame) -> DataFrame:
+        return payment_files.payments_upsert(self.spark.createDataFrame([], RAW_PAYMENTS), lines)
+
+    def _stored(self, ranges: list[int] | None = None) -> DataFrame:
+        schema = self._from_lines(self.spark.createDataFrame([], LINE_SCHEMA)).schema
+        return id_ranges.read(self.spark, self.payments_location, schema, ranges)
 
     def stored_payments(self) -> DataFrame:
         """The merged payments table as the last run left it in storage."""
-        return storage.read_table(self.spark, f"{self.store}/payments")
+        return self._stored()
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{self.store}/quarantine")

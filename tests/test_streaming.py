@@ -17,7 +17,7 @@ from martwright import schemas
 from martwright.operators import payment_files as pf
 from martwright.operators import status_feed
 from martwright.schemas import ORDER_STATUS_UPDATES, PAYMENT_FILES, RAW_PAYMENTS
-from martwright.streaming import changelog, mart_stream, order_watch, payment_stream, status_stream
+from martwright.streaming import changelog, id_ranges, mart_stream, order_watch, payment_stream, status_stream
 from tests.conftest import rows_of
 
 
@@ -159,6 +159,41 @@ def test_merge_stream_without_malformed_lines_has_an_empty_quarantine(spark, roo
     assert {r.payment_id: r.amount for r in merge.payments().collect()}[1] == 5
 
 
+def test_stored_payments_change_only_where_lines_arrive(spark, root):
+    source, store = f"{root}/source", f"{root}/store"
+    raw = spark.createDataFrame([(i, i * 10, "coupon", i) for i in range(1, 40)], RAW_PAYMENTS)
+    arrivals = [
+        [(F1, 1, "12,10,coupon,5")],
+        [(F1, 2, "12,10,coupon,6"), (F1, 3, "41,10,coupon,7")],
+        [],
+        [(F1, 4, "35,10,coupon,8")],
+    ]
+    changed = [{0, 1, 2, 3}, {1, 4}, None, {3}]
+    landed = []
+    for k, rows in enumerate(arrivals):
+        if rows:
+            _land(spark, rows, PAYMENT_FILES, f"{source}/arrival={k}")
+        landed += rows
+        merge = payment_stream.PaymentMerge(spark, store, raw, compact_after=2, ids_per_range=10)
+        before = id_ranges.updates(spark, merge.payments_location)
+        merge.run(source)
+        lines = spark.createDataFrame(landed, PAYMENT_FILES)
+        batch = pf.payments_upsert(raw, pf.parse_payment_files(lines))
+        assert rows_of(merge.stored_payments().collect()) == rows_of(batch.collect())
+        made = set(id_ranges.updates(spark, merge.payments_location)) - set(before)
+        if changed[k] is None:
+            assert not made
+        else:
+            current = id_ranges.current_ranges(spark, merge.payments_location)
+            assert {name for name, update in current.items() if update in made} == {f"id_range={r}" for r in changed[k]}
+    # An update that died midway has no marker and does not count.
+    lost = spark.createDataFrame([(1, 1)], "payment_id long, amount long")
+    lost.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{merge.payments_location}/update=99/id_range=0"
+    )
+    assert rows_of(merge.stored_payments().collect()) == rows_of(batch.collect())
+
+
 def test_merge_stream_in_bounded_batches_equals_one_batch(spark, root):
     source, store = f"{root}/source", f"{root}/store"
     raw = spark.createDataFrame(RAW, RAW_PAYMENTS)
