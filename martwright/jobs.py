@@ -598,4 +598,4 @@ def customer_name_matching(spark: SparkSession, folder: str) -> DataFrame:
     from martwright.operators import name_matching
 
     (c,) = _read(spark, folder, "raw_customers")
-    return name_matching.customer_name_matches(c)
+    return name_matching.customer_name_matches(c, lambda rows: _stored(rows, "customer_names"))

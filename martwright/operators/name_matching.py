@@ -25,6 +25,8 @@ splits.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,9 +49,15 @@ def keyed_customers(raw_customers: DataFrame) -> DataFrame:
     return keyed.withColumn("initial_only", F.length("last_key") == 1)
 
 
-def customer_name_matches(raw_customers: DataFrame) -> DataFrame:
-    """Rows of customers that probably are one person, with the match key and the group's smallest id."""
-    keyed = keyed_customers(raw_customers).where(F.col("first_key").isNotNull() & F.col("last_key").isNotNull())
+def customer_name_matches(
+    raw_customers: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Rows of customers that probably are one person, with the match key and the group's smallest id.
+
+    ``keep`` may store rows and read them back. It gets what is used several times: the rows with
+    their name keys, and later with the last name that an initial stands for.
+    """
+    keyed = keep(keyed_customers(raw_customers).where(F.col("first_key").isNotNull() & F.col("last_key").isNotNull()))
     full_names = (
         keyed.where(~F.coalesce(F.col("initial_only"), F.lit(False)) & F.col("last_key").isNotNull())
         .groupBy(F.col("first_key").alias("full_first"), F.substring("last_key", 1, 1).alias("initial"))
@@ -76,13 +84,15 @@ def customer_name_matches(raw_customers: DataFrame) -> DataFrame:
         F.when(initial_only & unique, F.col("only_name")).otherwise(F.col("last_key")).alias("matched_last"),
         (initial_only & ~unique).alias("by_initial"),
     )
-    with_key = resolved.where(~F.col("by_initial")).select(
-        "customer_id",
-        "first_name",
-        "last_name",
-        "first_key",
-        "matched_last",
-        F.concat_ws("|", "first_key", "matched_last").alias("match_key"),
+    with_key = keep(
+        resolved.where(~F.col("by_initial")).select(
+            "customer_id",
+            "first_name",
+            "last_name",
+            "first_key",
+            "matched_last",
+            F.concat_ws("|", "first_key", "matched_last").alias("match_key"),
+        )
     )
     per_name = with_key.groupBy("match_key", "first_key", "matched_last").agg(
         F.count_distinct("customer_id").alias("customer_ids"), F.min("customer_id").alias("person_id")
