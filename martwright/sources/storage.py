@@ -50,12 +50,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
-def folders(spark: SparkSession, location: str) -> list[str]:
-    """Names of the folders directly under ``location``."""
-    fs, path = _path(spark, location)
-    return [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
-
-
 def is_committed(spark: SparkSession, location: str) -> bool:
     """True when ``location`` holds a committed copy (its ``_SUCCESS`` marker)."""
     jvm = spark.sparkContext._jvm
