@@ -52,6 +52,11 @@ def held(build: Callable, argument):
     return _held[build][1]
 
 
+def release() -> None:
+    """Forget what ``held`` keeps, so that a worker has its memory for work of another kind."""
+    _held.clear()
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch with at most ``SLICE_BYTES`` in a column, or one row, each."""
     values = batch.column(column)

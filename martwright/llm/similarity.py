@@ -22,16 +22,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from martwright.llm.batches import keep, slices
+from martwright.llm.batches import keep, release, slices
 from martwright.llm.components import connected
 from martwright.llm.words import combine, mix, word_hashes
 
@@ -124,6 +126,7 @@ def _scan(documents: DataFrame, width: int, percent: int, parts: int) -> DataFra
     schema = to_arrow_schema(SCAN)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for piece in slices(batch, "text"):
@@ -372,29 +375,49 @@ def link_sets(left: list[np.ndarray], right: list[np.ndarray], percent: int) ->
     return label
 
 
+def _one_by_one(rows: DataFrame) -> DataFrame:
+    """A row for each set in the blocks of ``rows``, those of a row together and block by block.
+
+    Blocks hold megabytes and meet many others. Sent whole, a batch of them takes a multiple of the memory
+    that comparing two needs.
+    """
+
+    def numbered_sets(block: int, column: str) -> Column:
+        return F.transform(column, lambda s: F.struct(F.lit(block).alias("block"), s["id"].alias("id"), s["members"].alias("members")))
+
+    blocks = [numbered_sets(*x) for x in enumerate(rows.columns)]
+    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    return numbered.select("row", F.explode(F.concat(*blocks)).alias("set")).select("row", "set.*")
+
+
 def _compare(rows: DataFrame, percent: int) -> DataFrame:
     """Links within each row's block of sets, or between its two blocks if it has a second."""
     schema = to_arrow_schema(LINKS)
+    blocks = len(rows.columns)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                ids, sets = [], []
-                for block in batch.schema.names:
-                    members = batch.column(block)[i].as_py()
-                    ids += [m["id"] for m in members]
-                    sets.append([np.frombuffer(m["members"], np.uint64) for m in members])
-                label = link_sets(sets[0], sets[-1], percent)
-                if len(sets) == 1:
-                    # Both sides are the same block: the first half's labels join the second's.
-                    n = len(ids)
-                    pairs = np.stack([np.concatenate([np.arange(n)] * 2), label % n], 1)
-                else:
-                    pairs = np.stack([np.arange(len(ids)), label], 1)
-                pairs = np.array(ids, dtype=np.int64)[pairs[pairs[:, 0] != pairs[:, 1]]].reshape(-1, 2)
-                yield _rows(schema, a=pairs[:, 0], b=pairs[:, 1])
-
-    return rows.mapInArrow(run, LINKS)
+            for piece in slices(batch, "members"):
+                yield from zip(*(piece.column(c).to_pylist() for c in ("row", "block", "id", "members")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
+        for _, together in groupby(read(batches), itemgetter(0)):
+            ids, sets = [], [[] for _ in range(blocks)]
+            for _, block, key, members in together:
+                ids.append(key)
+                sets[block].append(np.frombuffer(members, np.uint64))
+            label = link_sets(sets[0], sets[-1], percent)
+            if blocks == 1:
+                # Both sides are the same block: the first half's labels join the second's.
+                n = len(ids)
+                pairs = np.stack([np.concatenate([np.arange(n)] * 2), label % n], 1)
+            else:
+                pairs = np.stack([np.arange(len(ids)), label], 1)
+            pairs = np.array(ids, dtype=np.int64)[pairs[pairs[:, 0] != pairs[:, 1]]].reshape(-1, 2)
+            yield _rows(schema, a=pairs[:, 0], b=pairs[:, 1])
+
+    return _one_by_one(rows).mapInArrow(run, LINKS)
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from martwright.llm import components, decontamination, language, pii, similarity, words
+from martwright.llm import batches, components, decontamination, language, pii, similarity, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -46,6 +46,22 @@ def brute_force_groups(rows, width: int, percent: int) -> dict:
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_sets_are_sent_one_by_one_to_be_compared(corpus_session):
+    sets = "array<struct<id: long, members: binary>>"
+    rows = [([(i, bytes(8 * i)) for i in (1, 2)], [(i, bytes(8 * i)) for i in (3, 4, 5)])] * 2
+    sent = similarity._one_by_one(corpus_session.createDataFrame(rows, f"sets1 {sets}, sets2 {sets}").coalesce(1)).collect()
+    assert [(r.block, r.id, len(r.members)) for r in sent] == [(int(i > 2), i, 8 * i) for i in (1, 2, 3, 4, 5)] * 2
+    assert len({r.row for r in sent[:5]}) == len({r.row for r in sent[5:]}) == 1 and sent[0].row != sent[5].row
+
+
+def test_release_forgets_what_is_held():
+    built = []
+    build = lambda x: built.append(x) or x
+    batches.held(build, 1), batches.held(build, 1)
+    batches.release()
+    assert batches.held(build, 1) == 1 and built == [1, 1]
+
+
 def test_word_hashes_follow_the_words():
     texts = [None, "", " \t\x0b", "A a\x0bÉ é\n", "x" * 3_000_000 + " y", "ba ab", "  \x1c"]
     hashes, starts = words.word_hashes(pa.array(texts))
