@@ -1,16 +1,16 @@
 """Data quality reports over the input tables: column profiles, duplicates, conflicts, values.
 
-Each report reads a table once. Column profiles of a table are computed in one
-aggregate: distinct counts come from grouping each column's values after an
-``explode`` of (column, value) pairs, so the work is one shuffle per table and
-is spread over columns and values rather than funnelled into one task.
+Each report reads a column once. Column profiles come from grouping the values of one
+column at a time, in their own type, so a task holds the distinct values of one column
+of its rows and not of all columns as text.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.schemas import DEFAULT_PAYMENT_METHODS, ORDER_STAGES
@@ -28,38 +28,19 @@ TABLE_KEYS = {
 
 def column_profile(table_name: str, df: DataFrame) -> DataFrame:
     """Per column: rows, nulls and distinct non-null values (text compared exactly)."""
-    cols = df.columns
-    # Each row becomes one (column, value) pair per column. Values are compared as text, instants by
-    # their microseconds, so that no time zone makes two of them look alike.
-    pairs = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value"))
-                    for c in cols
-                ]
-            )
-        ).alias("pair")
-    ).select("pair.column_name", "pair.value")
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    found = per_value.groupBy("column_name").agg(
-        F.sum("n").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-        F.count("value").alias("distinct_count"),
+    return functools.reduce(DataFrame.unionByName, (_profile_of(table_name, df, c) for c in df.columns))
+
+
+def _profile_of(table_name: str, df: DataFrame, column: str) -> DataFrame:
+    per_value = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    counts = {
+        "row_count": F.sum("n"),
+        "null_count": F.sum(F.when(F.col("value").isNull(), F.col("n"))),
+        "distinct_count": F.count("value"),
+    }
+    return per_value.agg(*(F.coalesce(x, F.lit(0)).cast("bigint").alias(c) for c, x in counts.items())).select(
+        F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), *counts
     )
-    # From the list of columns, so that an empty table has its rows too.
-    listed = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    counts = ("row_count", "null_count", "distinct_count")
-    return listed.join(found, "column_name", "left").select(
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts),
-    )
-
-
-def _as_text(df: DataFrame, column: str) -> Column:
-    value = F.col(column)
-    return (F.unix_micros(value) if dict(df.dtypes)[column] == "timestamp" else value).cast("string")
 
 
 def raw_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -125,6 +125,15 @@ def test_sql_names_are_the_given_frames(spark):
     spark.catalog.dropTempView("unmapped")
 
 
+def test_a_profile_holds_one_column_at_a_time(spark, capsys):
+    rows = spark.createDataFrame([(1, "a"), (1, None), (2, "A")], "id long, name string")
+    profile = quality.column_profile("t", rows)
+    assert {tuple(r) for r in profile.collect()} == {("t", "id", 3, 0, 2), ("t", "name", 3, 1, 2)}
+    # Values of all columns in one aggregate would come from generated (column, value) pairs.
+    profile.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_reports_of_empty_tables_and_other_time_zones(spark):
     empty = spark.createDataFrame([], schemas.RAW_CUSTOMERS)
     profile = {tuple(r) for r in quality.column_profile("raw_customers", empty).collect()}
