@@ -420,6 +420,45 @@ def _compare(rows: DataFrame, percent: int) -> DataFrame:
     return _one_by_one(rows).mapInArrow(run, LINKS)
 
 
+def _block_pairs(grouped: DataFrame, met: DataFrame) -> DataFrame:
+    """Two blocks of sets in each row, whose pairs are all that clusters which ``met`` or have several blocks call for.
+
+    ``grouped`` has a row for each block: its cluster, number, sets and weight in shingles. What is to be
+    compared with a block is gathered into blocks of about the same size first. So a large cluster is not sent
+    once more for every small one that it meets.
+    """
+    names = ("cluster", "block", "weight")
+    one, two = (grouped.select(*(F.col(c).alias(f"{c}{i}") for c in names)) for i in (1, 2))
+    ends = [f"{c}{i}" for i in (1, 2) for c in names]
+    between = met.join(one, "cluster1").join(two, "cluster2").select(*ends)
+    within = (
+        one.join(two.withColumnRenamed("cluster2", "cluster1"), "cluster1")
+        .where("block1 < block2")
+        .withColumn("cluster2", F.col("cluster1"))
+        .select(*ends)
+    )
+    # The first block of a pair is sent to the second, so the lighter one goes first.
+    lighter = F.col("weight1") <= F.col("weight2")
+    turned = lambda c, i: F.when(lighter, F.col(f"{c}{i}")).otherwise(F.col(f"{c}{3 - i}")).alias(f"{c}{i}")
+    directed = between.union(within).select(*(turned(c, i) for i in (1, 2) for c in names))
+    heavier = ["cluster2", "block2"]
+    gathered = directed.groupBy(*heavier).agg(F.ceil(F.sum("weight1") / BLOCK_SHINGLES).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("cluster1", "block1"), F.col("parts")).cast("int")
+    sides = [
+        grouped.select(F.col("cluster").alias(f"cluster{i}"), F.col("block").alias(f"block{i}"), F.col("sets").alias(f"sets{i}"))
+        for i in (1, 2)
+    ]
+    return (
+        directed.join(gathered, heavier)
+        .withColumn("part", part)
+        .join(sides[0], ["cluster1", "block1"])
+        .groupBy(*heavier, "part")
+        .agg(F.flatten(F.collect_list("sets1")).alias("sets1"))
+        .join(sides[1], heavier)
+        .select("sets1", "sets2")
+    )
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect exactly the sets which are connected by similar pairs."""
     prefixes = _prefixes(sets, _frequencies(sets), percent)
@@ -472,31 +511,8 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         .agg(F.collect_list(F.struct("id", "members")).alias("sets"), F.sum("size").alias("weight")),
         "blocks",
     )
-    names = ("cluster", "block", "weight")
-    one, two = (grouped.select(*(F.col(c).alias(f"{c}{i}") for c in names)) for i in (1, 2))
-    ends = [f"{c}{i}" for i in (1, 2) for c in names]
-    between = met.join(one, "cluster1").join(two, "cluster2").select(*ends)
-    within = (
-        one.join(two.withColumnRenamed("cluster2", "cluster1"), "cluster1")
-        .where("block1 < block2")
-        .withColumn("cluster2", F.col("cluster1"))
-        .select(*ends)
-    )
-    # The first block of a pair is sent to the second, so the lighter one goes first.
-    lighter = F.col("weight1") <= F.col("weight2")
-    turned = lambda c, i: F.when(lighter, F.col(f"{c}{i}")).otherwise(F.col(f"{c}{3 - i}")).alias(f"{c}{i}")
-    directed = between.union(within).select(*(turned(c, i) for i in (1, 2) for c in ("cluster", "block")))
-    sides = [
-        grouped.select(F.col("cluster").alias(f"cluster{i}"), F.col("block").alias(f"block{i}"), F.col("sets").alias(f"sets{i}"))
-        for i in (1, 2)
-    ]
-    pairs = (
-        directed.join(sides[0], ["cluster1", "block1"])
-        .join(sides[1], ["cluster2", "block2"])
-        .select("sets1", "sets2")
-    )
     alone = grouped.where(F.size("sets") > 1).select("sets")
-    return _compare(alone, percent).union(_compare(pairs, percent))
+    return _compare(alone, percent).union(_compare(_block_pairs(grouped, met), percent))
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

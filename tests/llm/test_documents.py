@@ -75,6 +75,18 @@ def test_word_hashes_follow_the_words():
     assert len(set(known.values())) == len(known)
 
 
+def test_a_large_cluster_is_sent_once_for_the_small_ones_that_it_meets(corpus_session):
+    block = lambda cluster, ids: (cluster, 0, [(i, b"") for i in ids], 10 * len(ids))
+    blocks = [block(0, range(100, 160)), *(block(c, [c]) for c in range(1, 41))]
+    grouped = corpus_session.createDataFrame(
+        blocks, "cluster long, block int, sets array<struct<id: long, members: binary>>, weight long"
+    )
+    met = corpus_session.createDataFrame([(0, c) for c in range(1, 41)], "cluster1 long, cluster2 long")
+    (row,) = similarity._block_pairs(grouped, met).collect()
+    assert sorted(s.id for s in row.sets1) == list(range(1, 41))
+    assert [s.id for s in row.sets2] == list(range(100, 160))
+
+
 @pytest.mark.parametrize("percent,width", [(85, 4), (80, 5)])
 def test_near_duplicates_equal_brute_force(documents, monkeypatch, percent, width):
     # Small blocks and parts, so that groups are cut into several of them.
