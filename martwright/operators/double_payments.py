@@ -55,15 +55,24 @@ FROM w WHERE id - earlier <= {ENTRY_DISTANCE}
 """
 
 
-def _positions(rows: DataFrame) -> DataFrame:
-    """``rows`` (order_id, id, cents) with the sum of the order's amounts before each, by ascending id."""
+def _positions(rows: DataFrame, refunded: DataFrame | None = None) -> DataFrame:
+    """``rows`` (order_id, id, cents) with the sum of the order's amounts before each, by ascending id.
+
+    With ``refunded`` (order_id, refunded), only rows that lie below that sum of their order are returned.
+    It is joined with the ranges, as one order's rows would all meet in one task.
+    """
     ranged = rows.withColumn("range", F.floor(F.col("id") / RANGE_IDS))
     before = Window.partitionBy("order_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranged.groupBy("order_id", "range").agg(F.sum("cents").alias("sum"))
     ranges = ranges.select("order_id", "range", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("base"))
+    if refunded is not None:
+        ranges = ranges.join(refunded, "order_id").where("base < refunded")
     within = Window.partitionBy("order_id", "range").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = ranged.withColumn("inner", F.coalesce(F.sum("cents").over(within), F.lit(0))).join(ranges, ["order_id", "range"])
-    return placed.select("order_id", "id", "cents", (F.col("base") + F.col("inner")).alias("at"))
+    placed = ranged.join(ranges, ["order_id", "range"]).withColumn("inner", F.coalesce(F.sum("cents").over(within), F.lit(0)))
+    placed = placed.withColumn("at", F.col("base") + F.col("inner"))
+    if refunded is not None:
+        placed = placed.where("at < refunded")
+    return placed.select("order_id", "id", "cents", "at")
 
 
 def refund_allocation(raw_payments: DataFrame) -> DataFrame:
@@ -83,8 +92,7 @@ def refund_allocation(raw_payments: DataFrame) -> DataFrame:
     refunds = _positions(money.where("cents < 0").withColumn("cents", -F.col("cents")))
     refunded = refunds.groupBy("order_id").agg(F.max(F.col("at") + F.col("cents")).alias("refunded"))
     # Payments that no refund reaches play no part.
-    payments = _positions(money.where("cents > 0").join(refunded.select("order_id"), "order_id", "left_semi"))
-    reached = payments.join(refunded, "order_id").where("at < refunded").drop("refunded")
+    reached = _positions(money.where("cents > 0"), refunded)
 
     def cuts(rows: DataFrame, name: str) -> DataFrame:
         """Where each part of a line of money begins, and where the line ends."""

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martwright import jobs, schemas
 from martwright.operators import as_known, as_of, change_points, double_payments, status_paths, storage_expiry
@@ -168,3 +169,20 @@ def test_status_patterns_equal_counting_by_hand(spark):
     assert Counter((r.order_id, r.pattern) for r in against.collect()) == orders
     nothing, _ = status_paths.status_path_patterns(table.where("false"), keep)
     assert nothing.count() == 0 and nothing.columns == report.columns
+
+
+def test_payments_of_one_order_are_placed_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(double_payments, "RANGE_IDS", 10)
+    money = spark.range(1000).selectExpr("1L as order_id", "id", "cast(5 as decimal(28,0)) as cents")
+    refunded = spark.createDataFrame([(1, 4000)], "order_id long, refunded long")
+    names = ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")
+    before = [spark.conf.get(n) for n in names]
+    try:
+        for name, value in zip(names, ("false", "-1")):
+            spark.conf.set(name, value)
+        placed = double_payments._positions(money, refunded).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    assert sorted((r.id, int(r.at)) for r in placed) == [(i, 5 * i) for i in range(800)]
+    assert len({r.task for r in placed}) > 1
