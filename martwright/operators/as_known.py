@@ -3,34 +3,117 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_line import file_date
 from martwright.operators import marts, payment_files, staging, status_feed
+from martwright.schemas import DEFAULT_PAYMENT_METHODS, SUMMED_AMOUNT
 
 # The past days for which the mart is rebuilt unless others are asked for.
 KNOWN_DAYS = (dt.date(2021, 1, 5), dt.date(2021, 1, 10), dt.date(2021, 1, 17))
 
 
-def orders_mart_as_known(
-    raw_orders: DataFrame, raw_payments: DataFrame, order_status_updates: DataFrame, lines: DataFrame, day: dt.date
+def _midnight_after(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+
+
+def _statuses(order_status_updates: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Per order id and for the day at position i: ``status_i``, current by the changes received by then."""
+    feed = order_status_updates.where(F.col("loaded_at") < F.lit(_midnight_after(max(days))))
+    known = [
+        F.max(F.when(F.col("loaded_at") < F.lit(_midnight_after(day)), status_feed.winner_key())).alias(f"w_{i}")
+        for i, day in enumerate(days)
+    ]
+    latest = status_feed.normalized_changes(feed).groupBy("order_id").agg(*known)
+    return latest.select("order_id", *[F.col(f"w_{i}.norm").alias(f"status_{i}") for i in range(len(days))])
+
+
+def _units(cents: Column) -> Column:
+    """The exact sum of whole cents, in units.
+
+    The upper and lower 32 bits are summed apart. Both sums fit into a long, which takes half of
+    a decimal's place in the groups, and there is a group for nearly every payment.
+    """
+    upper, lower = F.sum(F.shiftright(cents, 32)), F.sum(cents.bitwiseAND(F.lit(0xFFFFFFFF)))
+    total = upper.cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + lower.cast("decimal(20,0)")
+    return (total / F.lit(100)).cast(SUMMED_AMOUNT)
+
+
+def _paid(raw_payments: DataFrame, lines: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Per order id and for the day at position i: ``paid_i``, the amounts of the payments merged by then."""
+    received = lines.where(file_date(F.col("file_name")) <= F.lit(max(days)))
+    rows = payment_files.merge_inputs(raw_payments, payment_files.parse_payment_files(received))
+    merged = rows.groupBy("payment_id").agg(
+        F.min(payment_files.raw_values()).alias("raw_low"),
+        F.max(payment_files.raw_values()).alias("raw_high"),
+        *[
+            F.max(F.when(file_date(F.col("file_name")) <= F.lit(day), payment_files.line_values())).alias(f"line_{i}")
+            for i, day in enumerate(days)
+        ],
+    )
+    agreed = F.when(F.col("raw_low").eqNullSafe(F.col("raw_high")), F.col("raw_low"))
+
+    def payment(i: int) -> Column:
+        line = F.col(f"line_{i}")
+        newest = F.struct(*[line[c].alias(c) for c in payment_files.PAYMENT_COLUMNS])
+        return F.when(line.isNotNull(), newest).otherwise(agreed).alias(f"payment_{i}")
+
+    # One row for each order that the payment belonged to on any of the days, so nearly always one.
+    payments = merged.select(*[payment(i) for i in range(len(days))])
+    orders = F.array_distinct(F.array_compact(F.array(*[F.col(f"payment_{i}.order_id") for i in range(len(days))])))
+    placed = payments.select(F.explode(orders).alias("order_id"), "*")
+
+    def sums(i: int) -> list[Column]:
+        mine = F.col(f"payment_{i}.order_id") == F.col("order_id")
+        method, cents = F.col(f"payment_{i}.payment_method"), F.col(f"payment_{i}.amount")
+        listed = {f"{m}_amount": F.when(method == m, cents).otherwise(0) for m in DEFAULT_PAYMENT_METHODS}
+        return [
+            _units(F.when(mine, value)).alias(f"{name}_{i}") for name, value in {**listed, "amount": cents}.items()
+        ]
+
+    return placed.groupBy("order_id").agg(*[s for i in range(len(days)) for s in sums(i)])
+
+
+def orders_marts_as_known(
+    raw_orders: DataFrame,
+    raw_payments: DataFrame,
+    order_status_updates: DataFrame,
+    lines: DataFrame,
+    days: Sequence[dt.date],
 ) -> DataFrame:
-    """The orders mart from the exports and all status changes and payment files received by the end of ``day`` (UTC).
+    """The orders mart as known at the end of each of ``days`` (UTC), with the day as ``as_of``.
 
-    ``lines`` are those of the payment files. Files without a date in their path were received on no known
-    day and never count. Both filters apply to the tables as stored, so later arrivals are not even parsed.
+    It holds the exports and all status changes and payment files received by then. ``lines`` are those
+    of the payment files. Files without a date in their path were received on no known day and never
+    count. What arrived after the last day is not even parsed. Each table is grouped and joined once for
+    all days together, as most orders and payments are the same on all of them.
     """
-    midnight = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-    feed = order_status_updates.where(F.col("loaded_at") < F.lit(midnight))
-    received = lines.where(file_date(F.col("file_name")) <= F.lit(day))
-    payments = payment_files.payments_upsert(raw_payments, payment_files.parse_payment_files(received))
-    orders = status_feed.orders_current_status(staging.stg_orders(raw_orders), status_feed.order_status_latest(feed))
-    return marts.orders_mart(
-        orders.select("order_id", "customer_id", "order_date", "status"),
-        staging.stg_payments(payment_files.as_raw_payments(payments)),
+    joined = (
+        staging.stg_orders(raw_orders)
+        .join(_statuses(order_status_updates, days), "order_id", "left")
+        .join(_paid(raw_payments, lines, days), "order_id", "left")
     )
+    amounts = [f"{m}_amount" for m in DEFAULT_PAYMENT_METHODS] + ["amount"]
+    known = [
+        F.struct(
+            F.lit(day).alias("as_of"),
+            F.coalesce(f"status_{i}", "status").alias("status"),
+            *[F.col(f"{a}_{i}").alias(a) for a in amounts],
+        )
+        for i, day in enumerate(days)
+    ]
+    copies = joined.select("order_id", "customer_id", "order_date", F.inline(F.array(*known)))
+    return copies.select("as_of", "order_id", "customer_id", "order_date", "status", *amounts)
+
+
+def orders_mart_as_known(
+    raw_orders: DataFrame, raw_payments: DataFrame, order_status_updates: DataFrame, lines: DataFrame, day: dt.date
+) -> DataFrame:
+    """The orders mart as known at the end of one day, see ``orders_marts_as_known``."""
+    return orders_marts_as_known(raw_orders, raw_payments, order_status_updates, lines, [day]).drop("as_of")
 
 
 def _as_known_sql(day: dt.date) -> str:

@@ -5,12 +5,12 @@ projection with built-in expressions (see ``functions.csv_line``), so it runs
 in the scan's generated code and needs no shuffle. The merge is one ``groupBy``
 on payment id over the union of export rows and parsed lines; payment ids are
 nearly unique, so it has no hot key, and the per-id winner is a ``max`` of a
-struct, which aggregates partially before the shuffle.
+struct.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_line import classify_payment_lines, file_date
@@ -104,31 +104,42 @@ def payment_id_conflicts(raw_payments: DataFrame) -> DataFrame:
     )
 
 
-def _merge_inputs(raw_payments: DataFrame, parsed: DataFrame) -> DataFrame:
+def merge_inputs(raw_payments: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Export rows and parsed lines under each other, all rows of a payment id in one task.
+
+    Dealt out before they are grouped: payment ids are nearly unique, so partial groups would
+    save no rows and would be larger than the rows themselves.
+    """
     raw = raw_payments.select(
         F.col("id").alias("payment_id"),
-        _values(*PAYMENT_COLUMNS).alias("raw"),
-        F.lit(None).cast("struct<file_name:string,line_no:bigint,order_id:bigint,"
-                         "payment_method:string,amount:bigint>").alias("line"),
+        *PAYMENT_COLUMNS,
+        F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.lit(False).alias("from_file"),
     )
     lines = parsed.select(
-        "payment_id",
-        F.lit(None).cast("struct<order_id:bigint,payment_method:string,amount:bigint>").alias("raw"),
-        _values("file_name", "line_no", *PAYMENT_COLUMNS).alias("line"),
+        "payment_id", *PAYMENT_COLUMNS, "file_name", "line_no", F.lit(True).alias("from_file")
     )
-    return raw.unionByName(lines)
+    return raw.unionByName(lines).repartition("payment_id")
 
 
-def merge_by_payment_id(raw_payments: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per payment id: the newest file line, the lowest and highest raw values, and raw row count.
+# The values of a row of ``merge_inputs`` as a line or as an export row; null for the other kind.
+# Struct ordering compares fields left to right, so ``max`` of the first is the newest line,
+# (file_name, line_no) being unique.
+def line_values() -> Column:
+    return F.when(F.col("from_file"), _values("file_name", "line_no", *PAYMENT_COLUMNS))
 
-    Struct ordering compares fields left to right, so ``max`` of
-    (file_name, line_no, values) is the newest line, (file_name, line_no) being unique.
-    """
-    return _merge_inputs(raw_payments, parsed).groupBy("payment_id").agg(
-        F.max("line").alias("line"),
-        F.min("raw").alias("raw_low"),
-        F.max("raw").alias("raw_high"),
+
+def raw_values() -> Column:
+    return F.when(~F.col("from_file"), _values(*PAYMENT_COLUMNS))
+
+
+def merge_by_payment_id(raw_payments: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per payment id: the newest file line, and the lowest and highest raw values."""
+    return merge_inputs(raw_payments, parsed).groupBy("payment_id").agg(
+        F.max(line_values()).alias("line"),
+        F.min(raw_values()).alias("raw_low"),
+        F.max(raw_values()).alias("raw_high"),
     )
 
 

@@ -27,7 +27,7 @@ def normalized_changes(order_status_updates: DataFrame) -> DataFrame:
     )
 
 
-def _winner_key() -> F.Column:
+def winner_key() -> F.Column:
     # Greatest changed_at, then greatest loaded_at, then the later stage, any
     # other value ranking before the stages and among themselves by code point.
     return F.when(
@@ -39,7 +39,7 @@ def _winner_key() -> F.Column:
 def order_status_latest(order_status_updates: DataFrame) -> DataFrame:
     """Per order id: current normalized status, when it changed, and all feed rows counted."""
     latest = normalized_changes(order_status_updates).groupBy("order_id").agg(
-        F.max(_winner_key()).alias("w"), F.count(F.lit(1)).alias("update_count")
+        F.max(winner_key()).alias("w"), F.count(F.lit(1)).alias("update_count")
     )
     return latest.select(
         "order_id",

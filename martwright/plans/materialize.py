@@ -7,8 +7,9 @@ marker is a miss; any other read failure propagates and nothing is overwritten.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,26 @@ class SnapshotRun:
         return self._tables[name].withColumn("snapshot_date", F.lit(self.key))
 
 
+def dated_copies(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    days: Sequence[dt.date],
+    build: Callable[[list[dt.date]], DataFrame],
+    schema: T.StructType,
+) -> list[DataFrame]:
+    """The stored copy of one table for each of ``days``.
+
+    ``build`` gets the days without a committed copy and returns their rows, with the day as ``as_of``,
+    so that work they have in common is done once. Copies of other days are never read or written.
+    """
+    locations = {day: snapshot_location(root, name, day) for day in days}
+    missing = {day: at for day, at in locations.items() if not storage.is_committed(spark, at)}
+    if missing:
+        storage.write_tables(build(list(missing)), "as_of", missing)
+    return [storage.read_table(spark, locations[day], schema) for day in days]
+
+
 def snapshot_read(spark: SparkSession, root: str, name: str, run_date, schema: T.StructType | None = None) -> DataFrame:
     """One table as stored for one date; raises ``FileNotFoundError`` if that date has no committed copy."""
     key = run_date_key(run_date)

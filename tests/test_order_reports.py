@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright import jobs, schemas
-from martwright.operators import as_known, as_of, change_points, double_payments, status_paths, storage_expiry
+from martwright.operators import as_known, as_of, change_points, double_payments, payment_files, status_paths, storage_expiry
 from martwright.sources import storage
 
 DAY = dt.date(2024, 3, 1)
@@ -55,6 +55,39 @@ def test_past_day_knows_only_what_was_received_by_its_end(spark):
     assert known(3) == [(1, "returned", None), (1, "returned", None), (2, None, 9)]
 
 
+def test_past_days_are_built_together_and_only_once(spark, tmp_path, monkeypatch):
+    big = 2**62
+    tables = {
+        "raw_orders": spark.createDataFrame([(1, 5, DAY, "placed"), (2, 5, DAY, "placed")], schemas.RAW_ORDERS),
+        "raw_payments": spark.createDataFrame(
+            [(7, 1, "coupon", big), (8, 1, "coupon", big), (9, 1, None, big), (10, 2, "coupon", -5)], schemas.RAW_PAYMENTS
+        ),
+        "order_status_updates": spark.createDataFrame([], schemas.ORDER_STATUS_UPDATES),
+        "payment_files": spark.createDataFrame([("landing/20240302/a.csv", 2, "7,2,coupon,30")], schemas.PAYMENT_FILES),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/in/{name}.parquet")
+    parse, parsed = payment_files.parse_payment_files, []
+    monkeypatch.setattr(payment_files, "parse_payment_files", lambda lines: parsed.append(1) or parse(lines))
+    days = [dt.date(2024, 3, d) for d in (1, 2, 3)]
+
+    def known(days):
+        rows = jobs.orders_mart_as_known(spark, f"{tmp_path}/in", f"{tmp_path}/kept", days).collect()
+        return {(r.as_of.day, r.order_id): (int(r.coupon_amount * 100), int(r.amount * 100)) for r in rows}
+
+    before = {(1, 1): (2 * big, 3 * big), (1, 2): (-5, -5)}
+    after = {(d, o): v for d in (2, 3) for o, v in {1: (big, 2 * big), 2: (25, 25)}.items()}
+    assert known(days[:1]) == before and len(parsed) == 1
+    assert known(days) == before | after and len(parsed) == 2
+    assert known(days) == before | after and len(parsed) == 2
+
+
+def test_past_day_without_orders_has_an_empty_copy(spark, tmp_path):
+    for name in ("raw_orders", "raw_payments", "order_status_updates", "payment_files"):
+        spark.createDataFrame([], schemas.READABLE_TABLES[name]).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    assert jobs.orders_mart_as_known(spark, f"{tmp_path}/in", f"{tmp_path}/kept", [DAY]).count() == 0
+
+
 def test_refunds_give_back_the_oldest_payments_first(spark, monkeypatch):
     rows = [(1, 1, 500), (2, 1, -700), (3, 1, 300), (4, 1, -200), (5, 2, -100), (6, None, -100), (7, 1, None), (8, 3, 900)]
     raw = spark.createDataFrame([(i, order, "coupon", cents) for i, order, cents in rows * 2], schemas.RAW_PAYMENTS)
