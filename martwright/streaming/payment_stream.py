@@ -21,7 +21,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,8 @@ QUARANTINE_SCHEMA = T.StructType(
 ORDER_TOTAL_AMOUNT = T.DecimalType(29, 2)
 # Fold the change logs once this many batches have piled up since the last fold.
 COMPACT_AFTER = 8
+# Rows of the table that marks a batch's payment ids, 64 marks in each.
+MARK_WORDS = 1 << 20
 
 
 def run_parse(
@@ -108,6 +110,34 @@ def _sum_per_order(contributions: DataFrame) -> DataFrame:
     )
 
 
+def _likely_rows(payments: DataFrame, ids: DataFrame) -> DataFrame:
+    """All export rows whose payment id is in ``ids``, and a few others.
+
+    The ids are marked by their hash in a table of bounded size that every task gets.
+    """
+
+    def place(column: str) -> tuple[Column, Column]:
+        mixed = F.xxhash64(column)
+        mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(mixed, F.lit(64)).cast("int"))
+        return F.pmod(F.shiftright(mixed, 6), F.lit(MARK_WORDS)), mark
+
+    word, mark = place("payment_id")
+    marks = ids.groupBy(word.alias("_word")).agg(F.bit_or(mark).alias("_marks"))
+    word, mark = place("id")
+    likely = payments.withColumn("_word", word).join(F.broadcast(marks), "_word")
+    return likely.where(F.col("_marks").bitwiseAND(mark) != 0).select(*payments.columns)
+
+
+def _rows_of(payments: DataFrame, ids: DataFrame) -> DataFrame:
+    """The export rows whose payment id is in ``ids``.
+
+    A batch names few of the stored payments, so most others are left out before the join moves any.
+    """
+    # A semi-join would be moved in front of the step that leaves them out.
+    named = ids.select(F.col("payment_id").alias("id")).distinct()
+    return _likely_rows(payments, ids).join(named, "id").select(*payments.columns)
+
+
 class PaymentMerge:
     """The stored payments table under ``store``, merged with payment file lines as they stream in."""
 
@@ -143,7 +173,7 @@ class PaymentMerge:
         """The merged payments table (after the batches below ``before``), for ``ids`` only when given."""
         base, lines = self.base(), self.newest_lines(before)
         if ids is not None:
-            base = base.join(ids.withColumnRenamed("payment_id", "id"), "id", "left_semi")
+            base = _rows_of(base, ids)
             lines = lines.join(ids, "payment_id", "left_semi")
         return payment_files.payments_upsert(base, lines)
 
@@ -164,7 +194,7 @@ class PaymentMerge:
         only the state before the batch needs the log (batches below this one).
         """
         ids = batch.select("payment_id")
-        base = self.base().join(ids.withColumnRenamed("payment_id", "id"), "id", "left_semi").persist()
+        base = _rows_of(self.base(), ids).persist()
         try:
             earlier = self.newest_lines(batch_id).join(ids, "payment_id", "left_semi")
             before = payment_files.payments_upsert(base, earlier)

@@ -259,3 +259,13 @@ def test_unpaid_orders_are_taken_back_when_paid(spark, root):
         unpaid = order_watch.run_unpaid_orders(spark, orders, lines, store, exported, _t(30))
         found.append({(r.order_id, r.customer_id, r.placed_at.day, r.due_at.day) for r in unpaid.collect()})
     assert found == [{(1, 10, 1, 15), (2, 20, 1, 15)}, {(1, 11, 1, 15)}]
+
+
+def test_a_batch_moves_few_payments_that_it_does_not_name(spark):
+    payments = spark.range(20_000).selectExpr("id", "id order_id", "'coupon' payment_method", "id amount")
+    payments = payments.unionByName(payments.where("id < 50"))
+    ids = spark.range(40, 60).select(F.col("id").alias("payment_id"))
+    named = sorted([*range(40, 60), *range(40, 50)])
+    assert sorted(r.id for r in payment_stream._rows_of(payments, ids).collect()) == named
+    likely = [r.id for r in payment_stream._likely_rows(payments, ids).collect()]
+    assert set(named) <= set(likely) and len(likely) < 100
