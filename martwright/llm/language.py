@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,37 +79,39 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", key:
         "language_words",
     )
     marked = F.concat(F.lit("<"), "term", F.lit(">"))
-    tables = [words.withColumn("n", F.lit(0))]
-    for n in range(1, LONGEST_GROUP + 1):
-        groups = F.transform(
-            F.sequence(F.lit(1), F.length(marked) - (n - 1)), lambda i: F.substring(marked, i, F.lit(n))
-        )
-        tables.append(
-            words.where(F.length("term") + 2 >= n)
-            .select("language", F.explode(groups).alias("term"), "count")
-            .groupBy("language", "term")
-            .agg(F.sum("count").alias("count"))
-            .withColumn("n", F.lit(n))
-        )
+    n = F.col("n")
+    groups = F.transform(F.sequence(F.lit(1), F.length(marked) - n + 1), lambda i: F.substring(marked, i, n))
+    # Words have n = 0. One query counts them and the groups of all sizes.
+    sizes = F.sequence(F.lit(0), F.least(F.lit(LONGEST_GROUP), F.length(marked)))
+    seen = (
+        words.select("language", "term", "count", F.explode(sizes).alias("n"))
+        .select("language", "count", "n", F.explode(F.when(n == 0, F.array("term")).otherwise(groups)).alias("term"))
+        .groupBy("language", "n", "term")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= LEAST_SEEN)
+    )
     languages = sorted(r.language for r in words.select("language").distinct().collect())
+    # Bounded by the number of documents that the model learns from, and never turned into Python objects here.
+    table = seen.toArrow()
     terms, rows = [], []
-    for table in tables:
-        # Bounded by the number of documents that the model learns from.
-        seen = table.where(F.col("count") >= LEAST_SEEN).select("language", "term", "count").toPandas()
-        known = {t: i for i, t in enumerate(dict.fromkeys(seen["term"]))}
-        counts = np.zeros((len(known), len(languages)))
-        counts[seen["term"].map(known).astype(int), seen["language"].map(languages.index).astype(int)] = seen["count"]
-        terms.append(known)
-        total = counts.sum(axis=0) + 0.5 * len(known) + 1
+    for size in range(LONGEST_GROUP + 1):
+        own = table.filter(pc.equal(table["n"], size))
+        term = own["term"].combine_chunks().dictionary_encode()
+        counts = np.zeros((len(term.dictionary), len(languages)))
+        at = pc.index_in(own["language"], pa.array(languages, pa.string()))
+        counts[term.indices.to_numpy(), at.to_numpy()] = own["count"].to_numpy()
+        terms.append(term.dictionary)
+        total = counts.sum(axis=0) + 0.5 * len(counts) + 1
         rows.append(np.log((counts + 0.5) / total).astype(np.float32))
-    return pickle.dumps(Model(languages, terms, rows))
+    return pickle.dumps((languages, terms, rows))
 
 
 class Scorer(dict):
     """Row of each word in a growing table of scores."""
 
     def __init__(self, model: bytes):
-        self.model: Model = pickle.loads(model)
+        languages, terms, rows = pickle.loads(model)
+        self.model = Model(languages, [{t: i for i, t in enumerate(known.to_pylist())} for known in terms], rows)
         self.forget()
 
     def forget(self) -> None:

@@ -6,6 +6,7 @@ import itertools
 import random
 import re
 import string
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -336,3 +337,17 @@ def test_signs_that_are_no_letters_have_no_language(corpus_session, documents):
     texts = ["½ ² ① Ⅷ", None, "", "one"]
     found = {r.doc_id: r.lang_pred for r in language.identify(documents([*enumerate(texts)]), language.train(labelled)).collect()}
     assert [found[i] for i in range(4)] == ["und", "und", "und", "en"]
+
+
+def test_learning_languages_makes_no_objects_for_each_word(corpus_session):
+    # Made-up words, 20 in each document and all of them twice.
+    word = f"translate(conv(cast({36**5} + (id * 20 + i) * 379 as string), 10, 36), '0123456789', 'ghijklmnop')"
+    labelled = corpus_session.range(1_000).selectExpr(
+        "id as doc_id", f"repeat(concat_ws(' ', transform(sequence(0, 19), i -> {word})) || ' ', 2) as text", "'aa' as lang"
+    )
+    language.train(labelled.limit(10))
+    tracemalloc.start()
+    language.train(labelled)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 20_000_000
