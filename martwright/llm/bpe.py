@@ -20,6 +20,7 @@ import unicodedata
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -33,6 +34,8 @@ SPLIT = regex.compile(
 )
 # The library's split fails on very long white space; texts with so much of it are split here.
 LONG_BLANK = regex.compile(r"\s{10000}")
+# A blank that more white space or the end follows; any other blank starts a new piece.
+LOOSE_BLANK = regex.compile(r" (?:\s|\Z)")
 # Encoded pieces in each of the two generations that a worker remembers.
 REMEMBERED = 200_000
 
@@ -261,6 +264,7 @@ class LibraryEncoder:
             "file", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={}
         )
         self.known: dict[str, bool] = {}
+        self.starts_blank = np.array([s.startswith(b" ") for s in self.own.spelling])
 
     def _familiar(self, text: str) -> bool:
         # Every sign up to U+033F is old; in UTF-8 the later ones start with a byte from 0xCD on.
@@ -273,12 +277,47 @@ class LibraryEncoder:
                 return False
         return True
 
-    def __call__(self, text: str) -> np.ndarray:
-        if any(token in text for token in self.own.added) or LONG_BLANK.search(text) or not self._familiar(text):
-            return self.own.encode(text)
+    def _library_reads(self, text: str) -> bool:
+        return not (
+            any(token in text for token in self.own.added) or LONG_BLANK.search(text) or not self._familiar(text)
+        )
+
+    def _ordinary(self, text: str) -> np.ndarray:
         ids = self.encoding.encode_ordinary(text)
         return np.fromiter(ids, "<u4", len(ids))
 
+    def __call__(self, text: str) -> np.ndarray:
+        return self._ordinary(text) if self._library_reads(text) else self.own.encode(text)
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text. No token reaches over the blank before a word, so repeated words are encoded once."""
+        encoded, tails = [], []
+        for text in texts:
+            head, blank, tail = text.partition(" ")
+            if blank and self._library_reads(text) and not LOOSE_BLANK.search(text):
+                encoded.append(self._ordinary(head))
+                tails.append(tail)
+            else:
+                encoded.append(self(text))
+                tails.append(None)
+        lists = pc.split_pattern(pa.array(tails, pa.string()), " ")
+        words = lists.values.dictionary_encode()
+        if not len(words):
+            return encoded
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary), " ")
+        ids = self._ordinary(" " + joined[0].as_py())
+        # Only the first token of a word starts with a blank.
+        starts = np.flatnonzero(self.starts_blank[ids])
+        which = words.indices.to_numpy()
+        sizes = np.diff(starts, append=len(ids))[which]
+        ends = np.cumsum(sizes)
+        flat = ids[np.arange(ends[-1]) + np.repeat(starts[which] - (ends - sizes), sizes)]
+        cuts = np.append(0, ends)[lists.offsets.to_numpy()]
+        return [
+            own if tail is None else np.concatenate([own, flat[a:b]])
+            for own, tail, a, b in zip(encoded, tails, cuts[:-1], cuts[1:])
+        ]
+
 
 def library_encoder(text: str) -> LibraryEncoder:
     """The library's encoder for a tokenizer file's text, built once for many tasks."""

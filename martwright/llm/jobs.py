@@ -91,7 +91,7 @@ def token_id_shards(
     location = location or storage.new_location(spark, "token_ids")
 
     def encode(texts):
-        return map(bpe.library_encoder(tokenizer), texts)
+        return bpe.library_encoder(tokenizer).encode_all(texts)
 
     grammar.write(_read(spark, folder, "documents"), location, encode, end_id=0)
     return grammar.read(spark, location, F.crc32("packed_ids").alias("ids_crc32"))

@@ -45,6 +45,18 @@ def test_ids_equal_the_library(bpe_text):
         assert own.decode(own.encode(text)).decode() == text
 
 
+def test_repeated_words_are_encoded_once(bpe_text, monkeypatch):
+    library, fast = tokenizers.Tokenizer.from_str(bpe_text), bpe.LibraryEncoder(bpe_text)
+    texts = [*ODD, *made_up(3000, "aabcdeginorst  '\n.,1éß"), "", " ", "one", " one", "one ", "a\n b \nc"]
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in fast.encode_all(texts)] == expected
+    assert fast.encode_all([]) == []
+    seen, plain = [], fast._ordinary
+    monkeypatch.setattr(fast, "_ordinary", lambda text: seen.append(text) or plain(text))
+    fast.encode_all(["some words again", "some words again and again"] * 100)
+    assert sum(text.count("words") for text in seen) == 1
+
+
 def test_encode_and_decode_a_table(documents, bpe_text):
     rows = list(enumerate(ODD)) + [(90, None), (None, "no id"), (1, " ")]
     encoded = bpe.encode(documents(rows), bpe_text)
