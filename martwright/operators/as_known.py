@@ -21,30 +21,43 @@ def _midnight_after(day: dt.date) -> dt.datetime:
 
 
 def _statuses(order_status_updates: DataFrame, days: Sequence[dt.date]) -> DataFrame:
-    """Per order id and for the day at position i: ``status_i``, current by the changes received by then."""
-    feed = order_status_updates.where(F.col("loaded_at") < F.lit(_midnight_after(max(days))))
-    known = [
-        F.max(F.when(F.col("loaded_at") < F.lit(_midnight_after(day)), status_feed.winner_key())).alias(f"w_{i}")
-        for i, day in enumerate(days)
-    ]
-    latest = status_feed.normalized_changes(feed).groupBy("order_id").agg(*known)
-    return latest.select("order_id", *[F.col(f"w_{i}.norm").alias(f"status_{i}") for i in range(len(days))])
+    """Per order id and for the day at position i: ``status_i``, current by the changes received by then.
+
+    For each day only the changes received since the day before it are looked at, and the latest over
+    all days so far is taken at the end. Most orders have no new changes on most days, so their rows
+    stay small while they are moved and sorted.
+    """
+    loaded, ends = F.col("loaded_at"), [F.lit(_midnight_after(day)) for day in days]
+    since = [loaded < ends[0], *[(loaded >= start) & (loaded < end) for start, end in zip(ends, ends[1:])]]
+    latest = (
+        status_feed.normalized_changes(order_status_updates.where(loaded < ends[-1]))
+        .groupBy("order_id")
+        .agg(*[F.max(F.when(new, status_feed.winner_key())).alias(f"w_{i}") for i, new in enumerate(since)])
+    )
+    known = [F.array_max(F.array(*[f"w_{k}" for k in range(i + 1)])) for i in range(len(days))]
+    return latest.select("order_id", *[w["norm"].alias(f"status_{i}") for i, w in enumerate(known)])
 
 
-def _units(cents: Column) -> Column:
-    """The exact sum of whole cents, in units.
+def _halves(cents: Column, name: str) -> list[Column]:
+    """The sums of the upper and of the lower 32 bits of whole cents.
 
-    The upper and lower 32 bits are summed apart. Both sums fit into a long, which takes half of
-    a decimal's place in the groups, and there is a group for nearly every payment.
+    Both fit into a long, which takes half of a decimal's place in the groups, and there is a group
+    for nearly every payment.
     """
-    upper, lower = F.sum(F.shiftright(cents, 32)), F.sum(cents.bitwiseAND(F.lit(0xFFFFFFFF)))
+    lower = cents.bitwiseAND(F.lit(0xFFFFFFFF))
+    return [F.sum(F.shiftright(cents, 32)).alias(f"{name}_upper"), F.sum(lower).alias(f"{name}_lower")]
+
+
+def _units(name: str) -> Column:
+    """The exact sum in units from its ``_halves``."""
+    upper, lower = F.col(f"{name}_upper"), F.col(f"{name}_lower")
     total = upper.cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + lower.cast("decimal(20,0)")
     return (total / F.lit(100)).cast(SUMMED_AMOUNT)
 
 
 def _paid(raw_payments: DataFrame, lines: DataFrame, days: Sequence[dt.date]) -> DataFrame:
-    """Per order id and for the day at position i: ``paid_i``, the amounts of the payments merged by then."""
-    received = lines.where(file_date(F.col("file_name")) <= F.lit(max(days)))
+    """Per order id and for the day at position i: ``_halves`` of the amounts of the payments merged by then."""
+    received = lines.where(file_date(F.col("file_name")) <= F.lit(days[-1]))
     rows = payment_files.merge_inputs(raw_payments, payment_files.parse_payment_files(received))
     merged = rows.groupBy("payment_id").agg(
         F.min(payment_files.raw_values()).alias("raw_low"),
@@ -70,9 +83,8 @@ def _paid(raw_payments: DataFrame, lines: DataFrame, days: Sequence[dt.date]) ->
         mine = F.col(f"payment_{i}.order_id") == F.col("order_id")
         method, cents = F.col(f"payment_{i}.payment_method"), F.col(f"payment_{i}.amount")
         listed = {f"{m}_amount": F.when(method == m, cents).otherwise(0) for m in DEFAULT_PAYMENT_METHODS}
-        return [
-            _units(F.when(mine, value)).alias(f"{name}_{i}") for name, value in {**listed, "amount": cents}.items()
-        ]
+        amounts = {**listed, "amount": cents}
+        return [half for name, value in amounts.items() for half in _halves(F.when(mine, value), f"{name}_{i}")]
 
     return placed.groupBy("order_id").agg(*[s for i in range(len(days)) for s in sums(i)])
 
@@ -89,8 +101,10 @@ def orders_marts_as_known(
     It holds the exports and all status changes and payment files received by then. ``lines`` are those
     of the payment files. Files without a date in their path were received on no known day and never
     count. What arrived after the last day is not even parsed. Each table is grouped and joined once for
-    all days together, as most orders and payments are the same on all of them.
+    all days together, as most orders and payments are the same on all of them. Amounts get their
+    final, wider type after the joins, so that less is held while rows are sorted for them.
     """
+    days = sorted(days)
     joined = (
         staging.stg_orders(raw_orders)
         .join(_statuses(order_status_updates, days), "order_id", "left")
@@ -101,7 +115,7 @@ def orders_marts_as_known(
         F.struct(
             F.lit(day).alias("as_of"),
             F.coalesce(f"status_{i}", "status").alias("status"),
-            *[F.col(f"{a}_{i}").alias(a) for a in amounts],
+            *[_units(f"{a}_{i}").alias(a) for a in amounts],
         )
         for i, day in enumerate(days)
     ]

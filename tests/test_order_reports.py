@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from martwright import jobs, schemas
@@ -88,6 +89,47 @@ def test_past_day_without_orders_has_an_empty_copy(spark, tmp_path):
     assert jobs.orders_mart_as_known(spark, f"{tmp_path}/in", f"{tmp_path}/kept", [DAY]).count() == 0
 
 
+def test_past_days_in_any_order_keep_the_latest_change(spark):
+    orders = spark.createDataFrame([(i, 5, DAY, "placed") for i in (1, 2, 3)], schemas.RAW_ORDERS)
+    feed = spark.createDataFrame(
+        [
+            (1, "shipped", _t(2), _t(2)), (1, "paid", _t(1), _t(3)), (1, None, _t(5), _t(3)),
+            (2, "shipped", _t(1), _t(3)), (None, "shipped", _t(1), _t(1)), (3, "returned", _t(4), _t(5)),
+        ],
+        schemas.ORDER_STATUS_UPDATES,
+    )
+    payments = spark.createDataFrame([(7, 1, "coupon", 100), (8, 2, None, None)], schemas.RAW_PAYMENTS)
+    files = spark.createDataFrame([("landing/20240302/a.csv", 2, "9,1,coupon,50")], schemas.PAYMENT_FILES)
+    days = [dt.date(2024, 3, d) for d in (3, 1, 2)]
+    mart = as_known.orders_marts_as_known(orders, payments, feed, files, days)
+    found = {(r.as_of.day, r.order_id): (r.status, r.amount and int(r.amount * 100)) for r in mart.collect()}
+    assert found == {
+        (1, 1): ("placed", 100), (2, 1): ("shipped", 150), (3, 1): ("shipped", 150),
+        (1, 2): ("placed", None), (2, 2): ("placed", None), (3, 2): ("shipped", None),
+        (1, 3): ("placed", None), (2, 3): ("placed", None), (3, 3): ("placed", None),
+    }
+
+    def joins(plan):
+        below = [plan.children().apply(i) for i in range(plan.children().size())]
+        return [plan] * (plan.nodeName() == "Join") + [j for p in below for j in joins(p)]
+
+    # Decimals would be half of what a task holds while it sorts for the joins.
+    joined = joins(mart._jdf.queryExecution().optimizedPlan())
+    assert len(joined) == 2 and not any("decimal" in j.schema().simpleString() for j in joined)
+
+
+def test_more_tables_than_a_task_writes_side_by_side(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "OPEN_TABLES", 2)
+    limit = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during, write = spark.conf.get(limit), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a: during.append(spark.conf.get(limit)) or write(*a))
+    rows = spark.range(0, 1000, 1, 2).select("id", (F.col("id") % 5).alias("part"))
+    storage.write_tables(rows, "part", {k: f"{tmp_path}/{k}" for k in (0, 1, 2, 3, 7)})
+    stored = {k: sorted(r.id for r in storage.read_table(spark, f"{tmp_path}/{k}").collect()) for k in (0, 1, 2, 3, 7)}
+    assert stored == {k: [i for i in range(1000) if i % 5 == k] for k in (0, 1, 2, 3, 7)}
+    assert during[0] == "2" and spark.conf.get(limit) == before
+
+
 def test_refunds_give_back_the_oldest_payments_first(spark, monkeypatch):
     rows = [(1, 1, 500), (2, 1, -700), (3, 1, 300), (4, 1, -200), (5, 2, -100), (6, None, -100), (7, 1, None), (8, 3, 900)]
     raw = spark.createDataFrame([(i, order, "coupon", cents) for i, order, cents in rows * 2], schemas.RAW_PAYMENTS)
