@@ -43,6 +43,11 @@ def write_batch(rows: DataFrame, location: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(batch_folder(location, batch_id))
 
 
+def read_batch(spark: SparkSession, location: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The rows of one micro-batch as stored."""
+    return spark.read.schema(schema).parquet(batch_folder(location, batch_id))
+
+
 COMPACTED = "compacted_upto"
 
 

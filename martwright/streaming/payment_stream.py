@@ -178,31 +178,22 @@ class PaymentMerge:
         return payment_files.payments_upsert(base, lines)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if self.order_totals:
-                self._write_order_deltas(batch, batch_id)
-            changelog.write_batch(batch, self.lines_location, batch_id)
-        finally:
-            batch.unpersist()
+        changelog.write_batch(batch, self.lines_location, batch_id)
+        if self.order_totals:
+            # Several steps use the batch. Each would run the streaming aggregate again, so they read what was stored.
+            stored = changelog.read_batch(self.spark, self.lines_location, LINE_SCHEMA, batch_id)
+            self._write_order_deltas(stored, batch_id)
 
     def _write_order_deltas(self, batch: DataFrame, batch_id: int) -> None:
         """Per order, what the batch's changed payments take away from it and add to it.
 
-        A batch row is the newest line of its payment over all batches so far, so
-        the payment after the batch is the export row merged with that line alone;
-        only the state before the batch needs the log (batches below this one).
+        A batch row is the newest line of its payment over all batches so far, and a line wins over
+        the export, so it is the payment after the batch. Only the state before the batch needs the
+        export and the log (batches below this one).
         """
-        ids = batch.select("payment_id")
-        base = _rows_of(self.base(), ids).persist()
-        try:
-            earlier = self.newest_lines(batch_id).join(ids, "payment_id", "left_semi")
-            before = payment_files.payments_upsert(base, earlier)
-            after = payment_files.payments_upsert(base, batch)
-            deltas = _sum_per_order(_contributions(before, -1).unionByName(_contributions(after, 1)))
-            changelog.write_batch(deltas, self.deltas_location, batch_id)
-        finally:
-            base.unpersist()
+        before = self.payments(batch_id, batch.select("payment_id"))
+        deltas = _sum_per_order(_contributions(before, -1).unionByName(_contributions(batch, 1)))
+        changelog.write_batch(deltas, self.deltas_location, batch_id)
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
         """Merge the lines of the files that arrived since the last run; quarantine malformed lines.
