pipeline_refresh_on_new_input: take order totals from the stored orders mart

Symptom: each full refresh in pipeline_refresh_on_new_input read, summed and joined all staged orders and payments twice, once for each mart.
Evidence: the orders mart holds the order rows with the total paid for each, which is what the customers mart worked out again from the staged tables.
Fix: a full refresh stores the orders mart first and builds the customers mart from its stored rows. The orders mart now gets its sums from the same step as the order totals, so there is one place that adds them up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1533 -> 1286 s, shuffle 4.63 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.97 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 7674 -> 5869 s, shuffle 28.66 -> 20.92 GB, spill 11.79 -> 8.64 GB, read 26.37 -> 24.16 GB, longest task 45 -> 45 s, peak JVM execution memory of a task 1837 -> 1838 MB; with hot keys, at 1 GB of input CPU 1400 -> 1230 s, shuffle 4.50 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 3.91 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 973 -> 872 MB.

@@ -83,9 +83,13 @@ def customer_payment_total(stg_payments: DataFrame, stg_orders: DataFrame) -> Da
     return matched.groupBy("customer_id").agg(_sum_amount("total_amount").alias("total_amount"))
 
 
-def order_payment_total(stg_payments: DataFrame) -> DataFrame:
-    """Total paid and number of payment rows per order id (null is a group), whatever the method."""
+def order_payment_total(stg_payments: DataFrame, methods: Sequence[str] = ()) -> DataFrame:
+    """Total paid and number of payment rows per order id (null is a group), whatever the method.
+
+    Ahead of them comes one ``<method>_amount`` for each of ``methods``.
+    """
     return stg_payments.groupBy("order_id").agg(
+        *[_sum_amount(method_amount(m)).alias(f"{m}_amount") for m in methods],
         _sum_amount("amount").alias("total_amount"),
         F.count(F.lit(1)).alias("payment_count"),
     )
@@ -99,11 +103,7 @@ def payment_method_pivot(
     A conditional sum per method rather than ``pivot()``: an unused method on a paid
     order must be 0, and a method whose only amounts are null must stay null.
     """
-    methods = check_methods(methods)
-    return stg_payments.groupBy("order_id").agg(
-        *[_sum_amount(method_amount(m)).alias(f"{m}_amount") for m in methods],
-        _sum_amount("amount").alias("total_amount"),
-    )
+    return order_payment_total(stg_payments, check_methods(methods)).drop("payment_count")
 
 
 def join_customers_history(stg_customers: DataFrame, history: DataFrame) -> DataFrame:
@@ -135,18 +135,26 @@ def join_orders_payments(stg_orders: DataFrame, pivot: DataFrame, methods: Seque
     )
 
 
-def customers_mart(stg_customers: DataFrame, stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
+def customers_mart(
+    stg_customers: DataFrame, stg_orders: DataFrame, stg_payments: DataFrame, orders: DataFrame | None = None
+) -> DataFrame:
     """One row per customer row: first and latest order, order count and lifetime value.
 
     Order history and value come from a single aggregate over the order rows, each
     carrying its order's payment total: summing per-order totals over order rows
     equals summing over (order row, payment) pairs, so repeated order rows count
     their payments again, as the join semantics require.
+
+    ``orders`` is the orders mart of the same orders and payments, if it is stored already. It has
+    these order rows with their totals, so neither orders nor payments are read again.
     """
-    per_order = order_payment_total(stg_payments).select("order_id", "total_amount")
-    order_rows = stg_orders.select("order_id", "customer_id", "order_date").join(
-        per_order, "order_id", "left"
-    )
+    if orders is not None:
+        order_rows = orders.select("order_id", "customer_id", "order_date", F.col("amount").alias("total_amount"))
+    else:
+        per_order = order_payment_total(stg_payments).select("order_id", "total_amount")
+        order_rows = stg_orders.select("order_id", "customer_id", "order_date").join(
+            per_order, "order_id", "left"
+        )
     per_customer = order_rows.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("most_recent_order"),

@@ -1,7 +1,7 @@
 """Whole-pipeline runs: raw layer, staging, both marts, under each storage policy.
 
 The pipeline is a fixed sequence of model calls: raw tables, then the three
-staging tables, then the customers mart and the orders mart. Storage policy is
+staging tables, then the two marts. Storage policy is
 applied around those calls, so each model is written once:
 
 * ``build_unstored``: one lazy plan per mart, nothing written;
@@ -76,7 +76,7 @@ def build_unstored(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def _steps(table):
-    """Builders of the eight tables, each taking its inputs from ``table(name)``."""
+    """Builders of the tables made from the raw ones, each taking its inputs from ``table(name)``."""
     return {
         "stg_customers": lambda: staging.stg_customers(table("raw_customers")),
         "stg_orders": lambda: staging.stg_orders(table("raw_orders")),
@@ -103,8 +103,13 @@ def full_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], root: str) -
 
     for name in schemas.RAW_TABLES:
         storage.write_table(raw[name], locations[name])
-    for name, build in _steps(table).items():
+    steps = _steps(table)
+    del steps["customers"]
+    for name, build in steps.items():
         storage.write_table(build(), locations[name])
+    # Last, as it takes the order rows and what was paid for them from the stored orders mart.
+    staged = [table(name) for name in ("stg_customers", "stg_orders", "stg_payments")]
+    storage.write_table(marts.customers_mart(*staged, table("orders")), locations["customers"])
     return locations
 
 

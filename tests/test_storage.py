@@ -7,8 +7,10 @@ import uuid
 
 import pytest
 
+from martwright import schemas
 from martwright.plans import materialize, pipeline
 from martwright.sources import storage
+from tests.conftest import rows_of
 
 
 @pytest.fixture()
@@ -64,3 +66,25 @@ def test_full_refresh_and_dated_build_store_all_eight_tables(spark, folder, root
     assert sorted(run.built) == sorted(locations)
     rerun = pipeline.build_dated(spark, raw, f"{root}/dated", dt.date(2024, 2, 1))
     assert rerun.built == []  # a complete date writes nothing
+
+
+def test_refresh_takes_order_totals_from_the_stored_orders_mart(spark, root, monkeypatch):
+    day = dt.date(2024, 1, 5)
+    raw = {
+        "raw_customers": [(1, "Ann", None), (1, "Ann", None), (2, None, "B"), (3, "C", "C")],
+        "raw_orders": [(10, 1, day, "placed"), (10, 1, day, "placed"), (11, 1, None, None), (12, None, day, "placed"), (13, 2, day, "")],
+        "raw_payments": [(1, 10, "coupon", 500), (2, 10, None, 7), (2, 10, None, 7), (3, None, "coupon", 9), (4, 13, "coupon", None), (5, 12, "coupon", 1)],
+    }
+    raw = {name: spark.createDataFrame(rows, schemas.RAW_TABLES[name]) for name, rows in raw.items()}
+    read, write = {}, storage.write_table
+
+    def noted(df, location):
+        read[location.rpartition("/")[2]] = {file.split("/")[-2] for file in df.inputFiles()}
+        write(df, location)
+
+    monkeypatch.setattr(storage, "write_table", noted)
+    stored = pipeline.full_refresh(spark, raw, root)
+    assert read["orders"] == {"stg_orders", "stg_payments"} and read["customers"] == {"stg_customers", "orders"}
+    for name in ("customers", "orders"):
+        found = storage.read_table(spark, stored[name], schemas.PIPELINE_TABLES[name])
+        assert rows_of(found.collect()) == rows_of(pipeline.build_unstored(raw)[name].collect())
